@@ -128,7 +128,8 @@ def body_versions(responses: DataFrame, runs: DataFrame) -> DataFrame:
     )
     d = slim.groupBy("response_id").agg(*[F.first(c).alias(c) for c in slim.columns if c != "response_id"])
     w = Window.partitionBy(*LANDED_KEY).orderBy(*ORDER)
-    marked = d.withColumn("_new", F.coalesce(F.lag("_h").over(w) != F.col("_h"), F.lit(True)))
+    first = F.row_number().over(w) == F.lit(1)
+    marked = d.withColumn("_new", first | ~F.lag("_h").over(w).eqNullSafe(F.col("_h")))
     marked = marked.withColumn(
         "version", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     )

@@ -50,7 +50,10 @@ def exact_percentiles(
     targets = targets.where((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_k") <= F.col("_cum"))).select(
         *g, "_b", "_p", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_r")
     )
-    ranked = b.join(targets, [*g, "_b"]).withColumn(
+    t = targets.select(*[F.col(c).alias(f"_t_{c}") for c in g], F.col("_b").alias("_t_b"), "_p", "_r")
+    cond = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in g] + [F.col("_b") == F.col("_t_b")]
+    joined = b.join(t, cond).select(*g, "_b", "_v", "_p", "_r")
+    ranked = joined.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*g, "_p", "_b").orderBy("_v"))
     )
     picked = ranked.where(F.col("_rn") == F.col("_r"))
@@ -68,6 +71,8 @@ def fetch_latency_stats(responses: DataFrame) -> DataFrame:
         F.max("latency_ms").alias("max_ms"),
     )
     pct = exact_percentiles(lat, keys, "latency_ms", [50, 99])
-    return basic.join(pct, keys).select(
+    pct = pct.select(*[F.col(k).alias(f"_q_{k}") for k in keys], "p50", "p99")
+    on = [F.col(k).eqNullSafe(F.col(f"_q_{k}")) for k in keys]
+    return basic.join(pct, on).select(
         *keys, "n", "min_ms", "mean_ms", "max_ms", F.col("p50").alias("p50_ms"), F.col("p99").alias("p99_ms")
     )
