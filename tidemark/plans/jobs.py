@@ -160,3 +160,75 @@ def combine_entry_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Gather numbered day documents from the landing listing into one table."""
     x = Extract(spark, tables_dir)
     return write_table(L.combine_entry_files(x.entry_files), f"{_out(spark, 'combined-entries', out_dir)}/combined")
+
+
+# The extractor's main job -----------------------------------------------------
+
+
+def land_daily_entries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Plan, log, land and report, as one extract run does, for every run at once.
+
+    Steps, each written before the next reads it:
+      users     roster read with its schema; null and repeated ids quarantined
+      requests  the planned user-day grid of every run, with slot and URL
+      log       the response log, one row per response, written once
+      landed    attempt-1 successes of planned requests, bodies byte for byte,
+                partitioned by work_date
+      verdict   per-run audit of the plan against the log
+      resume    requests of stopped runs that still lack an answer, so a
+                restart fetches only those
+    """
+    from tidemark.operators import audit as A
+    from tidemark.operators import grid as G
+    from tidemark.functions import requests as R
+
+    x = Extract(spark, tables_dir)
+    out = _out(spark, "land-daily-entries", out_dir)
+    write_table(RO.roster_quarantine(x.people), f"{out}/quarantine")
+    users = write_table(RO.valid_users(x.people).drop("user"), f"{out}/users")
+    grid = G.user_day_grid(x.runs, users, G.RUN_COLS + ("base_url",))
+    planned = grid.select(
+        "run_id",
+        "account",
+        "user_id",
+        "work_date",
+        G.slot(F.col("user_pos"), F.col("num_days"), F.col("day_offset")).alias("slot"),
+        R.daily_url(F.col("base_url"), F.dayofyear("work_date"), F.year("work_date"), F.col("user_id")).alias("url"),
+    )
+    write_table(planned, f"{out}/requests", ("run_id",))
+    log = write_table(RS.distinct_responses(x.responses), f"{out}/log")
+    landed = RF.first_attempt_landing(log, x.runs, users).drop("response_id")
+    write_table(landed, f"{out}/landed", ("work_date",))
+    user_counts = users.groupBy("account").agg(F.count(F.lit(1)).alias("n_users"))
+    write_table(A.run_audit(x.runs, users, user_counts, log), f"{out}/verdict")
+    write_table(A.resume_requests(x.runs, users, log), f"{out}/resume")
+    return spark.read.parquet(f"{out}/landed").select("run_id", "account", "user_id", "work_date", "slot", "body")
+
+
+def resume_stopped_runs_fetch(
+    spark: SparkSession, tables_dir: str, transport, log_path: str, parallelism: int = 8, max_rate: float | None = None
+) -> DataFrame:
+    """Fetch only the unanswered requests of stopped runs and append them to a response log.
+
+    Returns the newly fetched rows read back from the log folder they were
+    appended to.  New response ids are unique and lie above the largest id
+    in the extract's log; they are assigned on the written fetch result, so
+    a retried task cannot renumber them.
+    """
+    from tidemark.operators import audit as A
+    from tidemark.operators.fetch import partitioned_fetch
+
+    x = Extract(spark, tables_dir)
+    todo = A.resume_requests(x.runs, x.users, x.responses)
+    fetched = partitioned_fetch(
+        todo.select("run_id", "account", "user_id", "work_date", "url"), transport, parallelism, max_rate
+    )
+    batch = new_work_dir(spark, "resume-fetch")
+    fetched.write.mode("overwrite").parquet(batch)
+    start = x.responses.agg(F.max("response_id")).first()[0] or 0
+    rows = spark.read.parquet(batch).withColumn(
+        "response_id", F.lit(start + 1) + F.monotonically_increasing_id()
+    )
+    rows = rows.withColumn("attempt", F.lit(1)).select(*RS.LOG_COLS)
+    rows.write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path).join(rows.select("response_id"), "response_id", "left_semi")

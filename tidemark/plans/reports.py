@@ -298,3 +298,9 @@ def snapshot_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def legacy_slot_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
     return L.legacy_slot_mapping(x.entry_files, x.runs, x.users)
+
+
+def resume_stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned requests of stopped runs with no answer yet: the only ones to fetch again."""
+    x = Extract(spark, tables_dir)
+    return A.resume_requests(x.runs, x.users, x.responses)
