@@ -1,0 +1,21 @@
+"""Ship this package's Python functions to executors by value.
+
+Python code that runs inside tasks (the fetch and the per-key state of the
+change stream) is pickled with the task.  Pickling the package by value means
+executors need no separate installation of it.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+_done = False
+
+
+def ship_package_by_value() -> None:
+    global _done
+    if not _done:
+        cloudpickle.register_pickle_by_value(sys.modules["tidemark"])
+        _done = True

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tidemark.functions.shipping import ship_package_by_value
+
 Transport = Callable[[str], "tuple[int | None, bytes | None]"]
 
 FETCH_FIELDS = [
@@ -115,6 +117,7 @@ def partitioned_fetch(
     stay off so that no request is sent twice on purpose; task retries can
     still repeat a GET, which is safe for reads.
     """
+    ship_package_by_value()
     schema = T.StructType([f for f in requests.schema.fields if f.name not in {x.name for x in FETCH_FIELDS}] + FETCH_FIELDS)
     per_task = (max_rate / parallelism) if max_rate else None
     base = requests.select(*[f.name for f in schema.fields if f.name in requests.columns])
