@@ -304,3 +304,17 @@ def resume_stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Planned requests of stopped runs with no answer yet: the only ones to fetch again."""
     x = Extract(spark, tables_dir)
     return A.resume_requests(x.runs, x.users, x.responses)
+
+
+FAILURE_MODEL_SPLIT = "2024-02-26"
+
+
+def fetch_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure probability of each response of runs from the split date on, learned
+    from earlier runs."""
+    import datetime as dt
+
+    from tidemark.operators import model as M
+
+    x = Extract(spark, tables_dir)
+    return M.fetch_failure_model(x.responses, x.runs, dt.date.fromisoformat(FAILURE_MODEL_SPLIT))
