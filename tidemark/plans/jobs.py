@@ -61,8 +61,8 @@ def response_split(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     split = RS.response_split(x.responses)
     bodies = RS.distinct_responses(x.responses.select("response_id", "body"), "body")
     full = split.join(bodies, "response_id")
-    write_table(full.where("lands"), f"{out}/ok", ("work_date",))
-    write_table(full.where(~F.col("lands")), f"{out}/rejected", ("work_date",))
+    write_table(full.where("lands"), f"{out}/ok")
+    write_table(full.where(~F.col("lands")), f"{out}/rejected")
     back = spark.read.parquet(f"{out}/ok").unionByName(spark.read.parquet(f"{out}/rejected"))
     return back.select("response_id", "run_id", "user_id", "work_date", "attempt", "status", "outcome", "lands")
 
@@ -195,7 +195,7 @@ def land_daily_entries(spark: SparkSession, tables_dir: str, out_dir: str | None
         G.slot(F.col("user_pos"), F.col("num_days"), F.col("day_offset")).alias("slot"),
         R.daily_url(F.col("base_url"), F.dayofyear("work_date"), F.year("work_date"), F.col("user_id")).alias("url"),
     )
-    write_table(planned, f"{out}/requests", ("run_id",))
+    write_table(planned, f"{out}/requests")
     log = write_table(RS.distinct_responses(x.responses), f"{out}/log")
     landed = RF.first_attempt_landing(log, x.runs, users).drop("response_id")
     write_table(landed, f"{out}/landed", ("work_date",))

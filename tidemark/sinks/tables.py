@@ -1,5 +1,10 @@
 """Writers: side tables, date-partitioned landing with keyed upserts, and publishing.
 
+Partitioned writes use the REBALANCE hint on the partition column: adaptive
+execution then groups each date's rows into few files while splitting any
+oversized date across tasks, so a busy date neither floods one task nor
+leaves thousands of tiny files.
+
 Parquet has no row-level upsert, so a keyed refresh merges the stored rows of
 the touched work_date partitions with the new candidates in a staging folder
 and then overwrites exactly those partitions (dynamic partition overwrite).
@@ -17,6 +22,8 @@ from tidemark.session import new_work_dir
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the table read back from storage."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -27,7 +34,8 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mo
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -73,7 +81,7 @@ class LandedTable:
             merged = merge(stored.unionByName(new_rows))
         else:
             merged = new_rows
-        merged.select(*self.COLS).write.mode("overwrite").partitionBy("work_date").parquet(staging)
+        merged.select(*self.COLS).hint("rebalance", "work_date").write.mode("overwrite").partitionBy("work_date").parquet(staging)
         overwrite_partitions(self.spark.read.parquet(staging).select(*self.COLS), self.path, "work_date")
 
     def replace_with(self, kept: DataFrame) -> None:
@@ -82,7 +90,7 @@ class LandedTable:
         Date partitions absent from ``kept`` disappear with the rewrite.
         """
         staging = new_work_dir(self.spark, "landed-staging")
-        kept.select(*self.COLS).write.mode("overwrite").partitionBy("work_date").parquet(staging)
+        kept.select(*self.COLS).hint("rebalance", "work_date").write.mode("overwrite").partitionBy("work_date").parquet(staging)
         self.spark.read.parquet(staging).select(*self.COLS).write.mode("overwrite").partitionBy("work_date").parquet(
             self.path
         )
