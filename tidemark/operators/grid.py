@@ -30,7 +30,8 @@ def run_users(runs: DataFrame, users: DataFrame, run_cols=RUN_COLS) -> DataFrame
     Runs of a tenant with no valid users drop out.  A tenant holding many
     users is a skewed join key; adaptive execution splits that partition.
     """
-    return runs.select(*run_cols).join(users.select("account", "user_id", "user_pos"), "account")
+    user_cols = ["account", "user_id"] + (["user_pos"] if "user_pos" in users.columns else [])
+    return runs.select(*run_cols).join(users.select(*user_cols), "account")
 
 
 def user_day_grid(runs: DataFrame, users: DataFrame, run_cols=RUN_COLS) -> DataFrame:
@@ -41,7 +42,7 @@ def user_day_grid(runs: DataFrame, users: DataFrame, run_cols=RUN_COLS) -> DataF
         "run_id",
         "account",
         "user_id",
-        "user_pos",
+        *(["user_pos"] if "user_pos" in pairs.columns else []),
         "as_of",
         "num_days",
         *extra,

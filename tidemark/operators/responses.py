@@ -33,9 +33,15 @@ REQUEST_KEY = ("run_id", "user_id", "work_date")
 
 
 def distinct_responses(responses: DataFrame, *cols: str) -> DataFrame:
-    """One row per response_id, keeping ``cols`` (all columns if none given)."""
+    """One row per response_id, keeping ``cols`` (all columns if none given).
+
+    Rows sharing a response_id are identical copies, and ``cols`` must be
+    computed from the row alone, so a plain DISTINCT over the projection is one
+    row per response.  It runs as a hash aggregate with no buffers and
+    combines map-side.
+    """
     keep = list(cols) if cols else [c for c in responses.columns if c != "response_id"]
-    return responses.groupBy("response_id").agg(*[F.first(c).alias(c) for c in keep])
+    return responses.select("response_id", *keep).distinct()
 
 
 def response_dedup(responses: DataFrame) -> DataFrame:

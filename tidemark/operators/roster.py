@@ -118,12 +118,15 @@ def roster_count(people: DataFrame) -> DataFrame:
     )
 
 
+def valid_user_ids(people: DataFrame) -> DataFrame:
+    """Distinct (account, user_id) with a non-null id: who a run plans for."""
+    return people.where(F.col("user.id").isNotNull()).select("account", F.col("user.id").alias("user_id")).distinct()
+
+
 def users_per_account(people: DataFrame) -> DataFrame:
     """Distinct non-null user ids per account (accounts with none are absent)."""
     return (
-        people.where(F.col("user.id").isNotNull())
-        .select("account", F.col("user.id").alias("user_id"))
-        .distinct()
+        valid_user_ids(people)
         .groupBy("account")
         .agg(F.count(F.lit(1)).alias("n_users"))
     )

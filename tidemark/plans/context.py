@@ -46,6 +46,12 @@ class Extract:
     def users(self) -> DataFrame:
         return RO.valid_users(self.people)
 
+    @cached_property
+    def user_ids(self) -> DataFrame:
+        """Valid (account, user_id) pairs without positions, for audits that only
+        need to know whether a user is planned."""
+        return RO.valid_user_ids(self.people)
+
     @cached_property
     def user_counts(self) -> DataFrame:
         return RO.users_per_account(self.people)

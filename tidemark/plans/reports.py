@@ -46,12 +46,12 @@ def request_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return G.request_urls(x.runs, x.users)
+    return G.request_urls(x.runs, x.user_ids)
 
 
 def day_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return G.day_batches(x.runs, x.users)
+    return G.day_batches(x.runs, x.user_ids)
 
 
 def workload_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,22 +135,22 @@ def sampled_body_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return A.run_audit(x.runs, x.users, x.user_counts, x.responses)
+    return A.run_audit(x.runs, x.user_ids, x.user_counts, x.responses)
 
 
 def window_coverage_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return A.window_coverage_by_user(x.runs, x.users, x.responses)
+    return A.window_coverage_by_user(x.runs, x.user_ids, x.responses)
 
 
 def run_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return A.run_reconciliation(x.runs, x.users, x.user_counts, x.responses)
+    return A.run_reconciliation(x.runs, x.user_ids, x.user_counts, x.responses)
 
 
 def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return A.failure_streaks(x.runs, x.users, x.responses)
+    return A.failure_streaks(x.runs, x.user_ids, x.responses)
 
 
 def retry_failed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def retry_failed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retry_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return A.retry_rounds(x.runs, x.users, x.responses)
+    return A.retry_rounds(x.runs, x.user_ids, x.responses)
 
 
 def two_pass_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def account_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = G.latest_runs(x.runs).select(
         "account", F.col("run_id").alias("latest_run_id"), F.col("as_of").alias("latest_as_of"), "finished_at"
     )
-    audit = A.run_audit(x.runs, x.users, x.user_counts, x.responses).select(
+    audit = A.run_audit(x.runs, x.user_ids, x.user_counts, x.responses).select(
         F.col("run_id").alias("latest_run_id"), F.col("all_ok").alias("latest_all_ok")
     )
     good = R.is_ok(F.col("status")) & J.is_valid_text(F.col("body"))
@@ -217,7 +217,7 @@ def coverage_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return RF.window_gaps(x.runs, x.users, x.landed)
+    return RF.window_gaps(x.runs, x.user_ids, x.landed)
 
 
 def orphan_landed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +303,7 @@ def legacy_slot_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Planned requests of stopped runs with no answer yet: the only ones to fetch again."""
     x = Extract(spark, tables_dir)
-    return A.resume_requests(x.runs, x.users, x.responses)
+    return A.resume_requests(x.runs, x.user_ids, x.responses)
 
 
 FAILURE_MODEL_SPLIT = "2024-02-26"
