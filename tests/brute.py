@@ -298,3 +298,96 @@ def hours_by_client_month(folder):
             a[2] += hours
         a[3] += 1
     return [(k[0], k[1], k[2], v[0], v[1], v[2], v[3]) for k, v in acc.items()]
+
+
+def hours_by_project_week(folder):
+    projects = _catalog(folder, "projects")
+    acc = defaultdict(lambda: [None, 0, set()])
+    for e in day_entries(folder):
+        account, uid, pid, hours, spent = e[0], e[1], e[4], e[6], e[8]
+        if pid is None or spent is None:
+            continue
+        week = spent - dt.timedelta(days=spent.weekday())
+        a = acc[(account, pid, week)]
+        if hours is not None:
+            a[0] = (a[0] or 0.0) + hours
+        a[1] += 1
+        a[2].add(uid)
+    return [(k[0], k[1], k[2], as_str(projects[(k[0], k[1])].get("name")) if (k[0], k[1]) in projects else None, v[0], v[1], len(v[2]))
+            for k, v in acc.items()]
+
+
+def entry_creation_lag(folder):
+    acc = defaultdict(lambda: defaultdict(int))
+    for e in day_entries(folder):
+        if e[10] is None or e[8] is None:
+            continue
+        acc[e[0]][(e[10].date() - e[8]).days] += 1
+    out = []
+    for account, lags in acc.items():
+        total = sum(lags.values())
+        run = 0
+        for lag in sorted(lags):
+            run += lags[lag]
+            out.append((account, lag, lags[lag], run / total))
+    return out
+
+
+def top_projects_by_hours(folder, k=5):
+    acc = defaultdict(lambda: defaultdict(lambda: None))
+    for e in day_entries(folder):
+        if e[4] is None:
+            continue
+        cur = acc[e[0]][e[4]]
+        if e[6] is not None:
+            acc[e[0]][e[4]] = (cur or 0.0) + e[6]
+        elif cur is None:
+            acc[e[0]][e[4]] = None
+    out = []
+    for account, projects in acc.items():
+        ranked = sorted(projects.items(), key=lambda kv: (kv[1] is None, -(kv[1] or 0.0), kv[0]))
+        out += [(account, i + 1, pid, h) for i, (pid, h) in enumerate(ranked[:k])]
+    return out
+
+
+def legacy_slot_mapping(folder):
+    import re
+
+    people = table(folder, "people")
+    first = {}
+    for p in people:
+        uid = p["user"]["id"]
+        if uid is None:
+            continue
+        key = (p["account"], uid)
+        if key not in first or p["roster_pos"] < first[key]:
+            first[key] = p["roster_pos"]
+    by_pos = defaultdict(list)
+    for (account, uid), pos in first.items():
+        by_pos[account].append((pos, uid))
+    users = {a: [u for _, u in sorted(v)] for a, v in by_pos.items()}
+    latest = {}
+    for r in runs(folder).values():
+        key = r["account"]
+        if key not in latest or (r["as_of"], r["run_id"]) > (latest[key]["as_of"], latest[key]["run_id"]):
+            latest[key] = r
+    out = []
+    for f in table(folder, "entry_files"):
+        name = f["path"].rsplit("/", 1)[-1]
+        if not re.fullmatch(r"[0-9]+entry\.json", name):
+            continue
+        slot = int(name[:-10])
+        m = re.search(r"/landing/([^/]+)", f["path"])
+        account = m.group(1) if m else ""
+        run = latest.get(account)
+        uid = day = None
+        if run and run["num_days"] > 0:
+            pos, off = divmod(slot, run["num_days"])
+            roster = users.get(account, [])
+            if pos < len(roster):
+                uid, day = roster[pos], run["as_of"] - dt.timedelta(days=off)
+        v = parse(f["content"])
+        body_day = as_str(v.get("for_day")) if isinstance(v, dict) else None
+        matches = None if body_day is None or day is None else body_day == day.isoformat()
+        out.append((f["path"], account, slot, uid, day, body_day, matches))
+    return out

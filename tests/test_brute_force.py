@@ -47,6 +47,10 @@ CASES = {
     "snapshot_dimensions": (jobs.snapshot_dimensions, brute.snapshot_dimensions),
     "entries_unknown_refs": (reports.entries_unknown_refs, brute.entries_unknown_refs),
     "hours_by_client_month": (reports.hours_by_client_month, brute.hours_by_client_month),
+    "hours_by_project_week": (reports.hours_by_project_week, brute.hours_by_project_week),
+    "entry_creation_lag": (reports.entry_creation_lag, brute.entry_creation_lag),
+    "top_projects_by_hours": (reports.top_projects_by_hours, brute.top_projects_by_hours),
+    "legacy_slot_mapping": (reports.legacy_slot_mapping, brute.legacy_slot_mapping),
 }
 
 
