@@ -391,3 +391,65 @@ def legacy_slot_mapping(folder):
         matches = None if body_day is None or day is None else body_day == day.isoformat()
         out.append((f["path"], account, slot, uid, day, body_day, matches))
     return out
+
+
+def account_health(folder, audit_rows):
+    """audit_rows: {run_id: all_ok} from the run audit."""
+    rs = list(runs(folder).values())
+    docs = table(folder, "snapshot_docs")
+    people = table(folder, "people")
+    latest = {}
+    for r in rs:
+        if r["account"] not in latest or (r["as_of"], r["run_id"]) > (latest[r["account"]]["as_of"], latest[r["account"]]["run_id"]):
+            latest[r["account"]] = r
+    out = []
+    for account, r in latest.items():
+        mine = [dd for dd in docs if dd["run_id"] == r["run_id"]]
+        def good(dd):
+            return dd["status"] == 200 and parse(dd["body"]) is not INVALID
+
+        ents = {dd["entity"] for dd in mine}
+        snaps_ok = {"projects", "tasks", "clients"} <= ents and all(good(dd) for dd in mine)
+        n_users = len({p["user"]["id"] for p in people if p["account"] == account and p["user"]["id"] is not None})
+        goods = [dd["fetched_at"] for dd in docs if dd["account"] == account and good(dd)]
+        last = max(goods).replace(tzinfo=None) if goods else None
+        out.append((account, r["run_id"], r["as_of"], r["finished_at"] is not None, audit_rows.get(r["run_id"]), snaps_ok, n_users, last))
+    return out
+
+
+def _canon(v):
+    if isinstance(v, bool) or v is None or isinstance(v, str):
+        return v
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _canon(x)) for k, x in v.items()))
+    if isinstance(v, list):
+        return tuple(_canon(x) for x in v)
+    return v
+
+
+def snapshot_record_changes(folder):
+    groups = defaultdict(list)
+    for r, arr in _passing_arrays(folder):
+        recs = {}
+        for e in arr:
+            _, inner = _unwrap(e)
+            if isinstance(inner, dict) and is_int(inner.get("id")):
+                recs[inner["id"]] = _canon(inner)
+        groups[(r["account"], r["entity"])].append(((r["fetched_at"], r["doc_id"]), r["doc_id"], recs))
+    out = []
+    for (account, entity), docs in groups.items():
+        docs.sort()
+        for (_, prev_id, old), (_, doc_id, new) in zip(docs, docs[1:]):
+            for rid in set(old) | set(new):
+                if rid not in old:
+                    ch = "added"
+                elif rid not in new:
+                    ch = "removed"
+                elif old[rid] != new[rid]:
+                    ch = "changed"
+                else:
+                    continue
+                out.append((doc_id, rid, account, entity, prev_id, ch))
+    return out

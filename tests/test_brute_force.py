@@ -70,3 +70,16 @@ def test_dimension_scan_matches_python(spark, data_root):
     for folder in folders(data_root):
         got = rows(reports.dimension_scan(spark, folder).drop("record"))
         assert got == expected(brute.dimension_scan(folder))
+
+
+def test_account_health_matches_python(spark, data_root):
+    for folder in folders(data_root):
+        audit = {r.run_id: r.all_ok for r in reports.run_audit(spark, folder).collect()}
+        got = rows(reports.account_health(spark, folder))
+        assert got == expected(brute.account_health(folder, audit))
+
+
+def test_record_changes_match_python(spark, data_root):
+    for folder in folders(data_root):
+        got = rows(reports.snapshot_record_changes(spark, folder))
+        assert got == expected(brute.snapshot_record_changes(folder))
