@@ -56,15 +56,36 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise err
 
 
-def merge_keyed(spark: SparkSession, path: str, updates: DataFrame, key_cols, staging: str) -> None:
-    """Replace the rows of the keys present in ``updates`` in the table at ``path``."""
+def merge_keyed(
+    spark: SparkSession, path: str, updates: DataFrame, key_cols, staging: str, partition_col: str | None = None
+) -> None:
+    """Replace the rows of the keys present in ``updates`` in the table at ``path``.
+
+    With ``partition_col`` (one of the key columns) only the partitions the
+    updates touch are read and rewritten, by dynamic partition overwrite; the
+    rest of the table is left alone, so a micro-batch costs what it touches.
+    """
+    keys = list(key_cols)
     if path_exists(spark, path):
-        kept = spark.read.parquet(path).join(updates.select(*key_cols).distinct(), list(key_cols), "left_anti")
-        merged = kept.unionByName(updates)
+        stored = spark.read.parquet(path)
+        if partition_col:
+            stored = stored.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
+        merged = stored.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates.select(*stored.columns))
     else:
         merged = updates
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    if partition_col:
+        merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        (
+            spark.read.parquet(staging)
+            .hint("rebalance", partition_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+    else:
+        merged.write.mode("overwrite").parquet(staging)
+        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
 
 
 # Landed table -----------------------------------------------------------------
@@ -137,7 +158,9 @@ def running_coverage(stream: DataFrame, runs: DataFrame, result_path: str, check
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(spark, result_path, batch, ["account", "work_date"], f"{staging_root}/coverage-{batch_id}")
+        merge_keyed(
+            spark, result_path, batch, ["account", "work_date"], f"{staging_root}/coverage-{batch_id}", "work_date"
+        )
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
@@ -206,6 +229,13 @@ def running_corrections(stream: DataFrame, runs: DataFrame, result_path: str, ch
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(spark, result_path, batch, ["account", "user_id", "work_date"], f"{staging_root}/changes-{batch_id}")
+        merge_keyed(
+            spark,
+            result_path,
+            batch,
+            ["account", "user_id", "work_date"],
+            f"{staging_root}/changes-{batch_id}",
+            "work_date",
+        )
 
     run_to_end(changes.writeStream.outputMode("update").foreachBatch(write), checkpoint)
