@@ -19,7 +19,7 @@ from tidemark.operators import responses as RS
 from tidemark.operators import roster as RO
 from tidemark.plans.context import Extract
 from tidemark.session import new_work_dir, unique_table_name
-from tidemark.sinks.tables import LandedTable, publish_table, write_table
+from tidemark.sinks.tables import CatalogLandedTable, LandedTable, publish_table, write_table
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -128,13 +128,20 @@ RETAIN_DAYS = 60
 
 
 def retention_trim(
-    spark: SparkSession, tables_dir: str, landed_path: str | None = None, retain_days: int = RETAIN_DAYS
+    spark: SparkSession, tables_dir: str, table_name: str | None = None, retain_days: int = RETAIN_DAYS
 ) -> DataFrame:
-    """Keyed refresh, then drop stored dates outside each tenant's latest look-back."""
+    """Keyed refresh into a catalog table, then drop stored dates outside each
+    tenant's latest look-back: dates that lose some rows are rewritten, dates
+    that lose all rows are dropped as partitions."""
+    from tidemark.operators import grid as G
+
     x = Extract(spark, tables_dir)
-    table = LandedTable(spark, landed_path or f"{new_work_dir(spark, 'landed')}/landed")
+    table = CatalogLandedTable(spark, table_name or unique_table_name("tidemark_landed"))
     table.upsert(RF.keyed_refresh(x.responses, x.runs), RF.winners)
-    table.replace_with(RF.retention_filter(table.read(), x.runs, retain_days))
+    cutoffs = G.latest_runs(x.runs).select(
+        "account", F.date_sub("as_of", F.lit(retain_days - 1)).alias("cutoff")
+    )
+    table.trim(cutoffs)
     return table.read().select(*RF.LANDED_COLS)
 
 

@@ -84,17 +84,6 @@ class LandedTable:
         merged.select(*self.COLS).hint("rebalance", "work_date").write.mode("overwrite").partitionBy("work_date").parquet(staging)
         overwrite_partitions(self.spark.read.parquet(staging).select(*self.COLS), self.path, "work_date")
 
-    def replace_with(self, kept: DataFrame) -> None:
-        """Rewrite the table with ``kept`` rows only (used by retention).
-
-        Date partitions absent from ``kept`` disappear with the rewrite.
-        """
-        staging = new_work_dir(self.spark, "landed-staging")
-        kept.select(*self.COLS).hint("rebalance", "work_date").write.mode("overwrite").partitionBy("work_date").parquet(staging)
-        self.spark.read.parquet(staging).select(*self.COLS).write.mode("overwrite").partitionBy("work_date").parquet(
-            self.path
-        )
-
 
 def publish_table(df: DataFrame, table_name: str) -> DataFrame:
     """Replace a named SQL table with ``df`` and return it read back from the catalog."""
@@ -104,3 +93,64 @@ def publish_table(df: DataFrame, table_name: str) -> DataFrame:
 
 def null_safe_key(df: DataFrame, cols) -> DataFrame:
     return df.select(*[F.col(c) for c in cols])
+
+
+class CatalogLandedTable:
+    """The landed table as a managed catalog table partitioned by work_date.
+
+    Upserts rewrite only the touched date partitions (dynamic partition
+    overwrite of a staged merge).  Retention rewrites only the dates that lose
+    rows and drops, through the catalog, the dates that lose all of them, so
+    expiring old days never rewrites the rest of the table.
+    """
+
+    KEY = ("account", "user_id", "work_date")
+    DATA_COLS = ("account", "user_id", "run_id", "attempt", "response_id", "as_of", "body")
+    DDL = (
+        "account STRING, user_id BIGINT, run_id BIGINT, attempt INT, response_id BIGINT, as_of DATE, body BINARY, "
+        "work_date DATE"
+    )
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({self.DDL}) USING parquet PARTITIONED BY (work_date)")
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def _insert(self, rows: DataFrame) -> None:
+        staging = new_work_dir(self.spark, "landed-staging")
+        ordered = rows.select(*self.DATA_COLS, "work_date")
+        ordered.hint("rebalance", "work_date").write.mode("overwrite").parquet(staging)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            self.spark.read.parquet(staging).select(*self.DATA_COLS, "work_date").write.insertInto(self.name, overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous or "static")
+
+    def upsert(self, new_winners: DataFrame, merge) -> None:
+        touched = new_winners.select("work_date").distinct()
+        stored = self.read().join(touched, "work_date", "left_semi")
+        self._insert(merge(stored.unionByName(new_winners.select(*stored.columns))))
+
+    def trim(self, cutoffs: DataFrame) -> None:
+        """Drop rows older than their account's cutoff date (``cutoffs``: account, cutoff).
+
+        Rows of accounts without a cutoff are dropped as well.
+        """
+        rows = self.read().join(cutoffs, "account", "left")
+        expired = F.col("cutoff").isNull() | (F.col("work_date") < F.col("cutoff"))
+        per_date = rows.groupBy("work_date").agg(
+            F.count_if(expired).alias("n_expired"), F.count_if(~expired).alias("n_kept")
+        )
+        affected = per_date.where(F.col("n_expired") > 0)
+        partial = affected.where(F.col("n_kept") > 0).select("work_date")
+        kept = rows.where(~expired).join(partial, "work_date", "left_semi").drop("cutoff")
+        self._insert(kept)
+        empty = [r.work_date for r in affected.where(F.col("n_kept") == 0).select("work_date").collect()]
+        if empty:
+            specs = ", ".join(f"PARTITION (work_date = DATE'{d.isoformat()}')" for d in empty)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
