@@ -257,3 +257,17 @@ def sampled_body_validity(
             "est_invalid_share"
         ),
     )
+
+
+def response_url_mismatches(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Distinct responses whose URL is not the one the run would request for their
+    user and date: a check that the log really answers what was planned."""
+    slim = distinct_responses(responses.select("response_id", "run_id", "account", "user_id", "work_date", "url"),
+                              "run_id", "account", "user_id", "work_date", "url")
+    expected = R.daily_url(F.col("base_url"), D.day_of_year(F.col("work_date")), D.year_of(F.col("work_date")), F.col("user_id"))
+    return (
+        slim.join(runs.select("run_id", "base_url"), "run_id")
+        .withColumn("expected_url", expected)
+        .where(~F.col("url").eqNullSafe(F.col("expected_url")))
+        .select("response_id", "run_id", "account", "user_id", "work_date", "url", "expected_url")
+    )

@@ -318,3 +318,8 @@ def fetch_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     x = Extract(spark, tables_dir)
     return M.fetch_failure_model(x.responses, x.runs, dt.date.fromisoformat(FAILURE_MODEL_SPLIT))
+
+
+def response_url_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x = Extract(spark, tables_dir)
+    return RS.response_url_mismatches(x.responses, x.runs)
