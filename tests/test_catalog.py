@@ -70,3 +70,11 @@ def test_scan_and_field_catalog(spark, tables):
     assert cat[("projects", "billable")] == (1, 0, ["boolean"])
     assert cat[("projects", "active")] == (2, 0, ["boolean"])
     assert cat[("tasks", "rate")] == (1, 1, [])
+
+
+def test_json_gate_modes(spark):
+    df = spark.createDataFrame([(1, "[]"), (2, '{"a":1,"a":2}')], "id int, body string")
+    assert [r.is_valid for r in C.json_gate(df, "body").orderBy("id").collect()] == [True, False]
+    assert C.json_gate(df.where("id = 1"), "body", "fail").count() == 1
+    with pytest.raises(C.InvalidJson):
+        C.json_gate(df, "body", "fail")

@@ -220,3 +220,17 @@ def resume_requests(runs: DataFrame, users: DataFrame, responses: DataFrame) ->
         doy.alias("day_of_year"),
         R.daily_url(F.col("base_url"), doy, year, F.col("user_id")).alias("url"),
     )
+
+
+def outcome_summary(outcomes: DataFrame, by=()) -> DataFrame:
+    """Counts of request outcomes, overall or per the ``by`` columns.
+
+    ``outcomes`` has one row per request with an ``outcome`` column (ok,
+    http_error, no_response, missing).  all_ok is true when every request is
+    ok, and true for no requests.
+    """
+    agg = outcomes.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_requested"),
+        *[F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in OUTCOMES + ("missing",)],
+    )
+    return agg.withColumn("all_ok", F.col("n_ok") == F.col("n_requested"))

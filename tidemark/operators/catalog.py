@@ -174,3 +174,25 @@ def snapshot_record_changes(docs: DataFrame) -> DataFrame:
     return both.select("doc_id", "record_id", "account", "entity", "prev_doc_id", change.alias("change")).where(
         F.col("change").isNotNull()
     )
+
+
+class InvalidJson(RuntimeError):
+    """A body that must replace a stored document is not valid JSON."""
+
+
+def json_gate(df: DataFrame, column: str, mode: str = "flag") -> DataFrame:
+    """Check that ``column`` parses as JSON before it replaces anything.
+
+    mode "flag" adds ``is_valid``; mode "fail" raises InvalidJson when any
+    row is invalid and otherwise returns ``df`` unchanged.  Binary columns
+    must also be valid UTF-8.
+    """
+    is_binary = dict(df.dtypes)[column] == "binary"
+    check = J.is_valid_bytes(F.col(column)) if is_binary else J.is_valid_text(F.col(column))
+    if mode == "flag":
+        return df.withColumn("is_valid", check)
+    if mode == "fail":
+        if df.where(~check).limit(1).count():
+            raise InvalidJson(f"column {column} holds a body that is not valid JSON")
+        return df
+    raise ValueError(f"unknown mode {mode!r}")

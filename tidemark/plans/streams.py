@@ -19,10 +19,12 @@ from tidemark.sinks.tables import LandedTable
 from tidemark.streaming import responses as S
 
 LOG_GLOB = "day_responses*.parquet"
+# Bound each micro-batch so a large backlog is applied in steps of known size.
+FILES_PER_BATCH = 256
 
 
 def _stream(x: Extract, tables_dir: str) -> DataFrame:
-    return S.response_stream(x.spark, tables_dir, LOG_GLOB)
+    return S.response_stream(x.spark, tables_dir, LOG_GLOB, FILES_PER_BATCH)
 
 
 def incremental_refresh_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -154,3 +154,14 @@ class CatalogLandedTable:
         if empty:
             specs = ", ".join(f"PARTITION (work_date = DATE'{d.isoformat()}')" for d in empty)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+
+
+def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Replace a table in an external SQL database over JDBC.
+
+    ``truncate`` keeps the target's definition and grants while replacing its
+    rows; ``numPartitions`` bounds concurrent connections to the database.
+    """
+    opts = {"truncate": "true", "numPartitions": "8"}
+    opts.update(properties or {})
+    df.write.mode("overwrite").options(**opts).jdbc(url, table)
