@@ -74,13 +74,13 @@ class LandedTable:
         """Merge new winners into the touched date partitions with ``merge`` (a function
         from the union of stored and new rows to one row per key)."""
         new_rows = new_winners.select(*self.COLS)
+        if not self.exists():
+            new_rows.hint("rebalance", "work_date").write.mode("overwrite").partitionBy("work_date").parquet(self.path)
+            return
         staging = new_work_dir(self.spark, "landed-staging")
-        if self.exists():
-            touched = new_rows.select("work_date").distinct()
-            stored = self.read().join(touched, "work_date", "left_semi")
-            merged = merge(stored.unionByName(new_rows))
-        else:
-            merged = new_rows
+        touched = new_rows.select("work_date").distinct()
+        stored = self.read().join(touched, "work_date", "left_semi")
+        merged = merge(stored.unionByName(new_rows))
         merged.select(*self.COLS).hint("rebalance", "work_date").write.mode("overwrite").partitionBy("work_date").parquet(staging)
         overwrite_partitions(self.spark.read.parquet(staging).select(*self.COLS), self.path, "work_date")
 

@@ -66,13 +66,14 @@ def merge_keyed(
     rest of the table is left alone, so a micro-batch costs what it touches.
     """
     keys = list(key_cols)
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        if partition_col:
-            stored = stored.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
-        merged = stored.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates.select(*stored.columns))
-    else:
-        merged = updates
+    if not path_exists(spark, path):
+        writer = updates.hint("rebalance", partition_col).write.partitionBy(partition_col) if partition_col else updates.write
+        writer.mode("overwrite").parquet(path)
+        return
+    stored = spark.read.parquet(path)
+    if partition_col:
+        stored = stored.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
+    merged = stored.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates.select(*stored.columns))
     if partition_col:
         merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         (
@@ -147,7 +148,11 @@ def running_audit(stream: DataFrame, result_path: str, checkpoint: str, staging_
 
 
 def running_coverage(stream: DataFrame, runs: DataFrame, result_path: str, checkpoint: str, staging_root: str) -> None:
-    """Per (account, work_date) distinct users with an in-window 200 answer."""
+    """Per (account, work_date) distinct users with an in-window 200 answer.
+
+    The result has one row per tenant and date, so it is kept as one small
+    table and merged whole; the per-user state lives in the state store.
+    """
     prefer_rocksdb_state(stream.sparkSession)
     spark = stream.sparkSession
     ok = RF.candidates(stream, runs).select("account", "work_date", "user_id")
@@ -158,9 +163,7 @@ def running_coverage(stream: DataFrame, runs: DataFrame, result_path: str, check
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(
-            spark, result_path, batch, ["account", "work_date"], f"{staging_root}/coverage-{batch_id}", "work_date"
-        )
+        merge_keyed(spark, result_path, batch, ["account", "work_date"], f"{staging_root}/coverage-{batch_id}")
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
