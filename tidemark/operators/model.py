@@ -59,6 +59,9 @@ def fetch_failure_model(responses: DataFrame, runs: DataFrame, split_date: dt.da
     ex = failure_examples(responses, runs)
     train = ex.where(F.col("as_of") < F.lit(split_date))
     test = ex.where(F.col("as_of") >= F.lit(split_date))
+    if train.isEmpty():
+        # Nothing to learn from: every later request gets an uninformative 0.5.
+        return test.select("response_id", F.lit(0.5).alias("p_fail"))
     fitted = failure_model().fit(train)
     scored = fitted.transform(test)
     return scored.select("response_id", vector_to_array("probability")[1].alias("p_fail"))

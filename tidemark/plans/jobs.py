@@ -67,7 +67,7 @@ def response_split(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     full = split.join(bodies, "response_id")
     write_table(full.where("lands"), f"{out}/ok")
     write_table(full.where(~F.col("lands")), f"{out}/rejected")
-    back = spark.read.parquet(f"{out}/ok").unionByName(spark.read.parquet(f"{out}/rejected"))
+    back = spark.read.schema(full.schema).parquet(f"{out}/ok").unionByName(spark.read.schema(full.schema).parquet(f"{out}/rejected"))
     return back.select("response_id", "run_id", "user_id", "work_date", "attempt", "status", "outcome", "lands")
 
 
@@ -108,7 +108,7 @@ def store_snapshots(docs: DataFrame, store_path: str) -> DataFrame:
         .partitionBy("account", "entity")
         .parquet(store_path)
     )
-    return docs.sparkSession.read.parquet(store_path)
+    return docs.sparkSession.read.schema(current.schema).parquet(store_path).select(*current.columns)
 
 
 def snapshot_dimensions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -203,11 +203,11 @@ def land_daily_entries(spark: SparkSession, tables_dir: str, out_dir: str | None
     write_table(planned, f"{out}/requests")
     log = write_table(RS.distinct_responses(x.responses), f"{out}/log")
     landed = RF.first_attempt_landing(log, x.runs, users).drop("response_id")
-    write_table(landed, f"{out}/landed", ("work_date",))
+    landed = write_table(landed, f"{out}/landed", ("work_date",))
     user_counts = users.groupBy("account").agg(F.count(F.lit(1)).alias("n_users"))
     write_table(A.run_audit(x.runs, users, user_counts, log), f"{out}/verdict")
     write_table(A.resume_requests(x.runs, users, log), f"{out}/resume")
-    return spark.read.parquet(f"{out}/landed").select("run_id", "account", "user_id", "work_date", "slot", "body")
+    return landed.select("run_id", "account", "user_id", "work_date", "slot", "body")
 
 
 def resume_stopped_runs_fetch(

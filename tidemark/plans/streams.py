@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators import refresh as RF
 from tidemark.operators.responses import LOG_COLS
 from tidemark.plans.context import Extract
 from tidemark.session import new_work_dir
-from tidemark.sinks.tables import LandedTable
+from tidemark.sinks.tables import LandedTable, path_exists
+from tidemark.sources.tables import DAY_RESPONSES
 from tidemark.streaming import responses as S
 
 LOG_GLOB = "day_responses*.parquet"
@@ -23,6 +25,21 @@ LOG_GLOB = "day_responses*.parquet"
 FILES_PER_BATCH = 256
 
 
+AUDIT_SCHEMA = "run_id bigint, attempt int, n_delivered bigint, n_ok bigint, n_http_error bigint, n_no_response bigint"
+COVERAGE_SCHEMA = "account string, work_date date, n_users_ok bigint"
+LANDED_SCHEMA = T.StructType(
+    [f for f in DAY_RESPONSES.fields if f.name in ("account", "user_id", "work_date", "run_id", "attempt", "response_id", "body")]
+    + [T.StructField("as_of", T.DateType())]
+)
+
+
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stream's result table; empty with its schema when no batch wrote anything."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def _stream(x: Extract, tables_dir: str) -> DataFrame:
     return S.response_stream(x.spark, tables_dir, LOG_GLOB, FILES_PER_BATCH)
 
@@ -31,21 +48,21 @@ def incremental_refresh_stream(spark: SparkSession, tables_dir: str, work_dir: s
     x = Extract(spark, tables_dir)
     root = work_dir or new_work_dir(spark, "refresh-stream")
     S.incremental_refresh(_stream(x, tables_dir), x.runs, f"{root}/landed", f"{root}/checkpoint")
-    return LandedTable(spark, f"{root}/landed").read().select("account", "user_id", "work_date", "run_id", "attempt", "body")
+    return _read(spark, f"{root}/landed", LANDED_SCHEMA).select("account", "user_id", "work_date", "run_id", "attempt", "body")
 
 
 def streaming_response_dedup(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     x = Extract(spark, tables_dir)
     root = work_dir or new_work_dir(spark, "dedup-stream")
     S.dedup_to_log(_stream(x, tables_dir), f"{root}/log", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/log").select(*LOG_COLS)
+    return _read(spark, f"{root}/log", DAY_RESPONSES).select(*LOG_COLS)
 
 
 def streaming_run_audit(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     x = Extract(spark, tables_dir)
     root = work_dir or new_work_dir(spark, "audit-stream")
     S.running_audit(_stream(x, tables_dir), f"{root}/audit", f"{root}/checkpoint", f"{root}/staging")
-    return spark.read.parquet(f"{root}/audit").select(
+    return _read(spark, f"{root}/audit", AUDIT_SCHEMA).select(
         "run_id", "attempt", "n_delivered", "n_ok", "n_http_error", "n_no_response"
     )
 
@@ -54,7 +71,7 @@ def streaming_coverage_by_date(spark: SparkSession, tables_dir: str, work_dir: s
     x = Extract(spark, tables_dir)
     root = work_dir or new_work_dir(spark, "coverage-stream")
     S.running_coverage(_stream(x, tables_dir), x.runs, f"{root}/coverage", f"{root}/checkpoint", f"{root}/staging")
-    return spark.read.parquet(f"{root}/coverage").select("account", "work_date", "n_users_ok")
+    return _read(spark, f"{root}/coverage", COVERAGE_SCHEMA).select("account", "work_date", "n_users_ok")
 
 
 def streaming_late_corrections(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -62,7 +79,7 @@ def streaming_late_corrections(spark: SparkSession, tables_dir: str, work_dir: s
     root = work_dir or new_work_dir(spark, "corrections-stream")
     S.running_corrections(_stream(x, tables_dir), x.runs, f"{root}/changes", f"{root}/checkpoint", f"{root}/staging")
     return (
-        spark.read.parquet(f"{root}/changes")
+        _read(spark, f"{root}/changes", S.CHANGE_SCHEMA)
         .where(F.col("run_id").isNotNull())
         .select("account", "user_id", "work_date", "run_id", "as_of", "prev_run_id")
     )

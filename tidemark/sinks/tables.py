@@ -28,7 +28,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mo
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -59,6 +59,9 @@ class LandedTable:
 
     KEY = ("account", "user_id", "work_date")
     COLS = ("account", "user_id", "work_date", "run_id", "attempt", "response_id", "as_of", "body")
+    SCHEMA = (
+        "account string, user_id bigint, work_date date, run_id bigint, attempt int, response_id bigint, as_of date, body binary"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -68,7 +71,7 @@ class LandedTable:
         return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.COLS)
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path).select(*self.COLS)
 
     def upsert(self, new_winners: DataFrame, merge) -> None:
         """Merge new winners into the touched date partitions with ``merge`` (a function
@@ -82,7 +85,7 @@ class LandedTable:
         stored = self.read().join(touched, "work_date", "left_semi")
         merged = merge(stored.unionByName(new_rows))
         merged.select(*self.COLS).hint("rebalance", "work_date").write.mode("overwrite").partitionBy("work_date").parquet(staging)
-        overwrite_partitions(self.spark.read.parquet(staging).select(*self.COLS), self.path, "work_date")
+        overwrite_partitions(self.spark.read.schema(self.SCHEMA).parquet(staging).select(*self.COLS), self.path, "work_date")
 
 
 def publish_table(df: DataFrame, table_name: str) -> DataFrame:
@@ -127,7 +130,9 @@ class CatalogLandedTable:
         previous = self.spark.conf.get(key, None)
         self.spark.conf.set(key, "dynamic")
         try:
-            self.spark.read.parquet(staging).select(*self.DATA_COLS, "work_date").write.insertInto(self.name, overwrite=True)
+            self.spark.read.schema(ordered.schema).parquet(staging).select(*self.DATA_COLS, "work_date").write.insertInto(
+                self.name, overwrite=True
+            )
         finally:
             self.spark.conf.set(key, previous or "static")
 

@@ -70,7 +70,7 @@ def merge_keyed(
         writer = updates.hint("rebalance", partition_col).write.partitionBy(partition_col) if partition_col else updates.write
         writer.mode("overwrite").parquet(path)
         return
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(updates.schema).parquet(path)
     if partition_col:
         stored = stored.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
     merged = stored.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates.select(*stored.columns))
@@ -180,7 +180,8 @@ CHANGE_SCHEMA = T.StructType(
         T.StructField("prev_run_id", T.LongType()),
     ]
 )
-HISTORY_STATE = T.StructType([T.StructField("history", T.StringType())])
+HISTORY_STATE = T.StructType([T.StructField("history", T.StringType()), T.StructField("emitted", T.BooleanType())])
+CHANGE_COLS = [f.name for f in CHANGE_SCHEMA.fields]
 
 
 def _track_versions(key, batches, state):
@@ -188,10 +189,15 @@ def _track_versions(key, batches, state):
     the full list of its change points, recomputed from the whole history.
 
     The history of a key is bounded by the runs whose windows cover its date.
+    A key that never had a change emits nothing; a key whose earlier changes
+    disappear (an older delivery arrived late) emits one marker row with a
+    null run_id so that the sink clears its old rows.
     """
     seen = {}
+    emitted = False
     if state.exists:
-        for item in json.loads(state.get[0]):
+        history, emitted = state.get
+        for item in json.loads(history):
             seen[item[3]] = item
     for pdf in batches:
         for row in pdf.itertuples(index=False):
@@ -203,15 +209,17 @@ def _track_versions(key, batches, state):
                 row.digest,
             ]
     ordered = sorted(seen.values(), key=lambda c: (c[0], c[1], c[2], c[3]))
-    state.update((json.dumps(ordered),))
     account, user_id, work_date = key
-    rows = []
-    for prev, cur in zip(ordered, ordered[1:]):
-        if prev[4] != cur[4]:
-            rows.append((account, user_id, work_date, cur[1], pd.Timestamp(cur[0]).date(), prev[1]))
-    yield pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields]) if rows else pd.DataFrame(
-        {"account": [account], "user_id": [user_id], "work_date": [work_date], "run_id": [None], "as_of": [None], "prev_run_id": [None]}
-    )
+    rows = [
+        (account, user_id, work_date, cur[1], pd.Timestamp(cur[0]).date(), prev[1])
+        for prev, cur in zip(ordered, ordered[1:])
+        if prev[4] != cur[4]
+    ]
+    state.update((json.dumps(ordered), bool(rows) or emitted))
+    if rows:
+        yield pd.DataFrame(rows, columns=CHANGE_COLS)
+    elif emitted:
+        yield pd.DataFrame([(account, user_id, work_date, None, None, None)], columns=CHANGE_COLS)
 
 
 def running_corrections(stream: DataFrame, runs: DataFrame, result_path: str, checkpoint: str, staging_root: str) -> None:
