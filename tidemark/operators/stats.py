@@ -4,7 +4,8 @@ An exact percentile needs the k-th smallest value of a group.  Sorting a
 whole group in one window partition would put a large tenant on one task, so
 values are first counted in fine logarithmic buckets (an aggregate that
 combines map-side), the bucket holding rank k is found from running counts
-over that small histogram, and only the rows of that bucket are ranked.
+over that small histogram, and only the distinct values of that bucket, with
+their counts, are ranked.
 """
 
 from __future__ import annotations
@@ -52,11 +53,13 @@ def exact_percentiles(
     )
     t = targets.select(*[F.col(c).alias(f"_t_{c}") for c in g], F.col("_b").alias("_t_b"), "_p", "_r")
     cond = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in g] + [F.col("_b") == F.col("_t_b")]
-    joined = b.join(t, cond).select(*g, "_b", "_v", "_p", "_r")
-    ranked = joined.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*g, "_p", "_b").orderBy("_v"))
-    )
-    picked = ranked.where(F.col("_rn") == F.col("_r"))
+    in_target = b.join(t, cond).select(*g, "_b", "_v", "_p", "_r")
+    # Count equal values first, so ties collapse map-side; the window then runs
+    # over the distinct values of one bucket only.
+    counted = in_target.groupBy(*g, "_p", "_b", "_r", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+    w = Window.partitionBy(*g, "_p", "_b").orderBy("_v")
+    ranked = counted.withColumn("_cum", F.sum("_vc").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    picked = ranked.where((F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_vc") < F.col("_r")))
     return picked.groupBy(*g).agg(*[F.max(F.when(F.col("_p") == p, F.col("_v"))).alias(f"p{p}") for p in percents])
 
 
