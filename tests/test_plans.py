@@ -28,10 +28,16 @@ def test_no_single_task_or_python_steps(spark, sf001, name):
         assert word not in plan, f"{name} plan has {word}"
 
 
-def test_scans_prune_bodies_and_push_filters(spark, sf001):
-    plan = physical(reports.run_audit(spark, sf001))
+@pytest.mark.parametrize(
+    "name", ["run_audit", "coverage_by_date", "window_gaps", "orphan_landed_documents", "status_breakdown", "retry_rounds"]
+)
+def test_key_only_reports_never_read_bodies(spark, sf001, name):
+    plan = physical(getattr(reports, name)(spark, sf001))
     scan = [line for line in plan.splitlines() if "day_responses" in line and "ReadSchema" in line]
     assert scan and all("body" not in line.split("ReadSchema")[1] for line in scan)
+
+
+def test_scans_push_filters(spark, sf001):
     plan = physical(reports.retry_failed_users(spark, sf001))
     assert "PushedFilters: [IsNotNull(attempt), EqualTo(attempt,1)]" in plan
 

@@ -53,6 +53,17 @@ def keyed_refresh(responses: DataFrame, runs: DataFrame) -> DataFrame:
     return winners(candidates(responses, runs))
 
 
+def landed_keys(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Landed keys with the winning run, without moving any body.
+
+    For reports that only need which keys are landed (coverage, gaps,
+    orphans), the bodies are projected away before the shuffle.
+    """
+    cands = candidates(responses, runs).select(*LANDED_KEY, *ORDER)
+    best = F.max(F.struct(*[F.col(c) for c in ORDER]))
+    return cands.groupBy(*LANDED_KEY).agg(best.alias("_w")).select(*LANDED_KEY, F.col("_w.run_id").alias("run_id"))
+
+
 def retention_filter(landed: DataFrame, runs: DataFrame, retain_days: int) -> DataFrame:
     """Keep landed rows whose date lies in the last ``retain_days`` dates ending on the
     account's latest as_of; keys of accounts without runs are dropped."""

@@ -61,6 +61,11 @@ class Extract:
         """Current landed documents computed from the whole response log."""
         return RF.keyed_refresh(self.responses, self.runs)
 
+    @cached_property
+    def landed_keys(self) -> DataFrame:
+        """Landed (account, user_id, work_date) keys and winning run_id, without bodies."""
+        return RF.landed_keys(self.responses, self.runs)
+
     def catalog(self, entity: str) -> DataFrame:
         """Latest records of one catalog entity with the fields reports use."""
         recs = C.latest_records(self.docs.where(F.col("entity") == entity))

@@ -212,17 +212,17 @@ def account_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coverage_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return RF.coverage_by_date(x.runs, x.people, x.landed)
+    return RF.coverage_by_date(x.runs, x.people, x.landed_keys)
 
 
 def window_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return RF.window_gaps(x.runs, x.user_ids, x.landed)
+    return RF.window_gaps(x.runs, x.user_ids, x.landed_keys)
 
 
 def orphan_landed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return RF.orphan_landed_documents(x.landed, x.people)
+    return RF.orphan_landed_documents(x.landed_keys, x.people)
 
 
 def body_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
