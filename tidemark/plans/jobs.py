@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import json as J
 from tidemark.functions import requests as R
 from tidemark.operators import audit as A
 from tidemark.operators import catalog as C
@@ -58,27 +59,41 @@ def response_split(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Classify every distinct response and write ok and rejected rows apart.
 
     The ok output keeps bodies for landing; the rejected output keeps the
-    failure for audits and retries.
+    failure for audits and retries.  Responses are deduplicated once, with
+    their bodies, and both outputs are cut from that one pass.
     """
     x = Extract(spark, tables_dir)
     out = _out(spark, "response-split", out_dir)
-    split = RS.response_split(x.responses)
-    bodies = RS.distinct_responses(x.responses.select("response_id", "body"), "body")
-    full = split.join(bodies, "response_id")
-    write_table(full.where("lands"), f"{out}/ok")
-    write_table(full.where(~F.col("lands")), f"{out}/rejected")
-    back = spark.read.schema(full.schema).parquet(f"{out}/ok").unionByName(spark.read.schema(full.schema).parquet(f"{out}/rejected"))
+    full = RS.distinct_responses(x.responses).select(
+        *RS.LOG_COLS, R.outcome(F.col("status")).alias("outcome"), R.is_ok(F.col("status")).alias("lands")
+    )
+    classified = write_table(full, f"{out}/classified")
+    write_table(classified.where("lands"), f"{out}/ok")
+    write_table(classified.where(~F.col("lands")), f"{out}/rejected")
+    back = spark.read.schema(full.schema).parquet(f"{out}/ok").unionByName(
+        spark.read.schema(full.schema).parquet(f"{out}/rejected")
+    )
     return back.select("response_id", "run_id", "user_id", "work_date", "attempt", "status", "outcome", "lands")
 
 
 def body_json_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validity of delivered bodies; quarantined 200 responses go to a side table."""
+    """Validity of delivered bodies; quarantined 200 responses go to a side table.
+
+    Validity is computed once per delivery before deduplication, the distinct
+    responses with their flags are written once, and both the gate report and
+    the quarantine table are cut from that written table.
+    """
     x = Extract(spark, tables_dir)
     out = _out(spark, "body-json-gate", out_dir)
-    gated = write_table(RS.body_json_gate(x.responses), f"{out}/gate")
-    quarantined = RS.distinct_responses(x.responses).join(gated.where("quarantine").select("response_id"), "response_id")
-    write_table(quarantined, f"{out}/quarantine")
-    return gated
+    flagged = x.responses.where(F.col("body").isNotNull()).select(
+        *RS.LOG_COLS, J.is_valid_bytes(F.col("body")).alias("is_valid")
+    )
+    gated = RS.distinct_responses(flagged).withColumn(
+        "quarantine", R.is_ok(F.col("status")) & ~F.col("is_valid")
+    )
+    stored = write_table(gated, f"{out}/flagged")
+    write_table(stored.where("quarantine").drop("is_valid", "quarantine"), f"{out}/quarantine")
+    return stored.select("response_id", "status", "is_valid", "quarantine")
 
 
 # Catalog snapshots ---------------------------------------------------------
