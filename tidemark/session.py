@@ -39,3 +39,32 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def unique_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+# Settings for large clusters.  Adaptive execution sizes shuffle partitions
+# from runtime statistics, splits skewed join partitions (a tenant holding a
+# large share of rows) and only broadcasts sides whose measured size is small.
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": TIME_ZONE,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.speculation": "false",
+}
+
+
+def configure_for_scale(builder):
+    """Apply SCALE_CONF to a SparkSession builder; explicit settings of the caller win
+    when applied afterwards."""
+    for key, value in SCALE_CONF.items():
+        builder = builder.config(key, value)
+    return builder
