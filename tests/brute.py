@@ -453,3 +453,22 @@ def snapshot_record_changes(folder):
                     continue
                 out.append((doc_id, rid, account, entity, prev_id, ch))
     return out
+
+
+def snapshot_freshness(folder):
+    latest = {}
+    for r in runs(folder).values():
+        if r["account"] not in latest or (r["as_of"], r["run_id"]) > (latest[r["account"]]["as_of"], latest[r["account"]]["run_id"]):
+            latest[r["account"]] = r
+    good = {}
+    for dd in table(folder, "snapshot_docs"):
+        if dd["status"] == 200 and parse(dd["body"]) is not INVALID:
+            key = (dd["account"], dd["entity"])
+            t = dd["fetched_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+            good[key] = max(good.get(key, t), t)
+    out = []
+    for account, r in latest.items():
+        for entity in ("projects", "tasks", "clients"):
+            last = good.get((account, entity))
+            out.append((account, entity, r["as_of"], last, (r["as_of"] - last.date()).days if last else None))
+    return out

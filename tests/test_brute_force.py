@@ -51,6 +51,7 @@ CASES = {
     "entry_creation_lag": (reports.entry_creation_lag, brute.entry_creation_lag),
     "top_projects_by_hours": (reports.top_projects_by_hours, brute.top_projects_by_hours),
     "legacy_slot_mapping": (reports.legacy_slot_mapping, brute.legacy_slot_mapping),
+    "snapshot_freshness": (reports.snapshot_freshness, brute.snapshot_freshness),
 }
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.functions import requests as R
+from tidemark.operators import grid as G
 
 DOC_ORDER = ("fetched_at", "doc_id")
 
@@ -196,3 +197,22 @@ def json_gate(df: DataFrame, column: str, mode: str = "flag") -> DataFrame:
             raise InvalidJson(f"column {column} holds a body that is not valid JSON")
         return df
     raise ValueError(f"unknown mode {mode!r}")
+
+
+def snapshot_freshness(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per tenant and catalog entity: how old the stored snapshot is.
+
+    One row per account with runs and per catalog entity.  last_good_at is
+    the latest fetch that passed both gates; days_stale counts days from its
+    UTC date to the account's latest as_of, null when nothing ever passed.
+    """
+    latest = G.latest_runs(runs).select("account", F.col("as_of").alias("latest_as_of"))
+    entities = latest.select("account", "latest_as_of", F.explode(F.array(*[F.lit(e) for e in R.CATALOG_ENTITIES])).alias("entity"))
+    good = passing_docs(docs).groupBy("account", "entity").agg(F.max("fetched_at").alias("last_good_at"))
+    return entities.join(good, ["account", "entity"], "left").select(
+        "account",
+        "entity",
+        "latest_as_of",
+        "last_good_at",
+        F.datediff("latest_as_of", F.to_date("last_good_at")).alias("days_stale"),
+    )

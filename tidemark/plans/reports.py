@@ -319,3 +319,8 @@ def fetch_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def response_url_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
     return RS.response_url_mismatches(x.responses, x.runs)
+
+
+def snapshot_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    x = Extract(spark, tables_dir)
+    return C.snapshot_freshness(x.docs, x.runs)
