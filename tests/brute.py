@@ -378,7 +378,7 @@ def legacy_slot_mapping(folder):
             continue
         slot = int(name[:-10])
         m = re.search(r"/landing/([^/]+)", f["path"])
-        account = m.group(1) if m else ""
+        account = m.group(1) if m else None
         run = latest.get(account)
         uid = day = None
         if run and run["num_days"] > 0:

@@ -35,9 +35,11 @@ def test_slots_map_back_to_user_and_date(spark, tables):
         people=[person(0, "acme", 7), person(1, "acme", 3)],
         fetch_runs=[run(1, "acme", d("2024-01-30"), 7)],
         entry_files=listing([(root + "8entry.json", b'{"for_day":"2024-01-29"}'), (root + "1entry.json", b'{"for_day":"2024-01-01"}'),
-                             (root + "99entry.json", b"<html>")]),
+                             (root + "99entry.json", b"<html>"), ("file:/elsewhere/5entry.json", b"{}")]),
     )
     got = {r.slot: (r.user_id, r.work_date, r.body_day, r.matches) for r in reports.legacy_slot_mapping(spark, folder).collect()}
     assert got[8] == (3, d("2024-01-29"), "2024-01-29", True)
     assert got[1] == (7, d("2024-01-29"), "2024-01-01", False)
     assert got[99] == (None, None, None, None)
+    other = [r for r in reports.legacy_slot_mapping(spark, folder).collect() if r.slot == 5]
+    assert other[0].account is None and other[0].user_id is None
