@@ -94,10 +94,6 @@ def publish_table(df: DataFrame, table_name: str) -> DataFrame:
     return df.sparkSession.table(table_name)
 
 
-def null_safe_key(df: DataFrame, cols) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])
-
-
 class CatalogLandedTable:
     """The landed table as a managed catalog table partitioned by work_date.
 
