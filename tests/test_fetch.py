@@ -39,3 +39,21 @@ def test_rate_limiter_spaces_calls():
     for _ in range(6):
         lim.wait()
     assert time.monotonic() - t0 >= 5 / 50.0 - 1e-3
+
+
+def test_resume_fetches_only_unanswered_requests(spark, tables, tmp_path):
+    from rows import d, person, response, run
+    from tidemark.plans import jobs
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    folder = tables(
+        people=[person(0, "acme", 1), person(1, "acme", 2)],
+        fetch_runs=[run(1, "acme", d("2024-01-03"), 3, finished=False), run(2, "acme", d("2024-01-10"), 3)],
+        day_responses=[response(10, 1, "acme", 1, d("2024-01-03"), 200), response(11, 1, "acme", 1, d("2024-01-02"), None, None)],
+    )
+    log = str(tmp_path / "log")
+    fetched = jobs.resume_stopped_runs_fetch(spark, folder, FakeService(), log, parallelism=2).collect()
+    keys = sorted((r.user_id, r.work_date.day) for r in fetched)
+    assert keys == [(1, 1), (2, 1), (2, 2), (2, 3)]
+    assert all(r.response_id > 11 for r in fetched) and len({r.response_id for r in fetched}) == 4
+    assert all(r.run_id == 1 and r.attempt == 1 for r in fetched)
