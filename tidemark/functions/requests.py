@@ -55,6 +55,15 @@ def is_ok(status: Column) -> Column:
     return F.coalesce(status == F.lit(OK_STATUS), F.lit(False))
 
 
+def ok_filter(status: Column) -> Column:
+    """Exactly 200, as a filter condition.
+
+    In a WHERE clause a null status already drops the row, and the plain
+    comparison can be pushed into the Parquet scan to skip row groups.
+    """
+    return status == F.lit(OK_STATUS)
+
+
 def outcome(status: Column) -> Column:
     """'no_response' for a null status, 'ok' for 200, 'http_error' for anything else."""
     return (

@@ -42,7 +42,7 @@ def snapshot_json_gate(docs: DataFrame) -> DataFrame:
 
 def passing_docs(docs: DataFrame, require_array: bool = False) -> DataFrame:
     """Catalog fetches with status 200 and valid JSON, with the parsed value ``v``."""
-    parsed = docs.where(R.is_ok(F.col("status"))).withColumn("v", J.parse_text(F.col("body")))
+    parsed = docs.where(R.ok_filter(F.col("status"))).withColumn("v", J.parse_text(F.col("body")))
     out = parsed.where(F.col("v").isNotNull())
     if require_array:
         out = out.where(J.as_array(F.col("v")).isNotNull())

@@ -28,7 +28,7 @@ def candidates(responses: DataFrame, runs: DataFrame) -> DataFrame:
     Deliveries of runs absent from ``runs`` are dropped by the inner join.
     """
     return (
-        responses.where(R.is_ok(F.col("status")))
+        responses.where(R.ok_filter(F.col("status")))
         .join(runs.select("run_id", "as_of", "num_days"), "run_id")
         .where(D.in_window(F.col("work_date"), F.col("as_of"), F.col("num_days")))
         .drop("num_days")
@@ -82,7 +82,7 @@ def first_attempt_landing(responses: DataFrame, runs: DataFrame, users: DataFram
     slot (roster order, newest day first) is computed from user_pos and the
     day offset, so the grid is not materialised.
     """
-    ok = responses.where((F.col("attempt") == 1) & R.is_ok(F.col("status")))
+    ok = responses.where((F.col("attempt") == 1) & R.ok_filter(F.col("status")))
     best = ok.groupBy("run_id", "user_id", "work_date").agg(
         F.max_by(F.struct("response_id", "body"), F.col("response_id")).alias("_w")
     )

@@ -119,7 +119,7 @@ def body_size_profile(responses: DataFrame) -> DataFrame:
     """Per account: successful bodies, their byte sizes and the empty-day count."""
     v = J.parse_bytes(F.col("body"))
     entries = J.as_array(J.field(v, "day_entries"))
-    slim = responses.where(R.is_ok(F.col("status")) & F.col("body").isNotNull()).select(
+    slim = responses.where(R.ok_filter(F.col("status")) & F.col("body").isNotNull()).select(
         "response_id",
         "account",
         F.length("body").cast("long").alias("n_bytes"),
@@ -198,7 +198,7 @@ def approx_distinct_users_by_date(responses: DataFrame, rsd: float = 0.01) -> Da
     Repeated deliveries hash to the same register, so they never inflate it.
     """
     return (
-        responses.where(R.is_ok(F.col("status")))
+        responses.where(R.ok_filter(F.col("status")))
         .groupBy("work_date")
         .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_users"))
     )
@@ -243,7 +243,7 @@ def sampled_body_validity(
     Only sampled bodies are parsed.  The population count stays exact.
     """
     picked = sample_flag(F.col("response_id"), fraction, seed)
-    slim = responses.where(R.is_ok(F.col("status"))).select(
+    slim = responses.where(R.ok_filter(F.col("status"))).select(
         "response_id",
         "account",
         picked.alias("sampled"),
