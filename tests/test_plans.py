@@ -54,3 +54,12 @@ def test_keyed_refresh_picks_winners_with_an_aggregate(spark, sf001):
 def test_writing_jobs_read_back_their_output(spark, sf001):
     df = jobs.roster_quarantine(spark, sf001)
     assert "FileScan parquet" in physical(df)
+
+
+def test_success_filter_reaches_the_scan(spark, sf001):
+    from tidemark.operators import refresh as RF
+    from tidemark.plans.context import Extract
+
+    x = Extract(spark, sf001)
+    plan = physical(RF.keyed_refresh(x.responses, x.runs))
+    assert "EqualTo(status,200)" in plan
