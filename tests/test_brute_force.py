@@ -84,3 +84,16 @@ def test_record_changes_match_python(spark, data_root):
     for folder in folders(data_root):
         got = rows(reports.snapshot_record_changes(spark, folder))
         assert got == expected(brute.snapshot_record_changes(folder))
+
+
+def test_dimension_scan_records_round_trip(spark, data_root):
+    import json
+
+    for folder in folders(data_root):
+        elements = {}
+        for r, arr in brute._passing_arrays(folder):
+            for pos, e in enumerate(arr):
+                elements[(r["doc_id"], pos)] = e
+        got = {(r.doc_id, r.pos): json.loads(r.record) for r in reports.dimension_scan(spark, folder).collect()}
+        assert set(got) == set(elements)
+        assert all(brute._canon(got[k]) == brute._canon(elements[k]) for k in got)
