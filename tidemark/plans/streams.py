@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import refresh as RF
 from tidemark.operators.responses import LOG_COLS
 from tidemark.plans.context import Extract
 from tidemark.session import new_work_dir
-from tidemark.sinks.tables import LandedTable, path_exists
+from tidemark.sinks.tables import path_exists
 from tidemark.sources.tables import DAY_RESPONSES
 from tidemark.streaming import responses as S
 
@@ -83,9 +82,3 @@ def streaming_late_corrections(spark: SparkSession, tables_dir: str, work_dir: s
         .where(F.col("run_id").isNotNull())
         .select("account", "user_id", "work_date", "run_id", "as_of", "prev_run_id")
     )
-
-
-def batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch equivalent of the refresh stream, for comparison."""
-    x = Extract(spark, tables_dir)
-    return RF.keyed_refresh(x.responses, x.runs)
