@@ -57,3 +57,23 @@ def test_resume_fetches_only_unanswered_requests(spark, tables, tmp_path):
     assert keys == [(1, 1), (2, 1), (2, 2), (2, 3)]
     assert all(r.response_id > 11 for r in fetched) and len({r.response_id for r in fetched}) == 4
     assert all(r.run_id == 1 and r.attempt == 1 for r in fetched)
+
+
+class SlowService:
+    """Answers after a short delay, like a remote service; answers are made up."""
+
+    def __call__(self, url):
+        import time
+
+        time.sleep(0.1)
+        return 200, b"{}"
+
+
+def test_requests_overlap_inside_a_task(spark, tmp_path):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    rows = [(i, f"https://acme.tracker.invalid/daily/{i}/2024?slim=1&of_user=1") for i in range(1, 11)]
+    req = spark.createDataFrame(rows, "user_id long, url string")
+    partitioned_fetch(req, SlowService(), parallelism=1, concurrency=5).write.parquet(str(tmp_path / "log"))
+    sent = sorted(r.requested_at for r in spark.read.parquet(str(tmp_path / "log")).collect())
+    # ten calls of 0.1 s each, five at a time: the last is sent well before 1 s
+    assert (sent[-1] - sent[0]).total_seconds() < 0.6

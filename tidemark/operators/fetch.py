@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import time
+from concurrent.futures import ThreadPoolExecutor
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -83,42 +84,50 @@ class RateLimiter:
         self.next_at = now + self.interval
 
 
-def _fetch_partitions(transport: Transport, per_task_rate: float | None):
+def _timed_call(transport: Transport, url: str):
+    sent = pd.Timestamp.now(tz="UTC")
+    status, body = transport(url)
+    got = pd.Timestamp.now(tz="UTC") if status is not None else None
+    return status, body, sent, got
+
+
+def _fetch_partitions(transport: Transport, per_task_rate: float | None, concurrency: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         limiter = RateLimiter(per_task_rate)
-        for pdf in batches:
-            statuses, bodies, sent, got = [], [], [], []
-            for url in pdf["url"]:
-                limiter.wait()
-                t0 = pd.Timestamp.now(tz="UTC")
-                status, body = transport(url)
-                t1 = pd.Timestamp.now(tz="UTC")
-                statuses.append(status)
-                bodies.append(body)
-                sent.append(t0)
-                got.append(t1 if status is not None else None)
-            out = pdf.copy()
-            out["status"] = pd.array(statuses, dtype="Int32")
-            out["body"] = bodies
-            out["requested_at"] = pd.to_datetime(sent, utc=True)
-            out["received_at"] = pd.to_datetime(got, utc=True)
-            yield out
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                futures = []
+                for url in pdf["url"]:
+                    limiter.wait()
+                    futures.append(pool.submit(_timed_call, transport, url))
+                results = [f.result() for f in futures]
+                out = pdf.copy()
+                out["status"] = pd.array([r[0] for r in results], dtype="Int32")
+                out["body"] = [r[1] for r in results]
+                out["requested_at"] = pd.to_datetime([r[2] for r in results], utc=True)
+                out["received_at"] = pd.to_datetime([r[3] for r in results], utc=True)
+                yield out
 
     return run
 
 
 def partitioned_fetch(
-    requests: DataFrame, transport: Transport, parallelism: int, max_rate: float | None = None
+    requests: DataFrame,
+    transport: Transport,
+    parallelism: int,
+    max_rate: float | None = None,
+    concurrency: int = 5,
 ) -> DataFrame:
     """Resolve each request row (needs a ``url`` column) to status, body and times.
 
     ``max_rate`` is requests per second for the whole job; each of the
-    ``parallelism`` tasks gets an equal share.  Speculative execution should
-    stay off so that no request is sent twice on purpose; task retries can
-    still repeat a GET, which is safe for reads.
+    ``parallelism`` tasks gets an equal share and keeps up to ``concurrency``
+    requests in flight, so waiting on the network overlaps.  Speculative
+    execution should stay off so that no request is sent twice on purpose;
+    task retries can still repeat a GET, which is safe for reads.
     """
     ship_package_by_value()
     schema = T.StructType([f for f in requests.schema.fields if f.name not in {x.name for x in FETCH_FIELDS}] + FETCH_FIELDS)
     per_task = (max_rate / parallelism) if max_rate else None
     base = requests.select(*[f.name for f in schema.fields if f.name in requests.columns])
-    return base.repartition(parallelism).mapInPandas(_fetch_partitions(transport, per_task), schema)
+    return base.repartition(parallelism).mapInPandas(_fetch_partitions(transport, per_task, concurrency), schema)
