@@ -472,3 +472,41 @@ def snapshot_freshness(folder):
             last = good.get((account, entity))
             out.append((account, entity, r["as_of"], last, (r["as_of"] - last.date()).days if last else None))
     return out
+
+
+def entry_edit_churn(folder):
+    rs = runs(folder)
+    cands = defaultdict(list)
+    for r in distinct_responses(folder):
+        run = rs.get(r["run_id"])
+        if run is None or r["status"] != 200:
+            continue
+        if not (0 <= (run["as_of"] - r["work_date"]).days < run["num_days"]):
+            continue
+        cands[(r["account"], r["user_id"], r["work_date"])].append(((run["as_of"], r["run_id"], r["attempt"], r["response_id"]), r["body"]))
+
+    def entries(body):
+        v = parse(body)
+        out = {}
+        if isinstance(v, dict) and isinstance(v.get("day_entries"), list):
+            for e in v["day_entries"]:
+                if isinstance(e, dict) and is_int(e.get("id")):
+                    out[e["id"]] = (as_num(e.get("hours")), as_int(e.get("project_id")))
+        return out
+
+    acc = defaultdict(lambda: [0, 0, 0, 0])
+    for key, items in cands.items():
+        items.sort(key=lambda t: t[0])
+        versions = []
+        for i, (order, body) in enumerate(items):
+            if i == 0 or body != items[i - 1][1]:
+                versions.append((order[0], body))
+        for (_, prev), (as_of, cur) in zip(versions, versions[1:]):
+            week = as_of - dt.timedelta(days=as_of.weekday())
+            a = acc[(key[0], week)]
+            old, new = entries(prev), entries(cur)
+            a[0] += 1
+            a[1] += sum(1 for k in new if k not in old)
+            a[2] += sum(1 for k in old if k not in new)
+            a[3] += sum(1 for k in new if k in old and new[k] != old[k])
+    return [(k[0], k[1], *v) for k, v in acc.items()]

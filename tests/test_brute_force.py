@@ -52,6 +52,7 @@ CASES = {
     "top_projects_by_hours": (reports.top_projects_by_hours, brute.top_projects_by_hours),
     "legacy_slot_mapping": (reports.legacy_slot_mapping, brute.legacy_slot_mapping),
     "snapshot_freshness": (reports.snapshot_freshness, brute.snapshot_freshness),
+    "entry_edit_churn": (reports.entry_edit_churn, brute.entry_edit_churn),
 }
 
 

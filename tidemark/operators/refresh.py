@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import dates as D
+from tidemark.functions import json as J
 from tidemark.functions import requests as R
 from tidemark.operators import grid as G
+from tidemark.operators.entries import entries_array
 
 LANDED_KEY = ("account", "user_id", "work_date")
 ORDER = ("as_of", "run_id", "attempt", "response_id")
@@ -224,3 +226,76 @@ def orphan_landed_documents(landed: DataFrame, people: DataFrame) -> DataFrame:
     """Landed documents of users no longer in their tenant's roster."""
     ids = people.where(F.col("user.id").isNotNull()).select("account", F.col("user.id").alias("user_id"))
     return landed.join(ids, ["account", "user_id"], "left_anti").select("account", "user_id", "work_date", "run_id")
+
+
+def version_bodies(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """The body of each version of each user-day document (see body_versions), with
+    the as_of where the version first appeared.
+
+    Only the digest travels through the per-key window; bodies are joined back
+    for the first candidate of each version.
+    """
+    cands = candidates(responses, runs)
+    slim = cands.select(*LANDED_KEY, *ORDER, F.sha2(F.col("body"), 256).alias("_h")).distinct()
+    w = Window.partitionBy(*LANDED_KEY).orderBy(*ORDER)
+    first = F.row_number().over(w) == F.lit(1)
+    marked = slim.withColumn("_new", first | ~F.lag("_h").over(w).eqNullSafe(F.col("_h")))
+    marked = marked.withColumn(
+        "version", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    ).where("_new")
+    bodies = cands.select("response_id", "body").distinct()
+    return marked.join(bodies, "response_id").select(*LANDED_KEY, "version", F.col("as_of").alias("first_as_of"), "body")
+
+
+def entry_edit_churn(versions: DataFrame) -> DataFrame:
+    """Per tenant and week of the correction: time entries added, removed or edited
+    (hours or project changed) between successive versions of a day document.
+
+    Entries are matched by their integer id; a repeated id inside one version
+    keeps its last element.  week_start is the Monday on or before the as_of
+    where the newer version first appeared.
+    """
+    ents = versions.select(
+        *LANDED_KEY, "version", F.posexplode(entries_array(F.col("body"))).alias("pos", "e")
+    ).where(J.is_object(F.col("e")))
+    ents = ents.select(
+        *LANDED_KEY,
+        "version",
+        "pos",
+        J.json_int(J.field(F.col("e"), "id")).alias("entry_id"),
+        J.json_number(J.field(F.col("e"), "hours")).alias("hours"),
+        J.json_int(J.field(F.col("e"), "project_id")).alias("project_id"),
+    ).where(F.col("entry_id").isNotNull())
+    last = ents.groupBy(*LANDED_KEY, "version", "entry_id").agg(F.max("pos").alias("pos"))
+    ents = ents.join(last, [*LANDED_KEY, "version", "entry_id", "pos"]).drop("pos")
+    new = ents.select(*LANDED_KEY, "version", "entry_id", F.col("hours").alias("h1"), F.col("project_id").alias("p1"), F.lit(True).alias("_n"))
+    old = ents.select(
+        *LANDED_KEY,
+        (F.col("version") + F.lit(1)).alias("version"),
+        "entry_id",
+        F.col("hours").alias("h0"),
+        F.col("project_id").alias("p0"),
+        F.lit(True).alias("_o"),
+    )
+    later = versions.where(F.col("version") > 1).select(*LANDED_KEY, "version", "first_as_of")
+    pairs = new.join(old, [*LANDED_KEY, "version", "entry_id"], "full_outer").join(later, [*LANDED_KEY, "version"])
+    added = F.col("_n").isNotNull() & F.col("_o").isNull()
+    removed = F.col("_o").isNotNull() & F.col("_n").isNull()
+    edited = (
+        F.col("_n").isNotNull()
+        & F.col("_o").isNotNull()
+        & ~(F.col("h0").eqNullSafe(F.col("h1")) & F.col("p0").eqNullSafe(F.col("p1")))
+    )
+    per_week = pairs.groupBy("account", F.trunc("first_as_of", "week").alias("week_start")).agg(
+        F.count_if(added).alias("n_added"), F.count_if(removed).alias("n_removed"), F.count_if(edited).alias("n_edited")
+    )
+    corrections = later.groupBy("account", F.trunc("first_as_of", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_corrections")
+    )
+    out = corrections.join(per_week, ["account", "week_start"], "left")
+    return out.select(
+        "account",
+        "week_start",
+        "n_corrections",
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("n_added", "n_removed", "n_edited")],
+    )

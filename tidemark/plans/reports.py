@@ -324,3 +324,9 @@ def response_url_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
     return C.snapshot_freshness(x.docs, x.runs)
+
+
+def entry_edit_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much time entries move between successive versions of day documents."""
+    x = Extract(spark, tables_dir)
+    return RF.entry_edit_churn(RF.version_bodies(x.responses, x.runs))
