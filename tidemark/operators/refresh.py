@@ -243,7 +243,8 @@ def version_bodies(responses: DataFrame, runs: DataFrame) -> DataFrame:
     marked = marked.withColumn(
         "version", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     ).where("_new")
-    bodies = cands.select("response_id", "body").distinct()
+    firsts = marked.select("response_id")
+    bodies = cands.select("response_id", "body").join(firsts, "response_id", "left_semi").distinct()
     return marked.join(bodies, "response_id").select(*LANDED_KEY, "version", F.col("as_of").alias("first_as_of"), "body")
 
 
