@@ -7,8 +7,9 @@ document with a smaller doc_id.  Judged on the input, whole texts, exactly.
    ``GRAM``-byte strings in it, so equal windows have equal names wherever they
    stand.  Neighbouring windows with one name form a stretch.
 2. Stretches meet by name.  A stretch whose bytes all stand in an earlier
-   document is done.  If a name has different stretches, those are looked at
-   byte by byte; a name with a single document needs nothing more.
+   document is done.  Different stretches with one name may still share windows;
+   then they also agree in the ``GRAM`` bytes on one side of the string that
+   names them.  Those that do are looked at byte by byte.
 3. The differing stretches of each part of the names are put into a
    run-compressed index (``run_length_index``), whose matching statistics give
    the earliest document for every window.
@@ -31,11 +32,16 @@ from tidemark.llm.run_length_index import RunLengthIndex
 from tidemark.llm.shingles import mix
 
 SIZE, GRAM = 50, 16
+SPAN_GRAMS = SIZE - GRAM + 1
 #: Most windows in a stretch; longer ones are cut.
 STRETCH = 39
+#: Indexes for each part of the names.
+INDEX_PARTS = 8
 #: Orders rows without a doc_id after all others.
 LAST = (1 << 63) - 1
-ENTRY = np.dtype([("name", "<u4"), ("low", "<u4"), ("high", "u1"), ("at", "<u4"), ("n", "u1")])
+ENTRY = np.dtype([("name", "<u4"), ("low", "<u4"), ("high", "u1"), ("at", "<u4"), ("n", "u1"), ("left", "<u2"), ("right", "<u2")])
+#: Side values of a stretch that has no such side, and of one whose name stands in it twice.
+NO_SIDE, TWICE = 0, 0xFFFF
 SPAN = np.dtype([("doc", "<i8"), ("key", "<i8"), ("at", "<i4"), ("n", "<i4"), ("name", "<i8"), ("open", "?")])
 _MULTIPLY = np.uint64(0xD6E8FEB86659FD93)
 with np.errstate(over="ignore"):
@@ -49,16 +55,16 @@ def _double(h: np.ndarray, n: int) -> np.ndarray:
 
 
 def stretches(texts: list[bytes]):
-    """Text number, first window, number of windows, name and content hash of all stretches."""
+    """Text number, first window, number of windows, name, content hash and sides of all stretches."""
     ends = np.cumsum([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < SIZE:
-        return tuple(np.zeros(0, np.int64) for _ in range(3)) + tuple(np.zeros(0, np.uint64) for _ in range(2))
+        return tuple(np.zeros(0, np.int64) for _ in range(3)) + tuple(np.zeros(0, np.uint64) for _ in range(4))
     h, n = _BYTE[data], 1
     while n < GRAM:
         h, n = _double(h, n), 2 * n
     long = _double(h, GRAM)  # 32 bytes
-    span, least, n = SIZE - GRAM + 1, h, 1
+    span, least, n = SPAN_GRAMS, h, 1
     while 2 * n <= span:
         least, n = np.minimum(least[:-n], least[n:]), 2 * n
     count = len(data) - SIZE + 1
@@ -82,7 +88,25 @@ def stretches(texts: list[bytes]):
     tail = SIZE - 32
     content = mix(long[starts] * _MULTIPLY + long[starts + tail])
     content = mix(content * _MULTIPLY + mix(long[ends_at] * _MULTIPLY + long[ends_at + tail]) + lengths.astype(np.uint64))
-    return text[starts], starts - (ends - [len(t) for t in texts])[text[starts]], lengths, mix(least[starts]), content
+    begins = (ends - [len(t) for t in texts])[text[starts]]
+    left, right = _sides(h, long, least[starts], starts, ends_at, begins, ends[text[starts]])
+    return text[starts], starts - begins, lengths, mix(least[starts]), content, left, right
+
+
+def _sides(grams, long, name, first, last, begin, end) -> tuple[np.ndarray, np.ndarray]:
+    """Short hashes of the named string with the bytes before it, and with those after it."""
+    at, again = np.full(len(first), -1), np.full(len(first), -1)
+    for j in range(SPAN_GRAMS):
+        again[grams[last + j] == name] = j
+        back = SPAN_GRAMS - 1 - j
+        at[grams[first + back] == name] = back
+    at, again = first + at, last + again
+    has_left, has_right = at - GRAM >= begin, at + 2 * GRAM <= end
+    sides = []
+    for has, place in ((has_left, at - GRAM), (has_right, at)):
+        value = (mix(long[np.where(has, place, 0)]) % np.uint64(TWICE - 1)).astype(np.int64) + 1
+        sides.append(np.where(at != again, TWICE, np.where(has, value, NO_SIDE)))
+    return sides[0], sides[1]
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -106,9 +130,9 @@ def _pack_stretches(docs: DataFrame, n_parts: int) -> DataFrame:
         def apply(chunk):
             owner = np.array([r[0] for r in chunk])
             keys = np.array([r[2] for r in chunk])
-            text, at, n, name, content = stretches([r[1] for r in chunk])
+            text, at, n, name, content, left, right = stretches([r[1] for r in chunk])
             order = np.lexsort((owner[text], content, name))
-            text, at, n, name, content = (x[order] for x in (text, at, n, name, content))
+            text, at, n, name, content, left, right = (x[order] for x in (text, at, n, name, content, left, right))
             new = _first(content) | _first(name)
             earliest = owner[text][np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))] if len(new) else text
             repeats = owner[text] > earliest
@@ -117,10 +141,10 @@ def _pack_stretches(docs: DataFrame, n_parts: int) -> DataFrame:
             done["at"], done["n"] = at[repeats], n[repeats]
 
             keep = ~repeats
-            text, at, n, name, content = (x[keep] for x in (text, at, n, name, content))
+            text, at, n, name, content, left, right = (x[keep] for x in (text, at, n, name, content, left, right))
             entries = np.zeros(len(text), ENTRY)
             entries["name"], entries["low"], entries["high"] = name >> np.uint64(32), content, (content >> np.uint64(32)) & np.uint64(255)
-            entries["n"] = n
+            entries["n"], entries["left"], entries["right"] = n, left, right
             # Documents are numbered by where their text begins in the chunk.
             begins = np.cumsum([0] + [len(r[1]) + 1 for r in chunk])[:-1]
             entries["at"] = begins[text] + at
@@ -163,14 +187,8 @@ def _meet(packed: pd.DataFrame) -> pd.DataFrame:
     new = new_name | _first(content)
     place = np.arange(len(rows))
     later = owner > owner[np.maximum.accumulate(np.where(new, place, 0))]
-    # A name with several contents and several documents: its first stretches need a closer look.
-    number = np.cumsum(new_name) - 1
-    n_names = new_name.sum()
-    contents = np.bincount(number, new, n_names)
-    least, most = np.full(n_names, LAST), np.full(n_names, -LAST)
-    np.minimum.at(least, number, owner)
-    np.maximum.at(most, number, owner)
-    unclear = ~later & ((contents > 1) & (least < most))[number]
+    unclear = np.zeros(len(rows), bool)
+    unclear[~later] = _may_share(rows[~later], owner[~later])
     keep = later | unclear
     found = np.zeros(keep.sum(), SPAN)
     found["doc"], found["key"], found["at"], found["n"] = owner[keep], key[keep], at[keep], rows["n"][keep]
@@ -178,6 +196,22 @@ def _meet(packed: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(np.concatenate([done, found]))
 
 
+def _may_share(rows: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Stretches, sorted by name, that agree on a side with one of another document."""
+    name = np.cumsum(_first(rows["name"])) - 1
+    twice = np.bincount(name, rows["left"] == TWICE)[name] > 0 if len(rows) else np.zeros(0, bool)
+    found = np.zeros(len(rows), bool)
+    for side in (np.where(twice, TWICE, rows[s].astype(np.int64)) for s in ("left", "right")):
+        group = name << 16 | side
+        order = np.lexsort((owner, group))
+        group, sorted_owner = group[order], owner[order]
+        starts = np.flatnonzero(_first(group))
+        sizes = np.diff(np.append(starts, len(group)))
+        several = np.repeat(sorted_owner[starts] < sorted_owner[starts + sizes - 1], sizes)
+        found[order[several & (side[order] != NO_SIDE)]] = True
+    return found
+
+
 def _compare(frame: pd.DataFrame) -> pd.DataFrame:
     """Runs of windows, among differing stretches, that stand in an earlier document."""
     texts = frame["text"].tolist()
@@ -232,7 +266,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     unclear = _with_places(_rows(docs), met.where("open"), "at", "n", "name").where("all_at is not null")
     unclear = unclear.select("doc", "data", "key", F.array("all_at", "all_n", "all_name").alias("places"))
     texts = map_chunks(unclear, make, "doc long, key long, at int, n int, name long, text binary")
-    compared = texts.groupBy(F.pmod("name", F.lit(n_parts)).alias("part")).applyInPandas(_compare, "doc long, key long, at int, n int")
+    # Small parts: an index needs about a hundred times the memory of its strings.
+    compared = texts.groupBy(F.pmod("name", F.lit(INDEX_PARTS * n_parts)).alias("part")).applyInPandas(_compare, "doc long, key long, at int, n int")
     return stored(met.where("not open").select("doc", "key", "at", "n").unionByName(compared), "repeats")
 
 
