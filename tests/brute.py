@@ -495,8 +495,12 @@ def entry_edit_churn(folder):
         return out
 
     acc = defaultdict(lambda: [0, 0, 0, 0])
+    def readable(body):
+        v = parse(body)
+        return isinstance(v, dict) and isinstance(v.get("day_entries"), list)
+
     for key, items in cands.items():
-        items.sort(key=lambda t: t[0])
+        items = sorted((t for t in items if readable(t[1])), key=lambda t: t[0])
         versions = []
         for i, (order, body) in enumerate(items):
             if i == 0 or body != items[i - 1][1]:

@@ -48,11 +48,11 @@ def test_refresh_stream_equals_batch_in_any_order_and_across_restarts(spark, tmp
     src = tmp_path / "src"
     _add_file(spark, tmp_path, src, "newest", [r for r in rows if r[1] == 3])
     root = tmp_path / "out"
-    stream = S.response_stream(spark, str(src), "*.parquet")
+    stream = S.response_stream(spark, f"{src}/*.parquet")
     S.incremental_refresh(stream, runs, str(root / "landed"), str(root / "ck"))
     for i, rid in enumerate([2, 1]):
         _add_file(spark, tmp_path, src, f"late{i}", [r for r in rows if r[1] == rid])
-        stream = S.response_stream(spark, str(src), "*.parquet")
+        stream = S.response_stream(spark, f"{src}/*.parquet")
         S.incremental_refresh(stream, runs, str(root / "landed"), str(root / "ck"))
     assert _landed(spark, str(root / "landed")) == expected
 
@@ -61,9 +61,9 @@ def test_dedup_stream_writes_each_response_once(spark, tmp_path):
     rows = _rows()
     src = tmp_path / "src"
     _add_file(spark, tmp_path, src, "a", rows[:4])
-    S.dedup_to_log(S.response_stream(spark, str(src), "*.parquet"), str(tmp_path / "log"), str(tmp_path / "ck"))
+    S.dedup_to_log(S.response_stream(spark, f"{src}/*.parquet"), str(tmp_path / "log"), str(tmp_path / "ck"))
     _add_file(spark, tmp_path, src, "b", rows[2:])
-    S.dedup_to_log(S.response_stream(spark, str(src), "*.parquet"), str(tmp_path / "log"), str(tmp_path / "ck"))
+    S.dedup_to_log(S.response_stream(spark, f"{src}/*.parquet"), str(tmp_path / "log"), str(tmp_path / "ck"))
     log = spark.read.parquet(str(tmp_path / "log"))
     assert sorted(r.response_id for r in log.select("response_id").collect()) == [1, 2, 3, 4, 5, 6]
 
@@ -76,7 +76,7 @@ def test_change_events_ignore_arrival_order(spark, tmp_path):
     _add_file(spark, tmp_path, src, "b", [r for r in rows if r[1] != 3])
     root = tmp_path / "out"
     S.running_corrections(
-        S.response_stream(spark, str(src), "*.parquet", max_files=1), runs, str(root / "changes"), str(root / "ck"), str(root / "stage")
+        S.response_stream(spark, f"{src}/*.parquet", max_files=1), runs, str(root / "changes"), str(root / "ck"), str(root / "stage")
     )
     got = {(r.work_date, r.run_id, r.prev_run_id) for r in spark.read.parquet(str(root / "changes")).where(F.col("run_id").isNotNull()).collect()}
     # 2024-01-11 has one success only (run 1 failed), so it never changes

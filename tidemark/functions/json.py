@@ -95,12 +95,17 @@ def json_type_name(v: Column) -> Column:
     )
 
 
-def canonical(v: Column) -> Column:
+def canonical(v: Column, depth: int = 2) -> Column:
     """Text of a value that ignores key order, spacing and number formatting.
 
-    Numbers compare by value; other values use the variant's JSON rendering,
-    which orders object keys and drops spacing.
+    Numbers compare by value, exactly where 38 digits can hold them, also
+    inside arrays and objects down to ``depth`` levels.  Deeper values use the
+    variant's JSON rendering, which orders object keys and drops spacing.
     """
-    return F.when(kind(v).isin(*NUMBER_KINDS), F.try_variant_get(v, "$", "double").cast("string")).otherwise(
-        F.to_json(v)
-    )
+    exact = F.try_variant_get(v, "$", "decimal(38,18)").cast("string")
+    number = F.coalesce(exact, F.try_variant_get(v, "$", "double").cast("string"))
+    text = F.when(kind(v).isin(*NUMBER_KINDS), number)
+    if depth:
+        text = text.when(kind(v) == "ARRAY", F.to_json(F.transform(as_array(v), lambda e: canonical(e, depth - 1))))
+        text = text.when(kind(v) == "OBJECT", F.to_json(F.transform_values(as_object(v), lambda _, e: canonical(e, depth - 1))))
+    return text.otherwise(F.to_json(v))

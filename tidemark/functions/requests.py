@@ -20,7 +20,7 @@ CATALOG_ENTITIES = ("projects", "tasks", "clients")
 # Legacy landing file names: "<slot>entry.json" as stored,
 # "<user>_<day of year>_<year>.json" as documented.
 SLOT_FILE_SUFFIX = "entry.json"
-SLOT_FILE_PATTERN = r"^[0-9]+entry\.json$"
+SLOT_FILE_PATTERN = r"^[0-9]+entry\.json\z"
 
 
 def daily_url(base_url: Column, day_of_year: Column, year: Column, user_id: Column) -> Column:

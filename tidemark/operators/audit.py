@@ -23,7 +23,8 @@ OUTCOMES = ("ok", "http_error", "no_response")
 
 def planned_flags(responses: DataFrame, runs: DataFrame, users: DataFrame) -> DataFrame:
     """Outcome flags of delivered keys that the run planned, with run columns attached."""
-    flags = request_flags(responses)
+    # Only the runs asked for are grouped, not the whole history.
+    flags = request_flags(responses.join(runs.select("run_id"), "run_id", "left_semi"))
     return (
         flags.join(runs.select("run_id", "account", "as_of", "num_days"), "run_id")
         .where(D.in_window(F.col("work_date"), F.col("as_of"), F.col("num_days")))

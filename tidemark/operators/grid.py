@@ -36,7 +36,9 @@ def run_users(runs: DataFrame, users: DataFrame, run_cols=RUN_COLS) -> DataFrame
 
 def user_day_grid(runs: DataFrame, users: DataFrame, run_cols=RUN_COLS) -> DataFrame:
     """Planned requests: run x valid user x window date, with user_pos and day_offset."""
-    pairs = run_users(runs, users, run_cols)
+    # A large tenant's pairs leave the join in one task; dealt out first, its dates don't grow there.
+    n = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = run_users(runs, users, run_cols).repartition(n, "run_id", "user_id")
     extra = [c for c in run_cols if c not in RUN_COLS]
     return pairs.select(
         "run_id",

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from tidemark.functions import requests as R
 from tidemark.operators.responses import distinct_responses
 
-MAX_AGE_DAYS = 60
-
 
 def failure_examples(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per distinct response with pre-send features, the run's as_of and the label."""
@@ -35,7 +33,7 @@ def failure_examples(responses: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("attempt").cast("double").alias("attempt_f"),
         F.hour("requested_at").cast("double").alias("hour_f"),
         F.dayofweek("requested_at").cast("double").alias("weekday_f"),
-        F.least(F.greatest(age, F.lit(0)), F.lit(MAX_AGE_DAYS)).cast("double").alias("age_f"),
+        F.greatest(age, F.lit(0)).cast("double").alias("age_f"),
         (~R.is_ok(F.col("status"))).cast("double").alias("failed"),
     )
 

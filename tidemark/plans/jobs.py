@@ -24,7 +24,7 @@ from tidemark.operators import roster as RO
 from tidemark.operators.fetch import partitioned_fetch
 from tidemark.plans.context import Extract
 from tidemark.session import new_work_dir, unique_table_name
-from tidemark.sinks.tables import CatalogLandedTable, LandedTable, publish_table, write_table
+from tidemark.sinks.tables import CatalogLandedTable, LandedTable, VersionedTable, path_exists, publish_table, write_table
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -106,24 +106,27 @@ def snapshot_status_gate(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = _out(spark, "snapshot-status-gate", out_dir)
     gated = write_table(C.snapshot_status_gate(x.docs), f"{out}/gate")
     ok_runs = gated.where("run_ok").select("run_id").distinct()
-    write_table(x.docs.join(ok_runs, "run_id", "left_semi"), f"{out}/snapshots", ("account", "entity"))
+    write_table(x.docs.join(ok_runs, "run_id", "left_semi"), f"{out}/snapshots", ("entity",))
     return gated
 
 
 def store_snapshots(docs: DataFrame, store_path: str) -> DataFrame:
-    """Replace each (account, entity) snapshot in full with its latest passing fetch.
+    """Keep the latest passing fetch of every (account, entity) in the store.
 
-    Entities without a passing fetch are not in the written data, so dynamic
-    partition overwrite leaves their stored snapshot intact.
+    New fetches are merged with the stored ones by fetch time, then doc_id, so
+    applying an older fetch changes nothing, and entities without a passing
+    fetch keep their snapshot.
     """
     current = C.snapshot_dimensions(docs)
-    (
-        current.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("account", "entity")
-        .parquet(store_path)
-    )
-    return docs.sparkSession.read.schema(current.schema).parquet(store_path).select(*current.columns)
+    table = VersionedTable(docs.sparkSession, store_path, current.schema)
+    stored = table.read()
+    if stored is not None:
+        rest = [c for c in current.columns if c not in ("account", "entity")]
+        both = current.unionByName(stored.select(*current.columns))
+        newest = both.groupBy("account", "entity").agg(F.max_by(F.struct(*rest), F.struct("fetched_at", "doc_id")).alias("s"))
+        current = newest.select("account", "entity", "s.*")
+    table.replace(current)
+    return table.read()
 
 
 def snapshot_dimensions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -170,11 +173,11 @@ def day_entries(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return back.select(*entries.columns)
 
 
-def publish_landed_entries(spark: SparkSession, tables_dir: str, table_name: str | None = None) -> DataFrame:
-    """Replace a SQL warehouse table with the current landed documents."""
+def publish_landed_entries(spark: SparkSession, tables_dir: str, table_name: str = "tidemark_landed_entries") -> DataFrame:
+    """Replace the warehouse's view of the landed documents with the current ones."""
     x = Extract(spark, tables_dir)
     current = x.landed.select("account", "user_id", "work_date", "run_id", "attempt", "body")
-    return publish_table(current, table_name or unique_table_name("tidemark_landed"))
+    return publish_table(current, table_name)
 
 
 # Legacy folders ------------------------------------------------------------
@@ -230,19 +233,26 @@ def resume_stopped_runs_fetch(
 ) -> DataFrame:
     """Fetch only the unanswered requests of stopped runs and append them to a response log.
 
+    Requests answered in the extract's log or in the log appended to are not
+    sent again, so calling twice fetches nothing new.
+
     Returns the newly fetched rows read back from the log folder they were
     appended to.  New response ids are unique and lie above the largest id
     in the extract's log; they are assigned on the written fetch result, so
     a retried task cannot renumber them.
     """
     x = Extract(spark, tables_dir)
-    todo = A.resume_requests(x.runs, x.users, x.responses)
+    answered = x.responses
+    if path_exists(spark, log_path):
+        appended = spark.read.schema(answered.schema).parquet(log_path)
+        answered = answered.unionByName(appended.select(*answered.columns))
+    todo = A.resume_requests(x.runs, x.users, answered)
     fetched = partitioned_fetch(
         todo.select("run_id", "account", "user_id", "work_date", "url"), transport, parallelism, max_rate
     )
     batch = new_work_dir(spark, "resume-fetch")
     fetched.write.mode("overwrite").parquet(batch)
-    start = x.responses.agg(F.max("response_id")).first()[0] or 0
+    start = answered.agg(F.max("response_id")).first()[0] or 0
     rows = spark.read.parquet(batch).withColumn(
         "response_id", F.lit(start + 1) + F.monotonically_increasing_id()
     )

@@ -175,7 +175,7 @@ def account_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = G.latest_runs(x.runs).select(
         "account", F.col("run_id").alias("latest_run_id"), F.col("as_of").alias("latest_as_of"), "finished_at"
     )
-    audit = A.run_audit(x.runs, x.user_ids, x.user_counts, x.responses).select(
+    audit = A.run_audit(G.latest_runs(x.runs), x.user_ids, x.user_counts, x.responses).select(
         F.col("run_id").alias("latest_run_id"), F.col("all_ok").alias("latest_all_ok")
     )
     good = R.is_ok(F.col("status")) & J.is_valid_text(F.col("body"))
@@ -329,4 +329,6 @@ def snapshot_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entry_edit_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much time entries move between successive versions of day documents."""
     x = Extract(spark, tables_dir)
-    return RF.entry_edit_churn(RF.version_bodies(x.responses, x.runs))
+    # A body that can't be read says nothing about its entries, so it is no version here.
+    readable = x.responses.where(E.entries_array(F.col("body")).isNotNull())
+    return RF.entry_edit_churn(RF.version_bodies(readable, x.runs))

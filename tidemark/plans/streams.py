@@ -15,11 +15,12 @@ from pyspark.sql import types as T
 from tidemark.operators.responses import LOG_COLS
 from tidemark.plans.context import Extract
 from tidemark.session import new_work_dir
-from tidemark.sinks.tables import path_exists
+from tidemark.sinks.tables import VersionedTable, path_exists
 from tidemark.sources.tables import DAY_RESPONSES
 from tidemark.streaming import responses as S
 
-LOG_GLOB = "day_responses*.parquet"
+# The log is one file, or folders of part files.
+LOG_FILES = "day_responses*.parquet"
 # Bound each micro-batch so a large backlog is applied in steps of known size.
 FILES_PER_BATCH = 256
 
@@ -39,8 +40,13 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _latest(table: VersionedTable) -> DataFrame:
+    rows = table.read()
+    return table.spark.createDataFrame([], table.schema) if rows is None else rows
+
+
 def _stream(x: Extract, tables_dir: str) -> DataFrame:
-    return S.response_stream(x.spark, tables_dir, LOG_GLOB, FILES_PER_BATCH)
+    return S.response_stream(x.spark, f"{tables_dir}/{LOG_FILES}", FILES_PER_BATCH)
 
 
 def incremental_refresh_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -60,8 +66,9 @@ def streaming_response_dedup(spark: SparkSession, tables_dir: str, work_dir: str
 def streaming_run_audit(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     x = Extract(spark, tables_dir)
     root = work_dir or new_work_dir(spark, "audit-stream")
-    S.running_audit(_stream(x, tables_dir), f"{root}/audit", f"{root}/checkpoint", f"{root}/staging")
-    return _read(spark, f"{root}/audit", AUDIT_SCHEMA).select(
+    table = VersionedTable(spark, f"{root}/audit", AUDIT_SCHEMA)
+    S.running_audit(_stream(x, tables_dir), table, f"{root}/checkpoint")
+    return _latest(table).select(
         "run_id", "attempt", "n_delivered", "n_ok", "n_http_error", "n_no_response"
     )
 
@@ -69,8 +76,9 @@ def streaming_run_audit(spark: SparkSession, tables_dir: str, work_dir: str | No
 def streaming_coverage_by_date(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     x = Extract(spark, tables_dir)
     root = work_dir or new_work_dir(spark, "coverage-stream")
-    S.running_coverage(_stream(x, tables_dir), x.runs, f"{root}/coverage", f"{root}/checkpoint", f"{root}/staging")
-    return _read(spark, f"{root}/coverage", COVERAGE_SCHEMA).select("account", "work_date", "n_users_ok")
+    table = VersionedTable(spark, f"{root}/coverage", COVERAGE_SCHEMA)
+    S.running_coverage(_stream(x, tables_dir), x.runs, table, f"{root}/checkpoint")
+    return _latest(table).select("account", "work_date", "n_users_ok")
 
 
 def streaming_late_corrections(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

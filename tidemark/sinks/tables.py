@@ -14,10 +14,12 @@ folder of the cluster.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import new_work_dir
+from tidemark.session import new_work_dir, unique_table_name
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> DataFrame:
@@ -49,6 +51,49 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+class VersionedTable:
+    """A table that is replaced as a whole, version by version.
+
+    Every replacement goes to a folder of its own, and readers take the newest
+    one that was written to the end.  A write that fails midway therefore
+    leaves the previous content readable.  A replacement numbered like a
+    stored one (a replayed micro-batch) starts from the version before it.
+    Versions that this object wrote and has replaced twice are removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._own: list[str] = []
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), root, jvm.org.apache.hadoop.fs.Path
+
+    def _versions(self) -> list[str]:
+        fs, root, path = self._fs()
+        if not fs.exists(root):
+            return []
+        names = sorted(f.getPath().getName() for f in fs.listStatus(root))
+        return [n for n in names if n.startswith("v") and fs.exists(path(f"{self.path}/{n}/_SUCCESS"))]
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest complete version, or the newest below number ``before``; None without one."""
+        found = [n for n in self._versions() if before is None or int(n[1:].split("-")[0]) < before]
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{found[-1]}") if found else None
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+        if number is None:
+            last = self._versions()
+            number = int(last[-1][1:].split("-")[0]) + 1 if last else 0
+        target = f"{self.path}/v{number:012d}-{time.time_ns():020d}"
+        rows.write.parquet(target)
+        self._own.append(target)
+        fs, _, path = self._fs()
+        while len(self._own) > 2:
+            fs.delete(path(self._own.pop(0)), True)
+
+
 class LandedTable:
     """The current document per (account, user_id, work_date), partitioned by work_date.
 
@@ -88,10 +133,18 @@ class LandedTable:
         overwrite_partitions(self.spark.read.schema(self.SCHEMA).parquet(staging).select(*self.COLS), self.path, "work_date")
 
 
-def publish_table(df: DataFrame, table_name: str) -> DataFrame:
-    """Replace a named SQL table with ``df`` and return it read back from the catalog."""
-    df.write.mode("overwrite").saveAsTable(table_name)
-    return df.sparkSession.table(table_name)
+def publish_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Replace what SQL users see under ``name`` with ``df`` and return it from the catalog.
+
+    The rows go to a new table below the shared folder; only when it is
+    complete does the view ``name`` switch to it, so a failed publish leaves
+    the previous content in place.
+    """
+    spark = df.sparkSession
+    version = unique_table_name(f"{name}_version")
+    df.write.option("path", location or new_work_dir(spark, version)).saveAsTable(version)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
+    return spark.table(name)
 
 
 class CatalogLandedTable:

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tidemark.functions import requests as R
 from tidemark.functions.shipping import ship_package_by_value
 from tidemark.operators import refresh as RF
-from tidemark.sinks.tables import LandedTable, path_exists
+from tidemark.sinks.tables import LandedTable, VersionedTable, path_exists
 from tidemark.sources.tables import DAY_RESPONSES
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,11 +37,17 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def response_stream(spark: SparkSession, source: str, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream the response log's Parquet files from a folder, in file order."""
+def response_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """Stream the response log's Parquet files, in file order.
+
+    ``source`` is a path whose last part may hold wildcards and match files,
+    folders of part files, or both.  A source that matches nothing is an error.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
+        raise FileNotFoundError(f"no response log at {source}")
     reader = spark.readStream.schema(DAY_RESPONSES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source)
@@ -56,37 +62,39 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise err
 
 
-def merge_keyed(
-    spark: SparkSession, path: str, updates: DataFrame, key_cols, staging: str, partition_col: str | None = None
-) -> None:
+def merge_version(table: VersionedTable, updates: DataFrame, key_cols, batch_id: int) -> None:
+    """Write the table's next version: the last one with the keys of ``updates`` replaced."""
+    keys = list(key_cols)
+    stored = table.read(before=batch_id)
+    if stored is not None:
+        kept = stored.join(updates.select(*keys).distinct(), keys, "left_anti")
+        updates = kept.select(*updates.columns).unionByName(updates)
+    table.replace(updates, batch_id)
+
+
+def merge_keyed(spark: SparkSession, path: str, updates: DataFrame, key_cols, staging: str, partition_col: str) -> None:
     """Replace the rows of the keys present in ``updates`` in the table at ``path``.
 
-    With ``partition_col`` (one of the key columns) only the partitions the
+    Only the partitions of ``partition_col`` (one of the key columns) that the
     updates touch are read and rewritten, by dynamic partition overwrite; the
     rest of the table is left alone, so a micro-batch costs what it touches.
     """
     keys = list(key_cols)
     if not path_exists(spark, path):
-        writer = updates.hint("rebalance", partition_col).write.partitionBy(partition_col) if partition_col else updates.write
-        writer.mode("overwrite").parquet(path)
+        updates.hint("rebalance", partition_col).write.partitionBy(partition_col).mode("overwrite").parquet(path)
         return
     stored = spark.read.schema(updates.schema).parquet(path)
-    if partition_col:
-        stored = stored.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
+    stored = stored.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
     merged = stored.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates.select(*stored.columns))
-    if partition_col:
-        merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .hint("rebalance", partition_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-    else:
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
 
 
 # Landed table -----------------------------------------------------------------
@@ -126,10 +134,9 @@ def dedup_to_log(stream: DataFrame, log_path: str, checkpoint: str) -> None:
 # Running counts ----------------------------------------------------------------
 
 
-def running_audit(stream: DataFrame, result_path: str, checkpoint: str, staging_root: str) -> None:
+def running_audit(stream: DataFrame, table: VersionedTable, checkpoint: str) -> None:
     """Per (run, attempt) outcome counts over distinct responses, kept current."""
     prefer_rocksdb_state(stream.sparkSession)
-    spark = stream.sparkSession
     counts = (
         stream.dropDuplicates(["response_id"])
         .groupBy("run_id", "attempt")
@@ -142,19 +149,18 @@ def running_audit(stream: DataFrame, result_path: str, checkpoint: str, staging_
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(spark, result_path, batch, ["run_id", "attempt"], f"{staging_root}/audit-{batch_id}")
+        merge_version(table, batch, ["run_id", "attempt"], batch_id)
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
-def running_coverage(stream: DataFrame, runs: DataFrame, result_path: str, checkpoint: str, staging_root: str) -> None:
+def running_coverage(stream: DataFrame, runs: DataFrame, table: VersionedTable, checkpoint: str) -> None:
     """Per (account, work_date) distinct users with an in-window 200 answer.
 
     The result has one row per tenant and date, so it is kept as one small
     table and merged whole; the per-user state lives in the state store.
     """
     prefer_rocksdb_state(stream.sparkSession)
-    spark = stream.sparkSession
     ok = RF.candidates(stream, runs).select("account", "work_date", "user_id")
     counts = (
         ok.dropDuplicates(["account", "work_date", "user_id"])
@@ -163,7 +169,7 @@ def running_coverage(stream: DataFrame, runs: DataFrame, result_path: str, check
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(spark, result_path, batch, ["account", "work_date"], f"{staging_root}/coverage-{batch_id}")
+        merge_version(table, batch, ["account", "work_date"], batch_id)
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
