@@ -35,7 +35,14 @@ def entries_array(body: F.Column) -> F.Column:
 
 def day_entries(landed: DataFrame) -> DataFrame:
     """One typed row per object element of each landed document's day_entries."""
-    exploded = landed.select("account", "user_id", "work_date", F.explode(entries_array(F.col("body"))).alias("e"))
+    return positioned_entries(landed).drop("entry_pos")
+
+
+def positioned_entries(landed: DataFrame, *keep: str) -> DataFrame:
+    """``day_entries`` with each entry's position in its array, and the columns ``keep`` of its document."""
+    exploded = landed.select(
+        "account", "user_id", "work_date", *keep, F.posexplode(entries_array(F.col("body"))).alias("entry_pos", "e")
+    )
     objs = exploded.where(J.is_object(F.col("e")))
 
     def f(name: str) -> F.Column:
@@ -46,6 +53,8 @@ def day_entries(landed: DataFrame) -> DataFrame:
         "account",
         "user_id",
         "work_date",
+        *keep,
+        "entry_pos",
         J.json_int(f("id")).alias("entry_id"),
         J.json_int(f("project_id")).alias("project_id"),
         J.json_int(f("task_id")).alias("task_id"),

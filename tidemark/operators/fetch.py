@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.shipping import ship_package_by_value
 
-Transport = Callable[[str], "tuple[int | None, bytes | None]"]
+Transport = Callable[[object], "tuple[int | None, bytes | None]"]
 
 FETCH_FIELDS = [
     T.StructField("status", T.IntegerType()),
@@ -84,22 +84,22 @@ class RateLimiter:
         self.next_at = now + self.interval
 
 
-def _timed_call(transport: Transport, url: str):
+def _timed_call(transport: Transport, request):
     sent = pd.Timestamp.now(tz="UTC")
-    status, body = transport(url)
+    status, body = transport(request)
     got = pd.Timestamp.now(tz="UTC") if status is not None else None
     return status, body, sent, got
 
 
-def _fetch_partitions(transport: Transport, per_task_rate: float | None, concurrency: int):
+def _fetch_partitions(transport: Transport, per_task_rate: float | None, concurrency: int, argument: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         limiter = RateLimiter(per_task_rate)
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
             for pdf in batches:
                 futures = []
-                for url in pdf["url"]:
+                for request in pdf[argument]:
                     limiter.wait()
-                    futures.append(pool.submit(_timed_call, transport, url))
+                    futures.append(pool.submit(_timed_call, transport, request))
                 results = [f.result() for f in futures]
                 out = pdf.copy()
                 out["status"] = pd.array([r[0] for r in results], dtype="Int32")
@@ -117,8 +117,11 @@ def partitioned_fetch(
     parallelism: int,
     max_rate: float | None = None,
     concurrency: int = 5,
+    argument: str = "url",
 ) -> DataFrame:
-    """Resolve each request row (needs a ``url`` column) to status, body and times.
+    """Resolve each request row to status, body and times.
+
+    The transport is called with the value of the column ``argument``.
 
     ``max_rate`` is requests per second for the whole job; each of the
     ``parallelism`` tasks gets an equal share and keeps up to ``concurrency``
@@ -130,4 +133,4 @@ def partitioned_fetch(
     schema = T.StructType([f for f in requests.schema.fields if f.name not in {x.name for x in FETCH_FIELDS}] + FETCH_FIELDS)
     per_task = (max_rate / parallelism) if max_rate else None
     base = requests.select(*[f.name for f in schema.fields if f.name in requests.columns])
-    return base.repartition(parallelism).mapInPandas(_fetch_partitions(transport, per_task, concurrency), schema)
+    return base.repartition(parallelism).mapInPandas(_fetch_partitions(transport, per_task, concurrency, argument), schema)

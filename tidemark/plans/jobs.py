@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 from tidemark.functions import json as J
 from tidemark.functions import requests as R
 from tidemark.operators import audit as A
+from tidemark.operators import billing as B
 from tidemark.operators import catalog as C
 from tidemark.operators import entries as E
 from tidemark.operators import grid as G
+from tidemark.operators import history as H
 from tidemark.operators import legacy as L
+from tidemark.operators import migration as M
 from tidemark.operators import refresh as RF
 from tidemark.operators import responses as RS
 from tidemark.operators import roster as RO
 from tidemark.operators.fetch import partitioned_fetch
 from tidemark.plans.context import Extract
 from tidemark.session import new_work_dir, unique_table_name
+from tidemark.sinks.log import append_answers, next_response_id
 from tidemark.sinks.tables import CatalogLandedTable, LandedTable, VersionedTable, path_exists, publish_table, write_table
 
 
@@ -135,6 +139,12 @@ def snapshot_dimensions(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return stored.select("account", "entity", "doc_id", "run_id", "fetched_at", "body", "n_records")
 
 
+def catalog_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of every catalog record with the time span in which it held."""
+    x = Extract(spark, tables_dir)
+    return write_table(H.catalog_history(x.docs), f"{_out(spark, 'catalog-history', out_dir)}/history")
+
+
 # Landed documents ----------------------------------------------------------
 
 
@@ -180,9 +190,24 @@ def publish_landed_entries(spark: SparkSession, tables_dir: str, table_name: str
     return publish_table(current, table_name)
 
 
+def load_timesheet_table(spark: SparkSession, tables_dir: str, table_name: str = "tidemark_timesheet") -> DataFrame:
+    """Replace the reporting table of all current time entries, with everything in them named."""
+    x = Extract(spark, tables_dir)
+    return publish_table(B.timesheet(x.landed, x.people, x.catalog("projects"), x.catalog("clients"), x.catalog("tasks")), table_name)
+
+
 # Legacy folders ------------------------------------------------------------
 
 
+def migrate_legacy_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Numbered legacy files as a landed table by user and date; files that fit nobody are set aside."""
+    x = Extract(spark, tables_dir)
+    out = _out(spark, "legacy-migration", out_dir)
+    assigned = write_table(M.assign_users(M.read_files(x.entry_files)), f"{out}/files")
+    write_table(assigned.where("user_id IS NULL").select("path", "folder", "work_date", "user_ids"), f"{out}/set_aside")
+    return write_table(M.resolve_files(assigned, x.entry_files), f"{out}/landed", ("work_date",))
+
+
 def combine_entry_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gather numbered day documents from the landing listing into one table."""
     x = Extract(spark, tables_dir)
@@ -236,10 +261,8 @@ def resume_stopped_runs_fetch(
     Requests answered in the extract's log or in the log appended to are not
     sent again, so calling twice fetches nothing new.
 
-    Returns the newly fetched rows read back from the log folder they were
-    appended to.  New response ids are unique and lie above the largest id
-    in the extract's log; they are assigned on the written fetch result, so
-    a retried task cannot renumber them.
+    Returns the newly fetched rows as stored in the log; their response ids lie
+    above all earlier ones.
     """
     x = Extract(spark, tables_dir)
     answered = x.responses
@@ -247,15 +270,5 @@ def resume_stopped_runs_fetch(
         appended = spark.read.schema(answered.schema).parquet(log_path)
         answered = answered.unionByName(appended.select(*answered.columns))
     todo = A.resume_requests(x.runs, x.users, answered)
-    fetched = partitioned_fetch(
-        todo.select("run_id", "account", "user_id", "work_date", "url"), transport, parallelism, max_rate
-    )
-    batch = new_work_dir(spark, "resume-fetch")
-    fetched.write.mode("overwrite").parquet(batch)
-    start = answered.agg(F.max("response_id")).first()[0] or 0
-    rows = spark.read.parquet(batch).withColumn(
-        "response_id", F.lit(start + 1) + F.monotonically_increasing_id()
-    )
-    rows = rows.withColumn("attempt", F.lit(1)).select(*RS.LOG_COLS)
-    rows.write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path).join(rows.select("response_id"), "response_id", "left_semi")
+    requests = todo.select("run_id", "account", "user_id", "work_date", "url", F.lit(1).alias("attempt"))
+    return append_answers(partitioned_fetch(requests, transport, parallelism, max_rate), log_path, next_response_id(answered))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tidemark.functions import json as J
 from tidemark.functions import requests as R
 from tidemark.operators import audit as A
+from tidemark.operators import billing as B
 from tidemark.operators import catalog as C
 from tidemark.operators import entries as E
 from tidemark.operators import grid as G
+from tidemark.operators import history as H
 from tidemark.operators import legacy as L
 from tidemark.operators import model as M
 from tidemark.operators import refresh as RF
@@ -269,9 +271,21 @@ def top_projects_by_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.top_projects_by_hours(_entries(Extract(spark, tables_dir)))
 
 
+def month_close_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours per project and month when the month was closed, against those known now."""
+    x = Extract(spark, tables_dir)
+    return B.month_close_changes(x.responses, x.runs)
+
+
 # Catalogs ------------------------------------------------------------------
 
 
+def catalog_reference_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time entries on projects that were archived before the entry's date."""
+    x = Extract(spark, tables_dir)
+    return H.archived_project_entries(_entries(x), x.docs)
+
+
 def snapshot_json_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.snapshot_json_gate(Extract(spark, tables_dir).docs)
 
