@@ -150,33 +150,6 @@ def record_signature(inner: F.Column) -> F.Column:
     return F.array_sort(pairs)
 
 
-def snapshot_record_changes(docs: DataFrame) -> DataFrame:
-    """Records added, removed or changed between consecutive passing documents."""
-    passing = passing_docs(docs, require_array=True).select("doc_id", "account", "entity", *DOC_ORDER[:1])
-    w = Window.partitionBy("account", "entity").orderBy(*DOC_ORDER)
-    pairs = passing.select("doc_id", "account", "entity", F.lag("doc_id").over(w).alias("prev_doc_id")).where(
-        F.col("prev_doc_id").isNotNull()
-    )
-    recs = records(docs).where(F.col("record_id").isNotNull())
-    last = recs.groupBy("doc_id", "record_id").agg(F.max("pos").alias("pos"))
-    sig = recs.join(last, ["doc_id", "record_id", "pos"]).select(
-        "doc_id", "record_id", record_signature(F.col("inner")).alias("sig")
-    )
-    newer = pairs.join(sig, "doc_id").select("doc_id", "prev_doc_id", "account", "entity", "record_id", F.col("sig").alias("_new"))
-    older = pairs.join(sig.withColumnRenamed("doc_id", "prev_doc_id"), "prev_doc_id").select(
-        "doc_id", "prev_doc_id", "account", "entity", "record_id", F.col("sig").alias("_old")
-    )
-    both = newer.join(older, ["doc_id", "prev_doc_id", "account", "entity", "record_id"], "full_outer")
-    change = (
-        F.when(F.col("_old").isNull(), F.lit("added"))
-        .when(F.col("_new").isNull(), F.lit("removed"))
-        .when(F.col("_new") != F.col("_old"), F.lit("changed"))
-    )
-    return both.select("doc_id", "record_id", "account", "entity", "prev_doc_id", change.alias("change")).where(
-        F.col("change").isNotNull()
-    )
-
-
 class InvalidJson(RuntimeError):
     """A body that must replace a stored document is not valid JSON."""
 

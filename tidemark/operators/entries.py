@@ -114,28 +114,19 @@ def hours_by_client_month(entries: DataFrame, projects: DataFrame, clients: Data
     cl = clients.select(
         "account", F.col("record_id").alias("_client_id"), F.col("name").alias("client_name"), F.lit(True).alias("_known")
     )
-    joined = (
-        entries.select("account", "project_id", "hours", "spent_at")
-        .join(proj, ["account", "project_id"], "left")
-        .join(cl, ["account", "_client_id"], "left")
+    # Entries shrink to one row per project and month before they meet the catalogs.
+    sums = entries.groupBy("account", "project_id", F.trunc("spent_at", "month").alias("month")).agg(
+        F.sum("hours").alias("hours"), F.count(F.lit(1)).alias("n")
     )
+    joined = sums.join(proj, ["account", "project_id"], "left").join(cl, ["account", "_client_id"], "left")
     return (
-        joined.select(
-            "account",
-            F.when(F.col("_known"), F.col("_client_id")).alias("client_id"),
-            F.trunc("spent_at", "month").alias("month"),
-            "client_name",
-            "hours",
-            F.coalesce(F.col("_billable"), F.lit(False)).alias("_bill"),
-        )
+        joined.withColumn("client_id", F.when(F.col("_known"), F.col("_client_id")))
         .groupBy("account", "client_id", "month")
         .agg(
             F.first("client_name", ignorenulls=True).alias("client_name"),
             F.sum("hours").alias("hours"),
-            F.sum(F.when(F.col("_bill"), F.coalesce(F.col("hours"), F.lit(0.0))).otherwise(F.lit(0.0))).alias(
-                "billable_hours"
-            ),
-            F.count(F.lit(1)).alias("n_entries"),
+            F.coalesce(F.sum(F.when(F.col("_billable"), F.col("hours"))), F.lit(0.0)).alias("billable_hours"),
+            F.sum("n").alias("n_entries"),
         )
     )
 

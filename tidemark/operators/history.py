@@ -28,13 +28,42 @@ def document_records(docs: DataFrame, **fields: Column) -> DataFrame:
 
 
 def document_order(docs: DataFrame) -> DataFrame:
-    """Passing documents numbered within their catalog, with the next one's fetch time."""
+    """Passing documents numbered within their catalog, with their neighbours."""
     w = Window.partitionBy("account", "entity").orderBy(*C.DOC_ORDER)
     return C.passing_docs(docs, require_array=True).select(
-        "doc_id", "fetched_at", F.row_number().over(w).alias("place"), F.lead("fetched_at").over(w).alias("next_at")
+        "doc_id",
+        "fetched_at",
+        F.row_number().over(w).alias("place"),
+        F.lag("doc_id").over(w).alias("prev_doc_id"),
+        F.lead("doc_id").over(w).alias("next_doc_id"),
+        F.lead("fetched_at").over(w).alias("next_at"),
     )
 
 
+def snapshot_record_changes(docs: DataFrame) -> DataFrame:
+    """Records added, removed or changed between consecutive passing documents.
+
+    Each record is followed through the documents that hold it, so every
+    document is parsed once and none are joined with each other.
+    """
+    state = F.sha2(F.to_json(C.record_signature(F.col("inner"))), 256)
+    seen = document_records(docs, state=state).join(document_order(docs), "doc_id")
+    w = Window.partitionBy("account", "entity", "record_id").orderBy("place")
+    stayed = F.lag("place").over(w).eqNullSafe(F.col("place") - 1)
+    came = F.when(stayed, F.when(F.lag("state").over(w) != F.col("state"), F.lit("changed"))).otherwise(F.lit("added"))
+    stays = F.lead("place").over(w).eqNullSafe(F.col("place") + 1)
+    found = seen.select(
+        "account", "entity", "record_id", "doc_id", "prev_doc_id", "next_doc_id", came.alias("came"), (~stays).alias("leaves")
+    )
+    here = F.when(F.col("prev_doc_id").isNotNull() & F.col("came").isNotNull(), F.struct("doc_id", "prev_doc_id", F.col("came").alias("change")))
+    after = F.when(
+        F.col("next_doc_id").isNotNull() & F.col("leaves"),
+        F.struct(F.col("next_doc_id").alias("doc_id"), F.col("doc_id").alias("prev_doc_id"), F.lit("removed").alias("change")),
+    )
+    events = found.select("account", "entity", "record_id", F.explode(F.array_compact(F.array(here, after))).alias("e"))
+    return events.select("e.doc_id", "record_id", "account", "entity", "e.prev_doc_id", "e.change")
+
+
 def catalog_history(docs: DataFrame) -> DataFrame:
     """Every version of every record, and the time span in which it held.
 

@@ -1,18 +1,20 @@
 """A fetch-failure model: the chance that a daily request fails.
 
-Only what is known before sending is used: the tenant, the attempt, the hour
-and weekday of the request, and how old the requested date is relative to the
-run's as-of date.  A logistic regression over one-hot features is trained
-with Spark ML, so both fitting and scoring run distributed.
+Only what is known before sending is used: how often the tenant's requests
+failed before, the attempt, the hour and weekday of the request, and how old
+the requested date is relative to the run's as-of date.  A logistic regression
+is trained with Spark ML, so both fitting and scoring run distributed, and its
+size doesn't depend on the number of tenants.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,18 +40,30 @@ def failure_examples(responses: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+#: A tenant's failure rate starts as that of all, weighing as much as this many requests.
+PRIOR_REQUESTS = 100
+
+
+def tenant_odds(train: DataFrame) -> tuple[DataFrame, float]:
+    """Log odds of failure of each tenant in ``train``, and of all together for new tenants."""
+    tenants = train.groupBy("account").agg(F.count(F.lit(1)).alias("n"), F.sum("failed").alias("f"))
+    whole = tenants.agg(F.sum("f") + 0.5, F.sum("n") + 1).first()
+    rate = whole[0] / whole[1]
+    p = (F.col("f") + PRIOR_REQUESTS * rate) / (F.col("n") + PRIOR_REQUESTS)
+    return tenants.select("account", F.log(p / (1 - p)).alias("odds")), math.log(rate / (1 - rate))
+
+
 def failure_model() -> Pipeline:
-    index = StringIndexer(inputCol="account", outputCol="account_i", handleInvalid="keep")
     onehot = OneHotEncoder(
-        inputCols=["account_i", "attempt_f", "hour_f", "weekday_f", "age_f"],
-        outputCols=["account_v", "attempt_v", "hour_v", "weekday_v", "age_v"],
+        inputCols=["attempt_f", "hour_f", "weekday_f", "age_f"],
+        outputCols=["attempt_v", "hour_v", "weekday_v", "age_v"],
         handleInvalid="keep",
     )
     assemble = VectorAssembler(
-        inputCols=["account_v", "attempt_v", "hour_v", "weekday_v", "age_v", "age_f"], outputCol="features"
+        inputCols=["tenant_odds", "attempt_v", "hour_v", "weekday_v", "age_v", "age_f"], outputCol="features"
     )
     lr = LogisticRegression(featuresCol="features", labelCol="failed", maxIter=100, regParam=1e-3)
-    return Pipeline(stages=[index, onehot, assemble, lr])
+    return Pipeline(stages=[onehot, assemble, lr])
 
 
 def fetch_failure_model(responses: DataFrame, runs: DataFrame, split_date: dt.date) -> DataFrame:
@@ -60,6 +74,10 @@ def fetch_failure_model(responses: DataFrame, runs: DataFrame, split_date: dt.da
     if train.isEmpty():
         # Nothing to learn from: every later request gets an uninformative 0.5.
         return test.select("response_id", F.lit(0.5).alias("p_fail"))
-    fitted = failure_model().fit(train)
-    scored = fitted.transform(test)
+    odds, usual = tenant_odds(train)
+
+    def with_odds(rows: DataFrame) -> DataFrame:
+        return rows.join(odds, "account", "left").withColumn("tenant_odds", F.coalesce("odds", F.lit(usual)))
+
+    scored = failure_model().fit(with_odds(train)).transform(with_odds(test))
     return scored.select("response_id", vector_to_array("probability")[1].alias("p_fail"))

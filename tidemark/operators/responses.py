@@ -67,22 +67,6 @@ def request_flags(responses: DataFrame, keys=REQUEST_KEY) -> DataFrame:
     )
 
 
-def response_split(responses: DataFrame) -> DataFrame:
-    """Each distinct response classified as ok, http_error or no_response."""
-    slim = responses.select(*REQUEST_KEY, "response_id", "attempt", "status")
-    d = distinct_responses(slim, "run_id", "user_id", "work_date", "attempt", "status")
-    return d.select(
-        "response_id",
-        "run_id",
-        "user_id",
-        "work_date",
-        "attempt",
-        "status",
-        R.outcome(F.col("status")).alias("outcome"),
-        R.is_ok(F.col("status")).alias("lands"),
-    )
-
-
 def status_breakdown(responses: DataFrame) -> DataFrame:
     """Counts per (run, attempt, status), null status as its own group.
 
@@ -262,12 +246,12 @@ def sampled_body_validity(
 def response_url_mismatches(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Distinct responses whose URL is not the one the run would request for their
     user and date: a check that the log really answers what was planned."""
-    slim = distinct_responses(responses.select("response_id", "run_id", "account", "user_id", "work_date", "url"),
-                              "run_id", "account", "user_id", "work_date", "url")
     expected = R.daily_url(F.col("base_url"), D.day_of_year(F.col("work_date")), D.year_of(F.col("work_date")), F.col("user_id"))
     return (
-        slim.join(runs.select("run_id", "base_url"), "run_id")
+        responses.select("response_id", "run_id", "account", "user_id", "work_date", "url")
+        .join(runs.select("run_id", "base_url"), "run_id")
         .withColumn("expected_url", expected)
         .where(~F.col("url").eqNullSafe(F.col("expected_url")))
         .select("response_id", "run_id", "account", "user_id", "work_date", "url", "expected_url")
+        .distinct()
     )

@@ -62,42 +62,29 @@ def roster_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None
 def response_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify every distinct response and write ok and rejected rows apart.
 
-    The ok output keeps bodies for landing; the rejected output keeps the
-    failure for audits and retries.  Responses are deduplicated once, with
-    their bodies, and both outputs are cut from that one pass.
+    One write puts them in the folders ``lands=true``, with the bodies to land,
+    and ``lands=false``, with the failures for audits and retries.
     """
     x = Extract(spark, tables_dir)
-    out = _out(spark, "response-split", out_dir)
     full = RS.distinct_responses(x.responses).select(
         *RS.LOG_COLS, R.outcome(F.col("status")).alias("outcome"), R.is_ok(F.col("status")).alias("lands")
     )
-    classified = write_table(full, f"{out}/classified")
-    write_table(classified.where("lands"), f"{out}/ok")
-    write_table(classified.where(~F.col("lands")), f"{out}/rejected")
-    back = spark.read.schema(full.schema).parquet(f"{out}/ok").unionByName(
-        spark.read.schema(full.schema).parquet(f"{out}/rejected")
-    )
+    back = write_table(full, f"{_out(spark, 'response-split', out_dir)}/responses", ("lands",))
     return back.select("response_id", "run_id", "user_id", "work_date", "attempt", "status", "outcome", "lands")
 
 
 def body_json_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validity of delivered bodies; quarantined 200 responses go to a side table.
 
-    Validity is computed once per delivery before deduplication, the distinct
-    responses with their flags are written once, and both the gate report and
-    the quarantine table are cut from that written table.
+    The flags are written without bodies, and only the few quarantined rows
+    are then fetched with theirs.
     """
     x = Extract(spark, tables_dir)
     out = _out(spark, "body-json-gate", out_dir)
-    flagged = x.responses.where(F.col("body").isNotNull()).select(
-        *RS.LOG_COLS, J.is_valid_bytes(F.col("body")).alias("is_valid")
-    )
-    gated = RS.distinct_responses(flagged).withColumn(
-        "quarantine", R.is_ok(F.col("status")) & ~F.col("is_valid")
-    )
-    stored = write_table(gated, f"{out}/flagged")
-    write_table(stored.where("quarantine").drop("is_valid", "quarantine"), f"{out}/quarantine")
-    return stored.select("response_id", "status", "is_valid", "quarantine")
+    flags = write_table(RS.body_json_gate(x.responses), f"{out}/flags")
+    bad = flags.where("quarantine").select("response_id")
+    write_table(RS.distinct_responses(x.responses.join(bad, "response_id", "left_semi")), f"{out}/quarantine")
+    return flags
 
 
 # Catalog snapshots ---------------------------------------------------------
@@ -162,12 +149,12 @@ RETAIN_DAYS = 60
 def retention_trim(
     spark: SparkSession, tables_dir: str, table_name: str | None = None, retain_days: int = RETAIN_DAYS
 ) -> DataFrame:
-    """Keyed refresh into a catalog table, then drop stored dates outside each
+    """Keyed refresh of retained dates into a catalog table, then drop stored dates outside each
     tenant's latest look-back: dates that lose some rows are rewritten, dates
     that lose all rows are dropped as partitions."""
     x = Extract(spark, tables_dir)
     table = CatalogLandedTable(spark, table_name or unique_table_name("tidemark_landed"))
-    table.upsert(RF.keyed_refresh(x.responses, x.runs), RF.winners)
+    table.upsert(RF.retention_filter(RF.keyed_refresh(x.responses, x.runs), x.runs, retain_days), RF.winners)
     cutoffs = G.latest_runs(x.runs).select(
         "account", F.date_sub("as_of", F.lit(retain_days - 1)).alias("cutoff")
     )

@@ -303,7 +303,7 @@ def dimension_field_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.snapshot_record_changes(Extract(spark, tables_dir).docs)
+    return H.snapshot_record_changes(Extract(spark, tables_dir).docs)
 
 
 # Legacy folders ------------------------------------------------------------
