@@ -1,7 +1,6 @@
 """Ship this package's Python functions to executors by value.
 
-Python code that runs inside tasks (the fetch and the per-key state of the
-change stream) is pickled with the task.  Pickling the package by value means
+Python code that runs inside tasks (the fetch) is pickled with the task.  Pickling the package by value means
 executors need no separate installation of it.
 """
 

@@ -43,8 +43,8 @@ def document_order(docs: DataFrame) -> DataFrame:
 def snapshot_record_changes(docs: DataFrame) -> DataFrame:
     """Records added, removed or changed between consecutive passing documents.
 
-    Each record is followed through the documents that hold it, so every
-    document is parsed once and none are joined with each other.
+    Each record is followed through the documents that hold it, so no
+    two documents are joined with each other.
     """
     state = F.sha2(F.to_json(C.record_signature(F.col("inner"))), 256)
     seen = document_records(docs, state=state).join(document_order(docs), "doc_id")

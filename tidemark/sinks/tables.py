@@ -111,6 +111,7 @@ class LandedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.staging = new_work_dir(spark, "landed-staging")  # used again by every upsert
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -125,12 +126,11 @@ class LandedTable:
         if not self.exists():
             new_rows.hint("rebalance", "work_date").write.mode("overwrite").partitionBy("work_date").parquet(self.path)
             return
-        staging = new_work_dir(self.spark, "landed-staging")
         touched = new_rows.select("work_date").distinct()
         stored = self.read().join(touched, "work_date", "left_semi")
         merged = merge(stored.unionByName(new_rows))
-        merged.select(*self.COLS).hint("rebalance", "work_date").write.mode("overwrite").partitionBy("work_date").parquet(staging)
-        overwrite_partitions(self.spark.read.schema(self.SCHEMA).parquet(staging).select(*self.COLS), self.path, "work_date")
+        merged.select(*self.COLS).hint("rebalance", "work_date").write.mode("overwrite").partitionBy("work_date").parquet(self.staging)
+        overwrite_partitions(self.spark.read.schema(self.SCHEMA).parquet(self.staging).select(*self.COLS), self.path, "work_date")
 
 
 def publish_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
@@ -166,20 +166,20 @@ class CatalogLandedTable:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
+        self.staging = new_work_dir(spark, "landed-staging")  # used again by every write
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({self.DDL}) USING parquet PARTITIONED BY (work_date)")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def _insert(self, rows: DataFrame) -> None:
-        staging = new_work_dir(self.spark, "landed-staging")
         ordered = rows.select(*self.DATA_COLS, "work_date")
-        ordered.hint("rebalance", "work_date").write.mode("overwrite").parquet(staging)
+        ordered.hint("rebalance", "work_date").write.mode("overwrite").parquet(self.staging)
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key, None)
         self.spark.conf.set(key, "dynamic")
         try:
-            self.spark.read.schema(ordered.schema).parquet(staging).select(*self.DATA_COLS, "work_date").write.insertInto(
+            self.spark.read.schema(ordered.schema).parquet(self.staging).select(*self.DATA_COLS, "work_date").write.insertInto(
                 self.name, overwrite=True
             )
         finally:

@@ -12,18 +12,15 @@ as_of, run_id, attempt and response_id, not by when a row arrived.
 
 from __future__ import annotations
 
-import json
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions import requests as R
-from tidemark.functions.shipping import ship_package_by_value
 from tidemark.operators import refresh as RF
-from tidemark.sinks.tables import LandedTable, VersionedTable, path_exists
+from tidemark.sinks.tables import LandedTable, VersionedTable, path_exists, write_table
 from tidemark.sources.tables import DAY_RESPONSES
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -107,11 +104,10 @@ def incremental_refresh(stream: DataFrame, runs: DataFrame, landed_path: str, ch
     response_id), so late rows of older runs never replace newer bodies and
     replays are harmless.
     """
-    spark = stream.sparkSession
+    table = LandedTable(stream.sparkSession, landed_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        winners = RF.keyed_refresh(batch, runs)
-        LandedTable(spark, landed_path).upsert(winners, RF.winners)
+        table.upsert(RF.keyed_refresh(batch, runs), RF.winners)
 
     run_to_end(stream.writeStream.foreachBatch(upsert), checkpoint)
 
@@ -186,73 +182,41 @@ CHANGE_SCHEMA = T.StructType(
         T.StructField("prev_run_id", T.LongType()),
     ]
 )
-HISTORY_STATE = T.StructType([T.StructField("history", T.StringType()), T.StructField("emitted", T.BooleanType())])
 CHANGE_COLS = [f.name for f in CHANGE_SCHEMA.fields]
 
 
-def _track_versions(key, batches, state):
-    """Keep each key's candidates (ordering fields and body digest) in state and emit
-    the full list of its change points, recomputed from the whole history.
-
-    The history of a key is bounded by the runs whose windows cover its date.
-    A key that never had a change emits nothing; a key whose earlier changes
-    disappear (an older delivery arrived late) emits one marker row with a
-    null run_id so that the sink clears its old rows.
-    """
-    seen = {}
-    emitted = False
-    if state.exists:
-        history, emitted = state.get
-        for item in json.loads(history):
-            seen[item[3]] = item
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            seen[int(row.response_id)] = [
-                row.as_of.isoformat(),
-                int(row.run_id),
-                int(row.attempt),
-                int(row.response_id),
-                row.digest,
-            ]
-    ordered = sorted(seen.values(), key=lambda c: (c[0], c[1], c[2], c[3]))
-    account, user_id, work_date = key
-    rows = [
-        (account, user_id, work_date, cur[1], pd.Timestamp(cur[0]).date(), prev[1])
-        for prev, cur in zip(ordered, ordered[1:])
-        if prev[4] != cur[4]
-    ]
-    state.update((json.dumps(ordered), bool(rows) or emitted))
-    if rows:
-        yield pd.DataFrame(rows, columns=CHANGE_COLS)
-    elif emitted:
-        yield pd.DataFrame([(account, user_id, work_date, None, None, None)], columns=CHANGE_COLS)
+def change_points(history: DataFrame) -> DataFrame:
+    """Successes whose body differs from the one before of the same user and date."""
+    w = Window.partitionBy(*RF.LANDED_KEY).orderBy(*RF.ORDER)
+    marked = history.withColumns({"prev_run_id": F.lag("run_id").over(w), "prev_digest": F.lag("digest").over(w)})
+    changed = F.col("prev_run_id").isNotNull() & ~F.col("digest").eqNullSafe(F.col("prev_digest"))
+    return marked.where(changed).select(*CHANGE_COLS)
 
 
 def running_corrections(stream: DataFrame, runs: DataFrame, result_path: str, checkpoint: str, staging_root: str) -> None:
     """Maintain, per user-day key, the change points between successive distinct bodies.
 
-    Every batch re-emits the complete change list of each touched key (a
-    marker row with null run_id when it has none), and the sink replaces that
-    key's rows, so out-of-order arrivals correct earlier output.
+    Digests of all successes are kept by date beside the result.  Every batch
+    adds its own and works out the keys it touches from their whole history, so
+    out-of-order arrivals correct earlier output and replays change nothing.  A
+    key whose changes disappear gets a marker row with a null run_id.
     """
-    prefer_rocksdb_state(stream.sparkSession)
-    ship_package_by_value()
     spark = stream.sparkSession
-    cands = RF.candidates(stream, runs).select(
-        "account", "user_id", "work_date", "as_of", "run_id", "attempt", "response_id", F.sha2(F.col("body"), 256).alias("digest")
-    )
-    changes = cands.groupBy("account", "user_id", "work_date").applyInPandasWithState(
-        _track_versions, CHANGE_SCHEMA, HISTORY_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    key = list(RF.LANDED_KEY)
+    history_path = f"{result_path}-history"
+    staging = f"{staging_root}/{uuid.uuid4().hex}"  # its folders are used again by every batch
+    cands = RF.candidates(stream, runs).select(*key, *RF.ORDER, F.sha2(F.col("body"), 256).alias("digest"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(
-            spark,
-            result_path,
-            batch,
-            ["account", "user_id", "work_date"],
-            f"{staging_root}/changes-{batch_id}",
-            "work_date",
-        )
-
-    run_to_end(changes.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+        new = write_table(batch.distinct(), f"{staging}/new")
+        merge_keyed(spark, history_path, new, [*key, "response_id"], f"{staging}/history", "work_date")
+        touched = new.select(*key).distinct()
+        history = spark.read.schema(new.schema).parquet(history_path).join(touched, key, "left_semi")
+        changes = change_points(history)
+        if path_exists(spark, result_path):
+            listed = spark.read.schema(CHANGE_SCHEMA).parquet(result_path).select(*key).distinct().join(touched, key, "left_semi")
+            gone = listed.join(changes.select(*key), key, "left_anti")
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        merge_keyed(spark, result_path, write_table(changes, f"{staging}/changes"), key, f"{staging}/result", "work_date")
+
+    run_to_end(cands.writeStream.foreachBatch(write), checkpoint)
