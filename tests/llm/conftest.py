@@ -9,7 +9,7 @@ os.environ["PYTHONPATH"] = os.pathsep.join(
     filter(None, [str(Path(__file__).resolve().parents[2]), os.environ.get("PYTHONPATH")])
 )
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part int, row long, component long, data string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part int, row long, component long, data string, kept_id long, bad_id long, repeated boolean"
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +24,7 @@ def no_docs(spark):
 
 
 def _frame(spark, rows):
-    return spark.createDataFrame([(i, t, "en", None if i == 5 else "s", None if t is None else len(t), 1, 2, 3, "x") for i, t in rows], SCHEMA)
+    return spark.createDataFrame([(i, t, "en", None if i == 5 else "s", None if t is None else len(t), 1, 2, 3, "x", 4, 5, True) for i, t in rows], SCHEMA)
 
 
 @pytest.fixture(scope="session")

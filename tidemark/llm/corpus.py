@@ -92,8 +92,8 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     names = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"), "repeated")
 
     def chosen(repeated: bool) -> DataFrame:
-        same = docs["doc_id"].eqNullSafe(F.col("kept_id")) & text_key(docs["text"]).eqNullSafe(F.col("kept_key"))
-        return docs.join(names.where(F.col("repeated") == repeated), same, "left_semi")
+        same = docs["doc_id"].eqNullSafe(names["kept_id"]) & text_key(docs["text"]).eqNullSafe(names["kept_key"])
+        return docs.join(names.where(names["repeated"] == repeated), same, "left_semi")
 
     if names.where("repeated").isEmpty():
         return chosen(False)

@@ -22,6 +22,8 @@ from tidemark.llm.logistic import fit_logistic
 #: Most labelled documents that the classifier is fitted on.
 TRAINING_ROWS = 20_000
 FEATURES = ("upper", "digit", "mark", "bar", "stop", "line", "repeat", "distinct", "word", "size", "empty")
+#: Distinct words are counted in blocks of this many, so that long texts compare with short ones.
+BLOCK_WORDS = 200
 _CLASS = np.zeros((6, 256), bool)
 for _row, _bytes in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#$%&*!@^~<>{}=_\\/+", b"|", b".,;:?", b"\n")):
     _CLASS[_row, list(_bytes)] = True
@@ -36,7 +38,7 @@ def text_statistics(data: bytes) -> list[float]:
     return [
         *np.sqrt(shares).tolist(),
         sum(map(eq, words, words[1:])) / len(words),
-        len(set(words[:200])) / min(200, len(words)),
+        sum(len(set(words[a : a + BLOCK_WORDS])) for a in range(0, len(words), BLOCK_WORDS)) / len(words),
         len(data) / len(words) / 10,
         float(np.log10(len(data))),
         0.0,
@@ -132,5 +134,5 @@ def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     bad = score_documents(docs, labels, **options).where("not keep").select(
         F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key")
     )
-    same = docs["doc_id"].eqNullSafe(F.col("bad_id")) & text_key(docs["text"]).eqNullSafe(F.col("bad_key"))
+    same = docs["doc_id"].eqNullSafe(bad["bad_id"]) & text_key(docs["text"]).eqNullSafe(bad["bad_key"])
     return docs.join(bad, same, "left_anti")
