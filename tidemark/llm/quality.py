@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.corpus import map_chunks, stored, text_key
 from tidemark.llm.logistic import fit_logistic
 
-#: Most labelled documents that the classifier is fitted on.
+#: About the most labelled documents that the classifier is fitted on.
 TRAINING_ROWS = 20_000
 FEATURES = ("upper", "digit", "mark", "bar", "stop", "line", "repeat", "distinct", "word", "size", "empty")
 #: Distinct words are counted in blocks of this many, so that long texts compare with short ones.
@@ -90,9 +90,10 @@ def score_documents(
     found = stored(map_chunks(wide, make, schema), "text-statistics")
 
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.avg("quality").alias("good"))
-    sample = (
-        found.join(known, "doc_id").orderBy(F.xxhash64("doc_id")).limit(training_rows).select(*FEATURES, "good").toPandas()
-    )
+    # Every n-th by hash: a sorted limit would send that many rows from each task to the driver.
+    share = max(1, -(-known.count() // training_rows))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
+    sample = found.join(chosen, "doc_id").select("doc_id", *FEATURES, "good").toPandas().sort_values(["doc_id", *FEATURES])
     good = (sample["good"].to_numpy(float) >= 0.5).astype(float)
     if not 0 < good.sum() < len(good):
         weights, prior = np.zeros(len(FEATURES) + 1), 1.0
