@@ -43,3 +43,12 @@ def test_slots_map_back_to_user_and_date(spark, tables):
     assert got[99] == (None, None, None, None)
     other = [r for r in reports.legacy_slot_mapping(spark, folder).collect() if r.slot == 5]
     assert other[0].account is None and other[0].user_id is None
+
+
+def test_slots_beyond_any_user_fit_no_one(spark, tables):
+    folder = tables(
+        people=[person(0, "acme", 7)],
+        fetch_runs=[run(1, "acme", d("2024-01-30"), 7)],
+        entry_files=listing([(f"file:/landing/acme/SplitJSON/{n}entry.json", b"{}") for n in ("999999999999999", "9" * 30)]),
+    )
+    assert [(r.user_id, r.work_date) for r in reports.legacy_slot_mapping(spark, folder).collect()] == [(None, None)] * 2

@@ -132,16 +132,20 @@ def hours_by_client_month(entries: DataFrame, projects: DataFrame, clients: Data
 
 
 def entries_unknown_refs(entries: DataFrame, projects: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Entries whose project or task is not in the tenant's latest catalog."""
+    """Entries whose project or task is not in the tenant's latest catalog.
+
+    The catalogs are searched once per pair of ids in use, not once per entry.
+    """
+    pair = ["account", "project_id", "task_id"]
     p = projects.select("account", F.col("record_id").alias("project_id"), F.lit(True).alias("_p"))
     t = tasks.select("account", F.col("record_id").alias("task_id"), F.lit(True).alias("_t"))
-    j = entries.join(p, ["account", "project_id"], "left").join(t, ["account", "task_id"], "left")
+    used = entries.select(*pair).distinct().join(p, ["account", "project_id"], "left").join(t, ["account", "task_id"], "left")
     mp = F.col("_p").isNull()
     mt = F.col("_t").isNull()
     missing = F.when(mp & mt, F.lit("both")).when(mp, F.lit("project")).when(mt, F.lit("task"))
-    return j.select(
-        "account", "user_id", "work_date", "entry_id", "project_id", "task_id", missing.alias("missing")
-    ).where(F.col("missing").isNotNull())
+    unknown = used.select(*[F.col(c).alias(f"_{c}") for c in pair], missing.alias("missing")).where("missing IS NOT NULL")
+    same = [entries[c].eqNullSafe(unknown[f"_{c}"]) for c in pair]
+    return entries.join(unknown, same).select("account", "user_id", "work_date", "entry_id", "project_id", "task_id", "missing")
 
 
 def entry_creation_lag(entries: DataFrame) -> DataFrame:

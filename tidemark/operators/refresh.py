@@ -230,7 +230,7 @@ def orphan_landed_documents(landed: DataFrame, people: DataFrame) -> DataFrame:
 
 def version_bodies(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """The body of each version of each user-day document (see body_versions), with
-    the as_of where the version first appeared.
+    the as_of where it first appeared and the next version's, or null.
 
     Only the digest travels through the per-key window; bodies are joined back
     for the first candidate of each version.
@@ -240,12 +240,14 @@ def version_bodies(responses: DataFrame, runs: DataFrame) -> DataFrame:
     w = Window.partitionBy(*LANDED_KEY).orderBy(*ORDER)
     first = F.row_number().over(w) == F.lit(1)
     marked = slim.withColumn("_new", first | ~F.lag("_h").over(w).eqNullSafe(F.col("_h")))
-    marked = marked.withColumn(
-        "version", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    ).where("_new")
-    firsts = marked.select("response_id")
-    bodies = cands.select("response_id", "body").join(firsts, "response_id", "left_semi").distinct()
-    return marked.join(bodies, "response_id").select(*LANDED_KEY, "version", F.col("as_of").alias("first_as_of"), "body")
+    firsts = marked.where("_new").select(
+        "response_id",
+        F.row_number().over(w).alias("version"),
+        F.col("as_of").alias("first_as_of"),
+        F.lead("as_of").over(w).alias("next_as_of"),
+    )
+    bodies = cands.select(*LANDED_KEY, "response_id", "body").join(firsts.select("response_id"), "response_id", "left_semi")
+    return bodies.dropDuplicates(["response_id"]).join(firsts, "response_id").drop("response_id")
 
 
 def entry_edit_churn(versions: DataFrame) -> DataFrame:
@@ -255,48 +257,46 @@ def entry_edit_churn(versions: DataFrame) -> DataFrame:
     Entries are matched by their integer id; a repeated id inside one version
     keeps its last element.  week_start is the Monday on or before the as_of
     where the newer version first appeared.
+
+    Every body is parsed once.  An entry meets its own state in the neighbouring
+    versions through a window, and one extra row per version, without an id,
+    counts the corrections.
     """
-    ents = versions.select(
-        *LANDED_KEY, "version", F.posexplode(entries_array(F.col("body"))).alias("pos", "e")
-    ).where(J.is_object(F.col("e")))
-    ents = ents.select(
-        *LANDED_KEY,
-        "version",
-        "pos",
-        J.json_int(J.field(F.col("e"), "id")).alias("entry_id"),
-        J.json_number(J.field(F.col("e"), "hours")).alias("hours"),
-        J.json_int(J.field(F.col("e"), "project_id")).alias("project_id"),
-    ).where(F.col("entry_id").isNotNull())
-    last = ents.groupBy(*LANDED_KEY, "version", "entry_id").agg(F.max("pos").alias("pos"))
-    ents = ents.join(last, [*LANDED_KEY, "version", "entry_id", "pos"]).drop("pos")
-    new = ents.select(*LANDED_KEY, "version", "entry_id", F.col("hours").alias("h1"), F.col("project_id").alias("p1"), F.lit(True).alias("_n"))
-    old = ents.select(
-        *LANDED_KEY,
-        (F.col("version") + F.lit(1)).alias("version"),
-        "entry_id",
-        F.col("hours").alias("h0"),
-        F.col("project_id").alias("p0"),
-        F.lit(True).alias("_o"),
+    parsed = F.transform(
+        entries_array(F.col("body")),
+        lambda e, pos: F.struct(
+            J.json_int(J.field(e, "id")).alias("entry_id"),
+            F.struct(
+                pos.alias("pos"), J.json_number(J.field(e, "hours")).alias("hours"), J.json_int(J.field(e, "project_id")).alias("project_id")
+            ).alias("state"),
+        ),
     )
-    later = versions.where(F.col("version") > 1).select(*LANDED_KEY, "version", "first_as_of")
-    pairs = new.join(old, [*LANDED_KEY, "version", "entry_id"], "full_outer").join(later, [*LANDED_KEY, "version"])
-    added = F.col("_n").isNotNull() & F.col("_o").isNull()
-    removed = F.col("_o").isNotNull() & F.col("_n").isNull()
-    edited = (
-        F.col("_n").isNotNull()
-        & F.col("_o").isNotNull()
-        & ~(F.col("h0").eqNullSafe(F.col("h1")) & F.col("p0").eqNullSafe(F.col("p1")))
+    itself = F.array(F.lit(None).cast("struct<entry_id: bigint, state: struct<pos: int, hours: double, project_id: bigint>>"))
+    rows = F.concat(F.filter(F.coalesce(parsed, F.array()), lambda e: e["entry_id"].isNotNull()), itself)
+    spans = (*LANDED_KEY, "version", "first_as_of", "next_as_of")
+    entries = versions.select(*spans, F.explode(rows).alias("e")).groupBy(*spans, F.col("e.entry_id").alias("entry_id")).agg(
+        F.max_by("e.state", "e.state.pos").alias("s")
     )
-    per_week = pairs.groupBy("account", F.trunc("first_as_of", "week").alias("week_start")).agg(
-        F.count_if(added).alias("n_added"), F.count_if(removed).alias("n_removed"), F.count_if(edited).alias("n_edited")
+    w = Window.partitionBy(*LANDED_KEY, "entry_id").orderBy("version")
+    before = F.lag(F.struct("version", "s.hours", "s.project_id")).over(w)
+    near = entries.withColumns({"before": before, "later": F.lead("version").over(w)})
+
+    known = F.coalesce(F.col("before.version") == F.col("version") - 1, F.lit(False))
+    same = F.col("s.hours").eqNullSafe(F.col("before.hours")) & F.col("s.project_id").eqNullSafe(F.col("before.project_id"))
+    arrival = (
+        F.when(F.col("version") == 1, None)
+        .when(F.col("entry_id").isNull(), "correction")
+        .when(~known, "added")
+        .when(~same, "edited")
     )
-    corrections = later.groupBy("account", F.trunc("first_as_of", "week").alias("week_start")).agg(
-        F.count(F.lit(1)).alias("n_corrections")
+    stays = F.coalesce(F.col("later") == F.col("version") + 1, F.lit(False))
+    leaves = F.col("entry_id").isNotNull() & F.col("next_as_of").isNotNull() & ~stays
+    events = F.array(
+        F.struct(F.col("first_as_of").alias("as_of"), arrival.alias("what")),
+        F.struct(F.col("next_as_of").alias("as_of"), F.when(leaves, "removed").alias("what")),
     )
-    out = corrections.join(per_week, ["account", "week_start"], "left")
-    return out.select(
-        "account",
-        "week_start",
-        "n_corrections",
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("n_added", "n_removed", "n_edited")],
+    seen = near.select("account", F.explode(events).alias("event")).where("event.what IS NOT NULL")
+    counts = {"n_corrections": "correction", "n_added": "added", "n_removed": "removed", "n_edited": "edited"}
+    return seen.groupBy("account", F.trunc("event.as_of", "week").alias("week_start")).agg(
+        *[F.count_if(F.col("event.what") == what).alias(name) for name, what in counts.items()]
     )

@@ -26,6 +26,8 @@ from tidemark.operators import responses as RS
 from tidemark.operators import roster as RO
 from tidemark.operators import stats as ST
 from tidemark.plans.context import Extract
+from tidemark.session import new_work_dir
+from tidemark.sinks.tables import write_table
 
 
 # Planning ------------------------------------------------------------------
@@ -260,7 +262,10 @@ def hours_by_client_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entries_unknown_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return E.entries_unknown_refs(_entries(x), x.catalog("projects"), x.catalog("tasks"))
+    # Read twice below, so written once without the bodies.
+    refs = _entries(x).select("account", "user_id", "work_date", "entry_id", "project_id", "task_id")
+    refs = write_table(refs, new_work_dir(spark, "entry-refs"))
+    return E.entries_unknown_refs(refs, x.catalog("projects"), x.catalog("tasks"))
 
 
 def entry_creation_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,24 @@ def unique_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+#: Shuffle partitions of streams.  Every micro-batch runs one task for each of them in each
+#: stateful step, and they can't change once a checkpoint exists.
+STREAM_PARTITIONS = "spark.tidemark.streamPartitions"
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession):
+    """Start streams inside with ``STREAM_PARTITIONS``, where it is set; batch jobs keep their own number."""
+    key = "spark.sql.shuffle.partitions"
+    before, wanted = spark.conf.get(key), spark.conf.get(STREAM_PARTITIONS, None)
+    if wanted:
+        spark.conf.set(key, wanted)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 # Settings for large clusters.  Adaptive execution sizes shuffle partitions
 # from runtime statistics, splits skewed join partitions (a tenant holding a
 # large share of rows) and only broadcasts sides whose measured size is small.
@@ -53,6 +72,7 @@ SCALE_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.shuffle.partitions": "8000",
+    STREAM_PARTITIONS: "400",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": TIME_ZONE,
     "spark.sql.streaming.stateStore.providerClass": (

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import requests as R
 from tidemark.operators import refresh as RF
+from tidemark.session import stream_partitions
 from tidemark.sinks.tables import LandedTable, VersionedTable, path_exists, write_table
 from tidemark.sources.tables import DAY_RESPONSES
 
@@ -50,9 +51,10 @@ def response_stream(spark: SparkSession, source: str, max_files: int | None = No
     return reader.parquet(source)
 
 
-def run_to_end(writer, checkpoint: str) -> None:
+def run_to_end(spark: SparkSession, writer, checkpoint: str) -> None:
     """Process everything available now, then stop; a later call resumes from the checkpoint."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with stream_partitions(spark):
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     err = q.exception()
     if err is not None:
@@ -109,7 +111,7 @@ def incremental_refresh(stream: DataFrame, runs: DataFrame, landed_path: str, ch
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(RF.keyed_refresh(batch, runs), RF.winners)
 
-    run_to_end(stream.writeStream.foreachBatch(upsert), checkpoint)
+    run_to_end(stream.sparkSession, stream.writeStream.foreachBatch(upsert), checkpoint)
 
 
 # Response log deduplication -----------------------------------------------------
@@ -124,7 +126,7 @@ def dedup_to_log(stream: DataFrame, log_path: str, checkpoint: str) -> None:
     """
     prefer_rocksdb_state(stream.sparkSession)
     deduped = stream.dropDuplicates(["response_id"])
-    run_to_end(deduped.writeStream.format("parquet").option("path", log_path).outputMode("append"), checkpoint)
+    run_to_end(stream.sparkSession, deduped.writeStream.format("parquet").option("path", log_path).outputMode("append"), checkpoint)
 
 
 # Running counts ----------------------------------------------------------------
@@ -147,7 +149,7 @@ def running_audit(stream: DataFrame, table: VersionedTable, checkpoint: str) ->
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_version(table, batch, ["run_id", "attempt"], batch_id)
 
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    run_to_end(stream.sparkSession, counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def running_coverage(stream: DataFrame, runs: DataFrame, table: VersionedTable, checkpoint: str) -> None:
@@ -167,7 +169,7 @@ def running_coverage(stream: DataFrame, runs: DataFrame, table: VersionedTable,
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_version(table, batch, ["account", "work_date"], batch_id)
 
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    run_to_end(stream.sparkSession, counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 # Change events -------------------------------------------------------------------
@@ -219,4 +221,4 @@ def running_corrections(stream: DataFrame, runs: DataFrame, result_path: str, ch
             changes = changes.unionByName(gone, allowMissingColumns=True)
         merge_keyed(spark, result_path, write_table(changes, f"{staging}/changes"), key, f"{staging}/result", "work_date")
 
-    run_to_end(cands.writeStream.foreachBatch(write), checkpoint)
+    run_to_end(spark, cands.writeStream.foreachBatch(write), checkpoint)
