@@ -232,11 +232,13 @@ def version_bodies(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """The body of each version of each user-day document (see body_versions), with
     the as_of where it first appeared and the next version's, or null.
 
-    Only the digest travels through the per-key window; bodies are joined back
+    A body without a list of entries says nothing about them, so it is no
+    version here.  Only the digest travels through the per-key window; bodies are joined back
     for the first candidate of each version.
     """
     cands = candidates(responses, runs)
-    slim = cands.select(*LANDED_KEY, *ORDER, F.sha2(F.col("body"), 256).alias("_h")).distinct()
+    readable = cands.where(entries_array(F.col("body")).isNotNull())
+    slim = readable.select(*LANDED_KEY, *ORDER, F.sha2(F.col("body"), 256).alias("_h")).distinct()
     w = Window.partitionBy(*LANDED_KEY).orderBy(*ORDER)
     first = F.row_number().over(w) == F.lit(1)
     marked = slim.withColumn("_new", first | ~F.lag("_h").over(w).eqNullSafe(F.col("_h")))
@@ -258,7 +260,7 @@ def entry_edit_churn(versions: DataFrame) -> DataFrame:
     keeps its last element.  week_start is the Monday on or before the as_of
     where the newer version first appeared.
 
-    Every body is parsed once.  An entry meets its own state in the neighbouring
+    An entry meets its own state in the neighbouring
     versions through a window, and one extra row per version, without an id,
     counts the corrections.
     """
