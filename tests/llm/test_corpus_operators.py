@@ -1,9 +1,11 @@
 """Every corpus operator against a plain version, on odd rows and on none."""
 
 import hashlib
+import random
 import re
 import struct
 from collections import Counter
+from itertools import count, islice
 
 import pytest
 from odd_rows import ROWS
@@ -12,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tidemark.llm import exact_dedup, near_duplicates, packing, personal_data, quality, repeated_passages, sketch, token_files
 from tidemark.llm.bpe import encode_documents
+from tidemark.llm.shingles import shingle_sets
 
 TEXTS = [(i, t or "") for i, t in ROWS]
 
@@ -104,6 +107,26 @@ def test_near_duplicates(docs, block):
     )
 
 
+def test_near_duplicates_whose_keys_all_have_other_leaders(spark):
+    """Earlier documents own every key of a linked pair and have at most two keys in common with either."""
+    pick = random.Random(1)
+    fresh = (f"w{i}" for i in count())
+    passages = [" ".join(islice(fresh, 9)) for _ in range(40)]
+    pair = [" ".join(passages), " ".join([*passages[:-2], *islice(fresh, 18)])]
+    keys = lambda t: set(near_duplicates.band_keys(shingle_sets([t.encode()])[0]))
+    first, second = map(keys, pair)
+    texts, open_keys = [], first & second
+    while open_keys:
+        some = [p if pick.random() < 0.8 else " ".join(islice(fresh, 9)) for p in passages]
+        own = keys(text := " ".join(some))
+        if own & open_keys and max(len(own & first), len(own & second)) <= 2:
+            texts.append(text)
+            open_keys -= own
+    rows = near_duplicates.find_near_duplicates(spark.createDataFrame(list(enumerate(texts + pair)), "doc_id long, text string").coalesce(1))
+    found = {r.doc_id: r.component_id for r in rows.collect()}
+    assert found[len(texts)] == found[len(texts) + 1] == len(texts)
+
+
 def test_repeated_passages(docs):
     last = 1 << 62
     first = {}

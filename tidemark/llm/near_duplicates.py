@@ -5,10 +5,9 @@ Jaccard similarity of at least 0.8; linked documents form components.
 
 1. Every text is reduced to its set's size, a 128-bit digest and ``BANDS``
    min-hash keys.  Documents with equal sets are one node from here on.
-2. Nodes with a common key meet their key's smallest node.  Pairs that share
-   ``COMMON`` keys join a cluster.  Two linked documents share 20 keys on
-   average; at a similarity of exactly 0.8 the chance that a pair shares too few
-   is about 5e-9.
+2. Every node joins the cluster of its keys' smallest nodes, so two nodes that
+   share a key are always in one cluster, whatever else has that key.  At a
+   similarity of exactly 0.8 the chance that a pair shares none is about 1e-8.
 3. Only clusters have their shingle sets built again.  A signature tree
    (``signature_tree``) finds the links inside each cluster exactly.
 
@@ -31,7 +30,7 @@ from tidemark.llm.corpus import keep_rows, map_chunks, stored, text_key
 from tidemark.llm.shingles import mix, shingle_sets
 from tidemark.llm.signature_tree import link_groups
 
-BANDS, ROWS, COMMON = 48, 4, 3
+BANDS, ROWS = 100, 8
 BLOCK_SHINGLES = 2_000_000
 #: Members of a block's largest group that meet those of other blocks.
 DELEGATES = 50
@@ -43,13 +42,17 @@ _SHIFT = (_SEEDS[BANDS * ROWS :] >> np.uint64(32)).astype(np.uint32)
 
 
 def band_keys(shingles: np.ndarray) -> list[int]:
-    """Keys that two sets share with the fourth power of their similarity."""
+    """Keys that two sets share with the eighth power of their similarity."""
     if not len(shingles):
         return []
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
-    for a in range(0, len(short), 256):
-        np.minimum(least, (short[a : a + 256, None] * _FACTOR + _SHIFT).min(axis=0), out=least)
+    hashes = np.empty((64, BANDS * ROWS), np.uint32)
+    for a in range(0, len(short), 64):
+        part = hashes[: len(short) - a]
+        np.multiply(short[a : a + 64, None], _FACTOR, out=part)
+        part += _SHIFT
+        np.minimum(least, part.min(axis=0), out=least)
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in least.reshape(BANDS, ROWS).T.astype(np.uint64):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
@@ -80,14 +83,11 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def _clusters(nodes: DataFrame) -> DataFrame:
-    """node and cluster of nodes that share enough keys with others."""
+    """node and cluster of nodes that share a key with others."""
     keys = nodes.select("node", F.explode("keys").alias("key"))
     first = keys.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    met = keys.join(first, "key").where("node <> leader").select("node", "leader").distinct()
-    own = nodes.select("node", "keys")
-    led = own.select(F.col("node").alias("leader"), F.col("keys").alias("leader_keys"))
-    near = met.join(own, "node").join(led, "leader").where(F.size(F.array_intersect("keys", "leader_keys")) >= COMMON)
-    return connected_components(near.select(F.col("node").alias("a"), F.col("leader").alias("b"))).withColumnRenamed("component", "cluster")
+    met = keys.join(first, "key").where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    return connected_components(met).withColumnRenamed("component", "cluster")
 
 
 def _join_sets(sets: DataFrame, *by: str) -> DataFrame:
