@@ -3,10 +3,12 @@
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tidemark.llm import token_files
 from tidemark.llm.bpe import load_bpe
 from tidemark.llm.personal_data import luhn, pattern_spans
 from tidemark.llm.signature_tree import link_groups, linked
@@ -54,6 +56,17 @@ def test_tokens_of_random_texts(tokenizers_dir):
     check()
 
 
+@pytest.mark.parametrize("cached", [token_files.CACHED_WORDS, 0])
+def test_words_without_tokens(tokenizers_dir, monkeypatch, cached):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", cached)
+    with open(f"{tokenizers_dir}/word_bpe_49k.json", encoding="utf-8") as f:
+        words = token_files.WordTokenizer(f.read())
+    texts = [f"one {space * n} two.\n{space * n}\nthree" for space in "\u00a0\u3000\u2003" for n in (1, 11, 17, 40)]
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode([t.encode() for t in texts])]
+        assert found == [words.library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=30))
 def test_signature_tree_finds_every_link(sets):

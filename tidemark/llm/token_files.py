@@ -143,7 +143,7 @@ class WordTokenizer:
             for _ in range(ids.count(None) if ids else 0):
                 at = ids.index(None, at + 1)
                 stem = self._stem(w[at])
-                ids[at] = missing.get(stem) or self.known[stem]
+                ids[at] = missing[stem] if stem in missing else self.known[stem]
                 if stem is not w[at]:
                     ids[at] += self.marks[w[at][-1:]]
         return [next(whole) if ids is None else b"".join(ids) for ids in found]
