@@ -144,6 +144,16 @@ def test_repeated_passages(docs):
     assert Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs).collect()) == expected
 
 
+def test_text_that_occurs_once_stays(spark):
+    # Made-up letters: each pair has one name, and content hashes that agree in 40 bits.
+    texts = [
+        "lbxuhfcdanizvskykxrerejfshhdwtnpmyiwzfpfxmsnsucdug", "idjyrkwntxrbiwdhkxrerejfshhdwtnpmyzrxwsufdufxuhtwt",
+        "wqficfqlorajulqynxrerejfshhdwtnpmlrmkrtzgvctczfoyr", "zxescoaqdpejggtvcxrerejfshhdwtnpmqnbmfnlzcdaphauhj",
+    ]
+    rows = repeated_passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    assert {r.doc_id: bytes(r.kept).decode() for r in rows.collect()} == dict(enumerate(texts))
+
+
 def test_fingerprints_are_exact_for_small_sets_and_merge(docs, spark):
     rows = sketch.edit_report(docs).collect()
     assert len(rows) == len(ROWS)

@@ -1,7 +1,8 @@
 """Removal of passages that an earlier document already has.
 
 A byte goes if it lies in a string of ``SIZE`` bytes that also starts in a
-document with a smaller doc_id.  Judged on the input, whole texts, exactly.
+document with a smaller doc_id.  Judged on the input and whole texts; stretches
+count as equal when their names and 64-bit content hashes are.
 
 1. Every window of ``SIZE`` bytes is named by the smallest hash of the
    ``GRAM``-byte strings in it, so equal windows have equal names wherever they
@@ -39,7 +40,7 @@ STRETCH = 39
 INDEX_PARTS = 8
 #: Orders rows without a doc_id after all others.
 LAST = (1 << 63) - 1
-ENTRY = np.dtype([("name", "<u4"), ("low", "<u4"), ("high", "u1"), ("at", "<u4"), ("n", "u1"), ("left", "<u2"), ("right", "<u2")])
+ENTRY = np.dtype([("name", "<u4"), ("content", "<u8"), ("at", "<u4"), ("n", "u1"), ("left", "<u2"), ("right", "<u2")])
 #: Side values of a stretch that has no such side, and of one whose name stands in it twice.
 NO_SIDE, TWICE = 0, 0xFFFF
 SPAN = np.dtype([("doc", "<i8"), ("key", "<i8"), ("at", "<i4"), ("n", "<i4"), ("name", "<i8"), ("open", "?")])
@@ -143,7 +144,7 @@ def _pack_stretches(docs: DataFrame, n_parts: int) -> DataFrame:
             keep = ~repeats
             text, at, n, name, content, left, right = (x[keep] for x in (text, at, n, name, content, left, right))
             entries = np.zeros(len(text), ENTRY)
-            entries["name"], entries["low"], entries["high"] = name >> np.uint64(32), content, (content >> np.uint64(32)) & np.uint64(255)
+            entries["name"], entries["content"] = name >> np.uint64(32), content
             entries["n"], entries["left"], entries["right"] = n, left, right
             # Documents are numbered by where their text begins in the chunk.
             begins = np.cumsum([0] + [len(r[1]) + 1 for r in chunk])[:-1]
@@ -180,7 +181,7 @@ def _meet(packed: pd.DataFrame) -> pd.DataFrame:
         key.append(keys[which])
         at.append(rows["at"] - begins[which])
     owner, key, at, rows = (np.concatenate(x) for x in (owner, key, at, entries))
-    content = rows["low"].astype(np.uint64) | rows["high"].astype(np.uint64) << np.uint64(32)
+    content = rows["content"]
     order = np.lexsort((owner, content, rows["name"]))
     owner, key, at, content, rows = owner[order], key[order], at[order], content[order], rows[order]
     new_name = _first(rows["name"])
