@@ -8,7 +8,7 @@ from collections import Counter
 from itertools import count, islice
 
 import pytest
-from odd_rows import ROWS
+from odd_rows import LINE, ROWS
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -127,21 +127,34 @@ def test_near_duplicates_whose_keys_all_have_other_leaders(spark):
     assert found[len(texts)] == found[len(texts) + 1] == len(texts)
 
 
-def test_repeated_passages(docs):
+def without_repeats(texts):
     last = 1 << 62
     first = {}
-    for i, t in sorted(((last if i is None else i, t.encode()) for i, t in TEXTS)):
+    for i, t in sorted(((last if i is None else i, t.encode()) for i, t in texts)):
         for p in range(len(t) - 49):
             first.setdefault(t[p : p + 50], i)
     expected = Counter()
-    for i, t in TEXTS:
+    for i, t in texts:
         data = t.encode()
         gone = bytearray(len(data))
         for p in range(len(data) - 49):
             if first[data[p : p + 50]] < (last if i is None else i):
                 gone[p : p + 50] = b"\1" * 50
         expected[i, sum(gone), bytes(b for b, g in zip(data, gone) if not g)] += 1
-    assert Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs).collect()) == expected
+    return expected
+
+
+def test_repeated_passages(docs):
+    assert Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs).collect()) == without_repeats(TEXTS)
+
+
+def test_passage_with_many_surroundings_is_compared_in_blocks(spark):
+    texts = [(i, f"{i * i} {i % 7} came by. {LINE}Then {i % 5} left, {i} stayed.") for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    met = repeated_passages._meet(repeated_passages._pack_stretches(docs, 1).toPandas(), 8)
+    assert met["split"].any() and met[met["open"]].groupby("block").size().max() <= 8
+    rows = repeated_passages.remove_repeats(docs, 8).collect()
+    assert Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in rows) == without_repeats(texts)
 
 
 def test_text_that_occurs_once_stays(spark):

@@ -11,10 +11,12 @@ count as equal when their names and 64-bit content hashes are.
    document is done.  Different stretches with one name may still share windows;
    then they also agree in the ``GRAM`` bytes on one side of the string that
    names them.  Those that do are looked at byte by byte.
-3. The differing stretches of each part of the names are put into a
-   run-compressed index (``run_length_index``), whose matching statistics give
-   the earliest document for every window.
-4. The finds return to their documents and the covered bytes are removed.
+3. The differing stretches are dealt, by name, into blocks of bounded size.  Each
+   block has a run-compressed index (``run_length_index``), whose matching
+   statistics give the earliest document for every window.
+4. Where a name has more than one block, the windows that are the earliest of
+   their block meet those of the other blocks.
+5. The finds return to their documents and the covered bytes are removed.
 
 Stretches that repeat within a chunk of documents are settled there, so a
 passage in a third of all documents reaches step 2 once per chunk.
@@ -22,6 +24,7 @@ passage in a third of all documents reaches step 2 once per chunk.
 
 from __future__ import annotations
 
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -36,14 +39,14 @@ SIZE, GRAM = 50, 16
 SPAN_GRAMS = SIZE - GRAM + 1
 #: Most windows in a stretch; longer ones are cut.
 STRETCH = 39
-#: Indexes for each part of the names.
-INDEX_PARTS = 8
+#: Most stretches in an index, which needs about a hundred times the memory of its strings.
+BLOCK_STRETCHES = 1 << 14
 #: Orders rows without a doc_id after all others.
 LAST = (1 << 63) - 1
 ENTRY = np.dtype([("name", "<u4"), ("content", "<u8"), ("at", "<u4"), ("n", "u1"), ("left", "<u2"), ("right", "<u2")])
 #: Side values of a stretch that has no such side, and of one whose name stands in it twice.
 NO_SIDE, TWICE = 0, 0xFFFF
-SPAN = np.dtype([("doc", "<i8"), ("key", "<i8"), ("at", "<i4"), ("n", "<i4"), ("name", "<i8"), ("open", "?")])
+SPAN = np.dtype([("doc", "<i8"), ("key", "<i8"), ("at", "<i4"), ("n", "<i4"), ("block", "<i8"), ("open", "?"), ("split", "?")])
 _MULTIPLY = np.uint64(0xD6E8FEB86659FD93)
 with np.errstate(over="ignore"):
     _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -166,11 +169,14 @@ def _pack_stretches(docs: DataFrame, n_parts: int) -> DataFrame:
     return map_chunks(_rows(docs).drop("doc_id"), make, "part int, documents binary, entries binary, done binary")
 
 
-SPAN_SCHEMA = "doc long, key long, at int, n int, name long, open boolean"
+SPAN_SCHEMA = "doc long, key long, at int, n int, block long, open boolean, split boolean"
 
 
-def _meet(packed: pd.DataFrame) -> pd.DataFrame:
-    """Stretches that stand in an earlier document, and those that must be compared by bytes."""
+def _meet(packed: pd.DataFrame, block_stretches: int) -> pd.DataFrame:
+    """Stretches that stand in an earlier document, and those that must be compared by bytes.
+
+    The latter (``open``) have a block; ``split`` says that their name has several.
+    """
     done = np.frombuffer(b"".join(packed["done"]), SPAN)
     entries = [np.frombuffer(e, ENTRY) for e in packed["entries"]]
     owner, key, at = [], [], []
@@ -193,7 +199,13 @@ def _meet(packed: pd.DataFrame) -> pd.DataFrame:
     keep = later | unclear
     found = np.zeros(keep.sum(), SPAN)
     found["doc"], found["key"], found["at"], found["n"] = owner[keep], key[keep], at[keep], rows["n"][keep]
-    found["name"], found["open"] = rows["name"][keep], unclear[keep]
+    found["open"] = unclear[keep]
+    name = rows["name"][unclear]
+    block = np.arange(len(name)) // block_stretches
+    starts = np.flatnonzero(_first(name))
+    sizes = np.diff(np.append(starts, len(name)))
+    found["block"][found["open"]] = int(packed["part"].iloc[0]) << 32 | block
+    found["split"][found["open"]] = np.repeat(block[starts] != block[starts + sizes - 1], sizes)
     return pd.DataFrame(np.concatenate([done, found]))
 
 
@@ -214,7 +226,10 @@ def _may_share(rows: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def _compare(frame: pd.DataFrame) -> pd.DataFrame:
-    """Runs of windows, among differing stretches, that stand in an earlier document."""
+    """Runs of windows, among a block's stretches, that stand in an earlier document.
+
+    The other windows of split names follow one by one with their bytes.
+    """
     texts = frame["text"].tolist()
     distinct = list(dict.fromkeys(texts))
     number = {t: i for i, t in enumerate(distinct)}
@@ -230,12 +245,17 @@ def _compare(frame: pd.DataFrame) -> pd.DataFrame:
     inside = np.arange(letters.shape[1]) < lengths[:, None]
     letters[(letters == 0) & inside] = 255
     earliest = RunLengthIndex(letters, lengths).least(first, SIZE)[:, :STRETCH]
-    covered = (earliest[which] < owner[:, None]) & (np.arange(STRETCH) < frame["n"].to_numpy()[:, None])
+    whole = np.arange(STRETCH) < frame["n"].to_numpy()[:, None]
+    covered = (earliest[which] < owner[:, None]) & whole
     edges = np.diff(np.pad(covered, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     row, start = np.nonzero(edges == 1)
     end = np.nonzero(edges == -1)[1]
+    left, place = np.nonzero(whole & ~covered & (frame["split"].to_numpy() == 1)[:, None])
+    windows = [texts[i][j : j + SIZE] for i, j in zip(left.tolist(), place.tolist())]
+    row, start, n = np.append(row, left), np.append(start, place), np.append(end - start, np.ones(len(left), int))
     return pd.DataFrame({
-        "doc": owner[row], "key": frame["key"].to_numpy()[row], "at": frame["at"].to_numpy()[row] + start, "n": end - start,
+        "doc": owner[row], "key": frame["key"].to_numpy()[row], "at": frame["at"].to_numpy()[row] + start, "n": n,
+        "window": pd.Series([None] * len(end) + windows, dtype=object),
     })
 
 
@@ -246,33 +266,38 @@ def _with_places(docs: DataFrame, places: DataFrame, *fields: str) -> DataFrame:
     return docs.join(lists, (docs["doc"] == F.col("place_doc")) & (docs["key"] == F.col("place_key")), "left").drop("place_doc", "place_key")
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
+def find_repeats(docs: DataFrame, block_stretches: int = BLOCK_STRETCHES) -> DataFrame:
     """doc, key, at and n: n windows from byte ``at`` of a document stand in an earlier one."""
     n_parts = shuffle_partitions(docs.sparkSession)
-    met = stored(_pack_stretches(docs, n_parts).groupBy("part").applyInPandas(_meet, SPAN_SCHEMA), "stretches")
+    packed = _pack_stretches(docs, n_parts).groupBy("part")
+    met = stored(packed.applyInPandas(lambda part: _meet(part, block_stretches), SPAN_SCHEMA), "stretches")
+    fields = ("doc", "key", "at", "n", "block", "split", "text")
 
     def make():
         def apply(rows):
             out = [
-                (doc, key, at, n, name, data[at : at + n + SIZE - 1])
+                (doc, key, at, n, block, split, data[at : at + n + SIZE - 1])
                 for doc, data, key, places in rows
-                for at, n, name in zip(*places)
+                for at, n, block, split in zip(*places)
             ]
-            yield dict(zip(("doc", "key", "at", "n", "name", "text"), zip(*out))) if out else {
-                k: [] for k in ("doc", "key", "at", "n", "name", "text")
-            }
+            yield dict(zip(fields, zip(*out))) if out else {k: [] for k in fields}
 
         return apply
 
-    unclear = _with_places(_rows(docs), met.where("open"), "at", "n", "name").where("all_at is not null")
-    unclear = unclear.select("doc", "data", "key", F.array("all_at", "all_n", "all_name").alias("places"))
-    texts = map_chunks(unclear, make, "doc long, key long, at int, n int, name long, text binary")
-    # Small parts: an index needs about a hundred times the memory of its strings.
-    compared = texts.groupBy(F.pmod("name", F.lit(INDEX_PARTS * n_parts)).alias("part")).applyInPandas(_compare, "doc long, key long, at int, n int")
-    return stored(met.where("not open").select("doc", "key", "at", "n").unionByName(compared), "repeats")
+    opened = met.where("open").withColumn("split", F.col("split").cast("int"))
+    unclear = _with_places(_rows(docs), opened, "at", "n", "block", "split").where("all_at is not null")
+    unclear = unclear.select("doc", "data", "key", F.array("all_at", "all_n", "all_block", "all_split").alias("places"))
+    texts = map_chunks(unclear, make, "doc long, key long, at int, n int, block long, split int, text binary")
+    compared = stored(texts.groupBy("block").applyInPandas(_compare, "doc long, key long, at int, n int, window binary"), "compared")
+
+    windows = compared.where("window is not null")
+    bounds = windows.groupBy("window").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where("earliest < latest")
+    across = windows.join(bounds, "window").where("doc > earliest")
+    found = (met.where("not open"), compared.where("window is null"), across)
+    return reduce(DataFrame.unionByName, (f.select("doc", "key", "at", "n") for f in found))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, block_stretches: int = BLOCK_STRETCHES) -> DataFrame:
     """Every document without its repeated passages.
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept
@@ -296,5 +321,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
         return apply
 
-    placed = _with_places(_rows(docs), find_repeats(docs), "at", "n")
+    placed = _with_places(_rows(docs), find_repeats(docs, block_stretches), "at", "n")
     return map_chunks(placed, make, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
