@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import encode_documents
+from tidemark.llm.centroids import cluster_vectors
 from tidemark.llm.corpus import read_table
 from tidemark.llm.exact_dedup import find_copies
+from tidemark.llm.filter_audit import audit_filters
+from tidemark.llm.grouped_packing import pack_tightly
 from tidemark.llm.near_duplicates import find_near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.personal_data import find_personal_data
@@ -91,3 +94,22 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     pieces = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every whole vector, its distance to the centroid, and how tight the clusters are."""
+    members, centroids = cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    about = centroids.select("cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+    return members.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quality filter removes at each step of every order, by source."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def tight_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document lies in the fewest sequences that hold them whole."""
+    pieces = pack_tightly(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
