@@ -25,6 +25,15 @@ def sequences(plan):
     return found, ranks
 
 
+def plain_best_fit(lengths, window):
+    """Sequences needed when the longest go first, each where it fits best."""
+    room = []
+    for length in sorted(lengths, reverse=True):
+        at = bisect_left(room, length)
+        insort(room, (room.pop(at) if at < len(room) else window) - length)
+    return len(room)
+
+
 @pytest.mark.parametrize("groups", [1, 3, 12])
 def test_plan_places_every_document_without_gaps(groups):
     rng = random.Random(groups)
@@ -44,11 +53,7 @@ def test_plan_places_every_document_without_gaps(groups):
 def test_configurations_save_sequences():
     # Longest first, the longer half goes in pairs and the shorter in threes; mixed, more sequences hold three.
     counts = {length: 20 for length in range(1000, 2000)}
-    room = []
-    for length in sorted(Counter(counts).elements(), reverse=True):
-        at = bisect_left(room, length)
-        insort(room, (room.pop(at) if at < len(room) else 4096) - length)
-    assert plan_sequences(counts, 4096, 48).sequences < 0.96 * len(room)
+    assert plan_sequences(counts, 4096, 48).sequences < 0.96 * plain_best_fit(Counter(counts).elements(), 4096)
     short = {length: 4096 // length for length in range(1, 900)} | {3000: 50, 4096: 7}
     assert plan_sequences(short, 4096, 12).sequences == -(-sum(n * c for n, c in short.items()) // 4096)
 
@@ -82,7 +87,7 @@ def test_packed_documents_hold_what_the_library_gives(docs, tokenizers_dir):
             assert offset == end
             end += length
         assert end <= 512
-    assert len(held) <= -(-sum(r.length for r in rows) // 512) + 1
+    assert len(held) <= plain_best_fit([r.length for r in rows], 512)
 
 
 def test_no_documents(no_docs, tokenizers_dir):
