@@ -34,6 +34,16 @@ def test_entries_are_typed_strictly(spark, tables):
     assert per_day == {d("2024-01-10"): (4, 1.5, 1), d("2024-01-11"): (0, 0.0, 0)}
 
 
+def test_only_whole_iso_text_is_a_date_or_time(spark, tables):
+    # made-up entries whose texts Spark would complete with today's date or cut short
+    texts = ["12:30", "2024-02-06 late", "2024", "2024-02", "2024-02-30", "2024-02-06T10:00:00.5+02:00", "2024-02-06", "T10:00"]
+    entries = [dict(E1, id=i, spent_at=t, created_at=t) for i, t in enumerate(texts)]
+    folder = tables(fetch_runs=[run(1, "acme", d("2024-01-15"), 60)], day_responses=[response(1, 1, "acme", 7, d("2024-01-10"), 200, body(entries))])
+    rows = {texts[r.entry_id]: r for r in jobs.day_entries(spark, folder).collect()}
+    assert {t: str(r.spent_at) for t, r in rows.items() if r.spent_at} == {"2024-02-06": "2024-02-06"}
+    assert {t: str(r.created_at) for t, r in rows.items() if r.created_at} == {"2024-02-06T10:00:00.5+02:00": "2024-02-06 08:00:00.500000"}
+
+
 def test_top_projects_ties_go_to_smaller_id(spark, tables):
     entries = [dict(E1, id=i, project_id=p, hours=h) for i, (p, h) in enumerate([(5, 2.0), (4, 2.0), (3, 1.0), (2, 1.0), (1, 0.5), (6, 0.1), (7, None)])]
     folder = tables(fetch_runs=[run(1, "acme", d("2024-01-15"), 60)], day_responses=[response(1, 1, "acme", 7, d("2024-01-10"), 200, body(entries))])

@@ -63,7 +63,7 @@ def test_whole_catalogs_are_stored(spark, tmp_path):
     assert spark.read.parquet(f"{out}/catalogs/*").count() == 3
 
 
-@pytest.mark.parametrize("roster", [(500, ROSTER), (200, b"<html>"), (None, None)])
+@pytest.mark.parametrize("roster", [(500, ROSTER), (200, b"<html>"), (None, None), (200, b'{"message": "no"}'), (200, None)])
 def test_nothing_is_written_without_a_roster(spark, tmp_path, roster):
     with pytest.raises(GateFailed):
         run_extract(runs(spark), service({snapshot("people"): roster}), str(tmp_path / "out"))

@@ -95,17 +95,26 @@ def json_type_name(v: Column) -> Column:
     )
 
 
-def canonical(v: Column, depth: int = 2) -> Column:
-    """Text of a value that ignores key order, spacing and number formatting.
+#: JSON text in pieces: strings, numbers, and all that stands between them.
+JSON_PIECES = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
 
-    Numbers compare by value, exactly where 38 digits can hold them, also
-    inside arrays and objects down to ``depth`` levels.  Deeper values use the
-    variant's JSON rendering, which orders object keys and drops spacing.
+
+def number_value(number: Column) -> Column:
+    """A JSON number's text as its significant digits and a power of ten, the same for equal values."""
+    whole, part = F.regexp_extract(number, "^-?([0-9]+)", 1), F.regexp_extract(number, "[.]([0-9]+)", 1)
+    power = F.coalesce(F.regexp_extract(number, "[eE][+]?(-?[0-9]+)", 1).try_cast("long"), F.lit(0))
+    digits = F.ltrim(F.concat(whole, part), F.lit("0"))
+    value = F.rtrim(digits, F.lit("0"))
+    power = power - F.length(part) + F.length(digits) - F.length(value)
+    sign = F.when(number.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.when(value == "", F.lit("0")).otherwise(F.concat(sign, value, F.lit("e"), power.cast("string")))
+
+
+def canonical(v: Column) -> Column:
+    """Text of a value that ignores key order, spacing and number formatting, at every depth.
+
+    The variant's JSON text has its keys in order and no spacing; numbers are
+    then replaced by their exact values, without rounding.
     """
-    exact = F.try_variant_get(v, "$", "decimal(38,18)").cast("string")
-    number = F.coalesce(exact, F.try_variant_get(v, "$", "double").cast("string"))
-    text = F.when(kind(v).isin(*NUMBER_KINDS), number)
-    if depth:
-        text = text.when(kind(v) == "ARRAY", F.to_json(F.transform(as_array(v), lambda e: canonical(e, depth - 1))))
-        text = text.when(kind(v) == "OBJECT", F.to_json(F.transform_values(as_object(v), lambda _, e: canonical(e, depth - 1))))
-    return text.otherwise(F.to_json(v))
+    pieces = F.regexp_extract_all(F.to_json(v), F.lit(JSON_PIECES), F.lit(0))
+    return F.array_join(F.transform(pieces, lambda p: F.when(p.rlike("^[0-9-]"), number_value(p)).otherwise(p)), "")

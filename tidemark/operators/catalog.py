@@ -7,6 +7,9 @@ each wrapped in one key such as {"project": {...}}.
 
 from __future__ import annotations
 
+import re
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,26 @@ def require_gates(gated: DataFrame) -> None:
         raise GateFailed(f"catalog fetch {row['doc_id']} of run {row['run_id']} failed its gate")
 
 
+GATE_MARK = "gate failed: "
+
+
+def gated(value: F.Column, passed: F.Column, what: F.Column) -> F.Column:
+    """``value``, unless its row fails the gate: then the job that computes it stops."""
+    return F.when(passed, value).otherwise(F.raise_error(F.concat(F.lit(GATE_MARK), what)).cast("string"))
+
+
+@contextmanager
+def gate_failures():
+    """Report a job that ``gated`` stopped as GateFailed."""
+    try:
+        yield
+    except Exception as error:
+        found = re.search(f"{GATE_MARK}(.*)", str(error))
+        if not found:
+            raise
+        raise GateFailed(found[1]) from error
+
+
 def snapshot_json_gate(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "account", "entity", J.is_valid_text(F.col("body")).alias("is_valid"))
 

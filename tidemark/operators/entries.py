@@ -27,6 +27,20 @@ ENTRY_COLS = (
 )
 
 
+ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+ISO_TIME = ISO_DATE + r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?"
+
+
+def iso_date(text: F.Column) -> F.Column:
+    """The date that the whole text states; null for any other text, which Spark might complete or cut."""
+    return F.try_to_date(F.when(text.rlike(rf"^{ISO_DATE}\z"), text))
+
+
+def iso_timestamp(text: F.Column) -> F.Column:
+    """The moment that the whole text states, in UTC unless it names an offset; null for any other text."""
+    return F.try_to_timestamp(F.when(text.rlike(rf"^{ISO_TIME}\z"), text))
+
+
 def entries_array(body: F.Column) -> F.Column:
     """The ``day_entries`` array of a body that is a JSON object, else null."""
     v = J.parse_bytes(body)
@@ -48,7 +62,6 @@ def positioned_entries(landed: DataFrame, *keep: str) -> DataFrame:
     def f(name: str) -> F.Column:
         return J.field(F.col("e"), name)
 
-    spent = J.json_string(f("spent_at"))
     return objs.select(
         "account",
         "user_id",
@@ -60,10 +73,10 @@ def positioned_entries(landed: DataFrame, *keep: str) -> DataFrame:
         J.json_int(f("task_id")).alias("task_id"),
         J.json_number(f("hours")).alias("hours"),
         J.json_string(f("notes")).alias("notes"),
-        F.try_to_date(spent).alias("spent_at"),
+        iso_date(J.json_string(f("spent_at"))).alias("spent_at"),
         J.json_bool(f("is_running")).alias("is_running"),
-        F.try_to_timestamp(J.json_string(f("created_at"))).alias("created_at"),
-        F.try_to_timestamp(J.json_string(f("updated_at"))).alias("updated_at"),
+        iso_timestamp(J.json_string(f("created_at"))).alias("created_at"),
+        iso_timestamp(J.json_string(f("updated_at"))).alias("updated_at"),
     )
 
 

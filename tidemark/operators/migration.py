@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.operators import legacy as L
+from tidemark.operators.entries import iso_date
 
 #: Consecutive slots of one folder that belong to one user.
 SLOTS_PER_USER = 60
@@ -34,7 +35,7 @@ def read_files(listing: DataFrame) -> DataFrame:
     day = J.json_string(J.field(F.col("v"), "for_day"))
     fields = parsed.select(
         "path", "folder", "account", "block", "modification_time",
-        F.try_to_date(F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day)).alias("day"),
+        iso_date(day).alias("day"),
         J.as_array(J.field(F.col("v"), "day_entries")).alias("entries"),
     )
     ids = F.array_distinct(F.array_compact(F.transform("entries", lambda e: J.json_int(J.field(e, "user_id")))))

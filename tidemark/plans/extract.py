@@ -83,17 +83,16 @@ def best_answers(log: DataFrame) -> DataFrame:
 def fetch_users(runs: DataFrame, fetch: Fetch, path: str) -> DataFrame:
     """Fetch the rosters of ``runs`` and write their distinct users.
 
-    Raises GateFailed before anything is written if a roster didn't arrive whole.
+    Every answer is checked by the write that uses it: unless all rosters came
+    with status 200 as JSON arrays, nothing is written and GateFailed is raised.
     """
-    rosters = fetch(snapshot_requests(runs, ROSTER)).persist()
-    try:
-        passed = R.is_ok(F.col("status")) & J.is_valid_bytes(F.col("body"))
-        C.require_gates(rosters.select(F.col("url").alias("doc_id"), "run_id", passed.alias("passed")))
-        elements = rosters.select("account", F.explode(F.from_json(F.col("body").cast("string"), ROSTER_ELEMENT)).alias("e"))
-        users = elements.select("account", F.col("e.user.id").alias("user_id")).where(F.col("user_id").isNotNull())
+    rosters = fetch(snapshot_requests(runs, ROSTER))
+    passed = R.is_ok(F.col("status")) & F.coalesce(J.as_array(J.parse_bytes(F.col("body"))).isNotNull(), F.lit(False))
+    body = C.gated(F.col("body").cast("string"), passed, F.concat(F.lit("roster fetch of run "), F.col("run_id")))
+    elements = rosters.select("account", F.explode(F.from_json(body, ROSTER_ELEMENT)).alias("e"))
+    users = elements.select("account", F.col("e.user.id").alias("user_id")).where(F.col("user_id").isNotNull())
+    with C.gate_failures():
         return write_table(users.distinct(), path)
-    finally:
-        rosters.unpersist()
 
 
 def refresh_catalogs(runs: DataFrame, fetch: Fetch, log_path: str, store_path: str) -> None:
