@@ -8,18 +8,21 @@ leaves thousands of tiny files.
 Parquet has no row-level upsert, so a keyed refresh merges the stored rows of
 the touched work_date partitions with the new candidates in a staging folder
 and then overwrites exactly those partitions (dynamic partition overwrite).
-Other partitions are not read or rewritten.  Staging lives below the shared
-folder of the cluster.
+Other partitions are not read or rewritten.  Spark removes a partition before
+the new one is in place, so the staged rows stay until all are: after a stop,
+the next start finishes the replacement from them.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import new_work_dir, unique_table_name
+from tidemark.session import new_work_dir, shared_dir, unique_table_name
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> DataFrame:
@@ -44,13 +47,49 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+class Replacements:
+    """Replaces parts of a table so that a stop midway loses nothing.
+
+    The new rows are first written below ``folder``.  Once complete they are the
+    record of what is to be done: ``apply`` puts them into the table and may be
+    repeated.  ``finish``, called before a table is used, applies what an earlier
+    run left.  A table has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema, partition_col: str, apply: Callable[[DataFrame], None]):
+        self.spark, self.folder, self.schema, self.partition_col, self.apply = spark, folder, schema, partition_col, apply
+
+    def replace(self, rows: DataFrame) -> None:
+        own = f"{self.folder}/{uuid.uuid4().hex}"
+        rows.hint("rebalance", self.partition_col).write.partitionBy(self.partition_col).parquet(own)
+        self.apply(self._staged(own, rows.columns))
+        fs, path = _file_system(self.spark, own)
+        fs.delete(path, True)
+
+    def finish(self) -> None:
+        fs, root = _file_system(self.spark, self.folder)
+        for found in fs.listStatus(root) if fs.exists(root) else []:
+            left = found.getPath().toString()
+            if path_exists(self.spark, f"{left}/_SUCCESS") and not path_exists(self.spark, f"{left}/_APPLIED"):
+                self.apply(self._staged(left))
+                fs.create(_file_system(self.spark, f"{left}/_APPLIED")[1]).close()
+
+    def _staged(self, folder: str, columns: list[str] | None = None) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(folder)
+        return rows.select(*columns) if columns else rows
+
+
 class VersionedTable:
     """A table that is replaced as a whole, version by version.
 
@@ -111,7 +150,10 @@ class LandedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.staging = new_work_dir(spark, "landed-staging")  # used again by every upsert
+        self.replacements = Replacements(
+            spark, f"{path}-replacing", self.SCHEMA, "work_date", lambda rows: overwrite_partitions(rows, path, "work_date")
+        )
+        self.replacements.finish()
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
@@ -128,9 +170,7 @@ class LandedTable:
             return
         touched = new_rows.select("work_date").distinct()
         stored = self.read().join(touched, "work_date", "left_semi")
-        merged = merge(stored.unionByName(new_rows))
-        merged.select(*self.COLS).hint("rebalance", "work_date").write.mode("overwrite").partitionBy("work_date").parquet(self.staging)
-        overwrite_partitions(self.spark.read.schema(self.SCHEMA).parquet(self.staging).select(*self.COLS), self.path, "work_date")
+        self.replacements.replace(merge(stored.unionByName(new_rows)).select(*self.COLS))
 
 
 def publish_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
@@ -151,7 +191,7 @@ class CatalogLandedTable:
     """The landed table as a managed catalog table partitioned by work_date.
 
     Upserts rewrite only the touched date partitions (dynamic partition
-    overwrite of a staged merge).  Retention rewrites only the dates that lose
+    overwrite of a staged merge, see Replacements).  Retention rewrites only the dates that lose
     rows and drops, through the catalog, the dates that lose all of them, so
     expiring old days never rewrites the rest of the table.
     """
@@ -166,29 +206,26 @@ class CatalogLandedTable:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
-        self.staging = new_work_dir(spark, "landed-staging")  # used again by every write
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({self.DDL}) USING parquet PARTITIONED BY (work_date)")
+        self.replacements = Replacements(spark, f"{shared_dir(spark)}/tidemark/replacing-{name}", self.DDL, "work_date", self._insert)
+        self.replacements.finish()
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def _insert(self, rows: DataFrame) -> None:
-        ordered = rows.select(*self.DATA_COLS, "work_date")
-        ordered.hint("rebalance", "work_date").write.mode("overwrite").parquet(self.staging)
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key, None)
         self.spark.conf.set(key, "dynamic")
         try:
-            self.spark.read.schema(ordered.schema).parquet(self.staging).select(*self.DATA_COLS, "work_date").write.insertInto(
-                self.name, overwrite=True
-            )
+            rows.select(*self.DATA_COLS, "work_date").write.insertInto(self.name, overwrite=True)
         finally:
             self.spark.conf.set(key, previous or "static")
 
     def upsert(self, new_winners: DataFrame, merge) -> None:
         touched = new_winners.select("work_date").distinct()
         stored = self.read().join(touched, "work_date", "left_semi")
-        self._insert(merge(stored.unionByName(new_winners.select(*stored.columns))))
+        self.replacements.replace(merge(stored.unionByName(new_winners.select(*stored.columns))))
 
     def trim(self, cutoffs: DataFrame) -> None:
         """Drop rows older than their account's cutoff date (``cutoffs``: account, cutoff).
@@ -203,7 +240,7 @@ class CatalogLandedTable:
         affected = per_date.where(F.col("n_expired") > 0)
         partial = affected.where(F.col("n_kept") > 0).select("work_date")
         kept = rows.where(~expired).join(partial, "work_date", "left_semi").drop("cutoff")
-        self._insert(kept)
+        self.replacements.replace(kept)
         empty = [r.work_date for r in affected.where(F.col("n_kept") == 0).select("work_date").collect()]
         if empty:
             specs = ", ".join(f"PARTITION (work_date = DATE'{d.isoformat()}')" for d in empty)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tidemark.functions import requests as R
 from tidemark.operators import refresh as RF
 from tidemark.session import stream_partitions
-from tidemark.sinks.tables import LandedTable, VersionedTable, path_exists, write_table
+from tidemark.sinks.tables import LandedTable, Replacements, VersionedTable, overwrite_partitions, path_exists, write_table
 from tidemark.sources.tables import DAY_RESPONSES
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,12 +71,12 @@ def merge_version(table: VersionedTable, updates: DataFrame, key_cols, batch_id:
     table.replace(updates, batch_id)
 
 
-def merge_keyed(spark: SparkSession, path: str, updates: DataFrame, key_cols, staging: str, partition_col: str) -> None:
+def merge_keyed(spark: SparkSession, path: str, updates: DataFrame, key_cols, partition_col: str) -> None:
     """Replace the rows of the keys present in ``updates`` in the table at ``path``.
 
     Only the partitions of ``partition_col`` (one of the key columns) that the
-    updates touch are read and rewritten, by dynamic partition overwrite; the
-    rest of the table is left alone, so a micro-batch costs what it touches.
+    updates touch are read and rewritten, so a micro-batch costs what it
+    touches.  After a stop midway, ``keyed_replacements(...).finish()`` completes the table.
     """
     keys = list(key_cols)
     if not path_exists(spark, path):
@@ -85,15 +85,11 @@ def merge_keyed(spark: SparkSession, path: str, updates: DataFrame, key_cols, st
     stored = spark.read.schema(updates.schema).parquet(path)
     stored = stored.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
     merged = stored.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates.select(*stored.columns))
-    merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .hint("rebalance", partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    keyed_replacements(spark, path, updates.schema, partition_col).replace(merged)
+
+
+def keyed_replacements(spark: SparkSession, path: str, schema, partition_col: str) -> Replacements:
+    return Replacements(spark, f"{path}-replacing", schema, partition_col, lambda rows: overwrite_partitions(rows, path, partition_col))
 
 
 # Landed table -----------------------------------------------------------------
@@ -208,10 +204,12 @@ def running_corrections(stream: DataFrame, runs: DataFrame, result_path: str, ch
     history_path = f"{result_path}-history"
     staging = f"{staging_root}/{uuid.uuid4().hex}"  # its folders are used again by every batch
     cands = RF.candidates(stream, runs).select(*key, *RF.ORDER, F.sha2(F.col("body"), 256).alias("digest"))
+    keyed_replacements(spark, history_path, cands.schema, "work_date").finish()
+    keyed_replacements(spark, result_path, CHANGE_SCHEMA, "work_date").finish()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = write_table(batch.distinct(), f"{staging}/new")
-        merge_keyed(spark, history_path, new, [*key, "response_id"], f"{staging}/history", "work_date")
+        merge_keyed(spark, history_path, new, [*key, "response_id"], "work_date")
         touched = new.select(*key).distinct()
         history = spark.read.schema(new.schema).parquet(history_path).join(touched, key, "left_semi")
         changes = change_points(history)
@@ -219,6 +217,6 @@ def running_corrections(stream: DataFrame, runs: DataFrame, result_path: str, ch
             listed = spark.read.schema(CHANGE_SCHEMA).parquet(result_path).select(*key).distinct().join(touched, key, "left_semi")
             gone = listed.join(changes.select(*key), key, "left_anti")
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        merge_keyed(spark, result_path, write_table(changes, f"{staging}/changes"), key, f"{staging}/result", "work_date")
+        merge_keyed(spark, result_path, write_table(changes, f"{staging}/changes"), key, "work_date")
 
     run_to_end(spark, cands.writeStream.foreachBatch(write), checkpoint)
