@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import dates as D
 from tidemark.functions import requests as R
+from tidemark.operators.ranking import position_within, running_total
 
 RUN_COLS = ("run_id", "account", "as_of", "num_days")
 
@@ -136,6 +137,26 @@ def fetch_schedule(runs: DataFrame, users: DataFrame, pause_seconds: int = PAUSE
     )
 
 
+def fair_schedule(
+    runs: DataFrame, users: DataFrame, turns: DataFrame, batch_size: int = 5, pause_seconds: int = PAUSE_SECONDS
+) -> DataFrame:
+    """One queue for the requests of all ``runs``, one run per account, in which the accounts take turns.
+
+    The queue takes every account's request 0, then every account's request 1,
+    and so on; ``turns`` (account, turn) numbers the accounts in ascending
+    order, with gaps or without.  Accounts without further requests drop out,
+    so one with n requests is done within n rounds, whatever the others ask
+    for.  The whole queue is sent in batches after a pause each.
+    """
+    asked = request_sequence(runs, users).join(runs.select("run_id", "account"), "run_id").join(turns, "account")
+    rounds = running_total(asked.groupBy("slot").agg(F.count(F.lit(1)).alias("n")), "slot", "n", "earlier").drop("n")
+    placed = position_within(asked, ["slot"], "turn", "place").join(rounds, "slot")
+    position = (F.col("earlier") + F.col("place")).cast("long")
+    return placed.select("run_id", "user_id", "work_date", "account", position.alias("position")).withColumn(
+        "send_after_s", (F.floor(F.col("position") / batch_size) + 1) * F.lit(pause_seconds).cast("long")
+    )
+
+
 def request_urls(runs: DataFrame, users: DataFrame) -> DataFrame:
     """Daily URLs of the grid plus the four snapshot URLs of every run."""
     grid = user_day_grid(runs, users, RUN_COLS + ("base_url",))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.operators import legacy as L
+from tidemark.operators import refresh as RF
 from tidemark.operators.entries import iso_date
 
 #: Consecutive slots of one folder that belong to one user.
@@ -74,3 +75,36 @@ def resolve_files(assigned: DataFrame, listing: DataFrame) -> DataFrame:
     return winners.join(listing.select("path", F.col("content").alias("body")), "path").select(
         "account", "user_id", "work_date", "path", "body", "n_files"
     )
+
+
+def compare_with_landed(files: DataFrame, responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Whether each file's document is the landed one of its account, user and date.
+
+    ``state`` is equal, outdated (an earlier answer), different or missing.
+    Bodies are compared byte for byte by their digests, so none is moved.
+    """
+    kept = files.select(*RF.LANDED_KEY, "path", F.sha2("body", 256).alias("file_digest"))
+    same = F.coalesce(F.col("digest") == F.col("file_digest"), F.lit(False))
+    known = (
+        RF.candidates(responses, runs)
+        .select(*RF.LANDED_KEY, *RF.ORDER, F.sha2("body", 256).alias("digest"))
+        .join(kept, list(RF.LANDED_KEY))
+        .groupBy(*RF.LANDED_KEY)
+        .agg(F.max(F.struct(*RF.ORDER, same.alias("same"))).alias("winner"), F.bool_or(same).alias("seen"))
+    )
+    state = (
+        F.when(F.col("winner").isNull(), "missing")
+        .when(F.col("winner.same"), "equal")
+        .when(F.col("seen"), "outdated")
+        .otherwise("different")
+    )
+    return kept.join(known, list(RF.LANDED_KEY), "left").select(
+        *RF.LANDED_KEY, "path", state.alias("state"), F.col("winner.run_id").alias("landed_run_id")
+    )
+
+
+def switch_report(compared: DataFrame) -> DataFrame:
+    """Per tenant: files by state, and whether the old extractor can be switched off."""
+    states = ("equal", "outdated", "different", "missing")
+    counts = compared.groupBy("account").agg(*[F.count_if(F.col("state") == s).alias(f"n_{s}") for s in states])
+    return counts.withColumn("ready", (F.col("n_different") == 0) & (F.col("n_missing") == 0))

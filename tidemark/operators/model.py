@@ -44,13 +44,16 @@ def failure_examples(responses: DataFrame, runs: DataFrame) -> DataFrame:
 PRIOR_REQUESTS = 100
 
 
-def tenant_odds(train: DataFrame) -> tuple[DataFrame, float]:
-    """Log odds of failure of each tenant in ``train``, and of all together for new tenants."""
-    tenants = train.groupBy("account").agg(F.count(F.lit(1)).alias("n"), F.sum("failed").alias("f"))
-    whole = tenants.agg(F.sum("f") + 0.5, F.sum("n") + 1).first()
+def group_odds(train: DataFrame, group: str, label: str, name: str, prior: float) -> tuple[DataFrame, float]:
+    """Log odds of ``label`` in each group of ``train``, as column ``name``, and those of all rows for new groups.
+
+    Each group's rate starts as that of all, weighing as much as ``prior`` rows.
+    """
+    groups = train.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("f"))
+    whole = groups.agg(F.sum("f") + 0.5, F.sum("n") + 1).first()
     rate = whole[0] / whole[1]
-    p = (F.col("f") + PRIOR_REQUESTS * rate) / (F.col("n") + PRIOR_REQUESTS)
-    return tenants.select("account", F.log(p / (1 - p)).alias("odds")), math.log(rate / (1 - rate))
+    p = (F.col("f") + prior * rate) / (F.col("n") + prior)
+    return groups.select(group, F.log(p / (1 - p)).alias(name)), math.log(rate / (1 - rate))
 
 
 def failure_model() -> Pipeline:
@@ -74,10 +77,10 @@ def fetch_failure_model(responses: DataFrame, runs: DataFrame, split_date: dt.da
     if train.isEmpty():
         # Nothing to learn from: every later request gets an uninformative 0.5.
         return test.select("response_id", F.lit(0.5).alias("p_fail"))
-    odds, usual = tenant_odds(train)
+    odds, usual = group_odds(train, "account", "failed", "tenant_odds", PRIOR_REQUESTS)
 
     def with_odds(rows: DataFrame) -> DataFrame:
-        return rows.join(odds, "account", "left").withColumn("tenant_odds", F.coalesce("odds", F.lit(usual)))
+        return rows.join(odds, "account", "left").fillna(usual, ["tenant_odds"])
 
     scored = failure_model().fit(with_odds(train)).transform(with_odds(test))
     return scored.select("response_id", vector_to_array("probability")[1].alias("p_fail"))

@@ -76,3 +76,56 @@ def top_k_within(
         .withColumn(rank_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col(rank_col) <= k)
     )
+
+
+def running_total(df: DataFrame, order_col: str, value_col: str, out_col: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Sum of ``value_col`` over all rows before each row, by a unique integer column.
+
+    Sums run inside blocks of ``block`` consecutive order values; only the
+    blocks' totals, one row each, are summed in a single task.
+    """
+    blocked = df.withColumn("_rt_block", F.floor(F.col(order_col) / F.lit(block)).cast("long"))
+    earlier = Window.orderBy("_rt_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocked.groupBy("_rt_block").agg(F.sum(value_col).alias("_rt_sum"))
+    starts = totals.select("_rt_block", F.coalesce(F.sum("_rt_sum").over(earlier), F.lit(0)).alias("_rt_start"))
+    inside = Window.partitionBy("_rt_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = blocked.withColumn("_rt_local", F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
+    return local.join(starts, "_rt_block").withColumn(out_col, F.col("_rt_start") + F.col("_rt_local")).drop(
+        "_rt_block", "_rt_start", "_rt_local"
+    )
+
+
+#: Ranges of values that one pass of ``first_rows`` counts.
+RANGES = 1000
+
+
+def first_rows(df: DataFrame, k: int, order: Sequence[Column]) -> Column:
+    """A condition that holds for exactly the first ``k`` rows of ``df`` by the integers ``order``.
+
+    Together they must tell all rows apart.  Nothing is sorted: the last row to
+    take is searched for, one column after the other, by counting the rows in
+    ever smaller ranges of values.  Each pass reads ``df`` and brings at most
+    ``RANGES`` counts to the driver.
+    """
+    rest = df.select(*[c.cast("decimal(20,0)").alias(f"c{i}") for i, c in enumerate(order)])
+    last = []
+    for i in range(len(order)):
+        low, high, n = rest.agg(F.min(f"c{i}"), F.max(f"c{i}"), F.count(F.lit(1))).first()
+        if k <= 0 or n <= k:
+            break
+        low, high = int(low), int(high)
+        while low < high:
+            width = (high - low) // RANGES + 1
+            ranges = rest.where(F.col(f"c{i}").between(low, high)).groupBy(F.expr(f"(c{i} - {low}BD) div {width}").alias("r"))
+            for r, n in sorted(ranges.count().collect()):
+                if n >= k:
+                    break
+                k -= n
+            low, high = low + r * width, min(high, low + (r + 1) * width - 1)
+        last.append(low)
+        rest = rest.where(F.col(f"c{i}") == low)
+    if k <= 0:
+        return F.lit(False)
+    if not last:
+        return F.lit(True)
+    return F.struct(*[c.cast("decimal(20,0)") for c in order[: len(last)]]) <= F.struct(*[F.lit(v).cast("decimal(20,0)") for v in last])

@@ -8,6 +8,8 @@ lost later does not re-run the upstream work.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +25,12 @@ from tidemark.operators import legacy as L
 from tidemark.operators import migration as M
 from tidemark.operators import refresh as RF
 from tidemark.operators import responses as RS
+from tidemark.operators import retry as RT
 from tidemark.operators import roster as RO
 from tidemark.operators.fetch import partitioned_fetch
 from tidemark.plans.context import Extract
 from tidemark.session import new_work_dir, unique_table_name
+from tidemark.sinks.archive import BodyArchive
 from tidemark.sinks.log import append_answers, next_response_id
 from tidemark.sinks.tables import CatalogLandedTable, LandedTable, VersionedTable, path_exists, publish_table, write_table
 
@@ -87,6 +91,46 @@ def body_json_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return flags
 
 
+def body_archive(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Archive all successful day documents, each distinct body once, and check that all come back.
+
+    Each tenant's latest run is added after the others, as it would arrive.
+    """
+    log = Extract(spark, tables_dir).responses
+    archive = BodyArchive(spark, _out(spark, "body-archive", archive_path))
+    latest = log.groupBy("account").agg(F.max("run_id").alias("run_id"))
+    archive.add(log.join(latest, ["account", "run_id"], "left_anti"))
+    archive.add(log.join(latest, ["account", "run_id"], "left_semi"))
+    lost = archive.differences(log).count()
+    if lost:
+        raise RuntimeError(f"{lost} archived responses differ from the log")
+    return archive.contents()
+
+
+#: Runs from this date on wait for their retries; earlier ones teach the chances.
+RETRY_SPLIT = dt.date(2024, 2, 26)
+
+
+def budgeted_retry(
+    spark: SparkSession, tables_dir: str, split: dt.date = RETRY_SPLIT, share: float = 0.2, out_dir: str | None = None
+) -> DataFrame:
+    """The failed requests of recent runs, with those to send again if only ``share`` of them can be."""
+    x = Extract(spark, tables_dir)
+    out = _out(spark, "budgeted-retry", out_dir)
+    failed = write_table(RT.failed_requests(x.responses, x.runs, x.user_ids), f"{out}/failed")
+    chances = write_table(RT.retry_chances(failed, split), f"{out}/chances")
+    return RT.within_budget(chances, int(chances.count() * share))
+
+
+def fair_fetch_schedule(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When to send each request of all tenants' latest runs, if they share one rate cap fairly."""
+    x = Extract(spark, tables_dir)
+    latest = G.latest_runs(x.runs)
+    in_order = latest.select("account").orderBy("account").withColumn("turn", F.monotonically_increasing_id())
+    turns = write_table(in_order, f"{_out(spark, 'fair-schedule', out_dir)}/turns")
+    return G.fair_schedule(latest, x.users, turns)
+
+
 # Catalog snapshots ---------------------------------------------------------
 
 
@@ -195,6 +239,20 @@ def migrate_legacy_files(spark: SparkSession, tables_dir: str, out_dir: str | No
     return write_table(M.resolve_files(assigned, x.entry_files), f"{out}/landed", ("work_date",))
 
 
+def cutover_check(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare the legacy files with the landed documents before the old extractor is switched off.
+
+    Also written: ``tenants``, with who can be switched over, and
+    ``migration/set_aside``, the files that can't be compared.
+    """
+    x = Extract(spark, tables_dir)
+    out = _out(spark, "cutover-check", out_dir)
+    files = migrate_legacy_files(spark, tables_dir, f"{out}/migration")
+    compared = write_table(M.compare_with_landed(files, x.responses, x.runs), f"{out}/compared")
+    write_table(M.switch_report(compared), f"{out}/tenants")
+    return compared
+
+
 def combine_entry_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gather numbered day documents from the landing listing into one table."""
     x = Extract(spark, tables_dir)
