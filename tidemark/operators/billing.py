@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,32 +13,97 @@ from tidemark.operators.entries import positioned_entries
 from tidemark.operators.roster import full_name
 
 
-def timesheet(landed: DataFrame, people: DataFrame, projects: DataFrame, clients: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Every current time entry with its person, project, client and task named.
+TIMESHEET_KEY = ["account", "user_id", "work_date", "entry_pos"]
+TIMESHEET_VALUES = [
+    "entry_id", "person", "project_id", "project_name", "client_id", "client_name", "task_id", "task_name", "billable", "hours", "notes",
+]
+
+
+@dataclass
+class Names:
+    """What names the parts of time entries, with one row per person, project and task of an account."""
+
+    persons: DataFrame
+    projects: DataFrame
+    tasks: DataFrame
+
+    @classmethod
+    def of(cls, people: DataFrame, records: DataFrame) -> Names:
+        """Names from the roster and the current records of all catalogs."""
+        projects, clients, tasks = (records.where(F.col("entity") == e) for e in ("projects", "clients", "tasks"))
+        persons = (
+            people.where(F.col("user.id").isNotNull())
+            .groupBy("account", F.col("user.id").alias("user_id"))
+            .agg(F.min_by(full_name(F.col("user.first_name"), F.col("user.last_name")), "roster_pos").alias("person"))
+        )
+        clients = clients.select("account", F.col("record_id").alias("client_id"), F.col("name").alias("client_name"))
+        projects = projects.select(
+            "account", F.col("record_id").alias("project_id"), F.col("name").alias("project_name"), "client_id", "billable"
+        )
+        tasks = tasks.select("account", F.col("record_id").alias("task_id"), F.col("name").alias("task_name"))
+        return cls(persons, projects.join(clients, ["account", "client_id"], "left"), tasks)
+
+    def add_to(self, entries: DataFrame) -> DataFrame:
+        """No entry is dropped or multiplied; what is unknown stays null."""
+        return (
+            entries.join(self.persons, ["account", "user_id"], "left")
+            .join(self.projects, ["account", "project_id"], "left")
+            .join(self.tasks, ["account", "task_id"], "left")
+            .select(*TIMESHEET_KEY, *TIMESHEET_VALUES)
+        )
+
+
+def timesheet(landed: DataFrame, names: Names) -> DataFrame:
+    """Every current time entry with its person, project, client and task named."""
+    return names.add_to(positioned_entries(landed))
+
 
-    Each lookup has one row per key, so entries are neither dropped nor
-    multiplied; what is unknown stays null.
+def changed_documents(responses: DataFrame, runs: DataFrame, new_runs: DataFrame) -> DataFrame:
+    """The landed documents that ``new_runs`` (run_id) changed, with their bodies.
+
+    Old and new winners are compared by digest; only bodies that differ are fetched.
     """
-    persons = (
-        people.where(F.col("user.id").isNotNull())
-        .groupBy("account", F.col("user.id").alias("user_id"))
-        .agg(F.min_by(full_name(F.col("user.first_name"), F.col("user.last_name")), "roster_pos").alias("person"))
+    state = F.struct(*RF.ORDER, "digest")
+    known = RF.candidates(responses, runs).select(*RF.LANDED_KEY, *RF.ORDER, F.sha2("body", 256).alias("digest"))
+    winners = (
+        known.join(new_runs.select("run_id", F.lit(True).alias("new")), "run_id", "left")
+        .groupBy(*RF.LANDED_KEY)
+        .agg(F.max(state).alias("now"), F.max(F.when(F.col("new").isNull(), state)).alias("before"))
+        .where(~F.col("now.digest").eqNullSafe(F.col("before.digest")))
+        .select(F.col("now.response_id").alias("response_id"))
     )
-    named_clients = clients.select("account", F.col("record_id").alias("client_id"), F.col("name").alias("client_name"))
-    named_projects = projects.select(
-        "account", F.col("record_id").alias("project_id"), F.col("name").alias("project_name"), "client_id", "billable"
-    ).join(named_clients, ["account", "client_id"], "left")
-    named_tasks = tasks.select("account", F.col("record_id").alias("task_id"), F.col("name").alias("task_name"))
-    return (
-        positioned_entries(landed)
-        .join(persons, ["account", "user_id"], "left")
-        .join(named_projects, ["account", "project_id"], "left")
-        .join(named_tasks, ["account", "task_id"], "left")
-        .select(
-            "account", "user_id", "work_date", "entry_pos", "entry_id", "person", "project_id", "project_name",
-            "client_id", "client_name", "task_id", "task_name", "billable", "hours", "notes",
-        )
+    return responses.join(winners, "response_id").dropDuplicates(["response_id"]).select(*RF.LANDED_KEY, "body")
+
+
+def _differing(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """Keys whose rows aren't the same in both tables."""
+    after = after.select(*before.columns)
+    return before.subtract(after).union(after.subtract(before)).select(*key).distinct()
+
+
+def timesheet_changes(stored: DataFrame, documents: DataFrame, before: Names, after: Names) -> DataFrame:
+    """What changed documents and names change in the timesheet ``stored``: its key, the change and the new values.
+
+    Only entries of ``documents`` and of renamed projects, clients or tasks are
+    looked at; the roster is taken to be the same.
+    """
+    changed = documents.select(*RF.LANDED_KEY)
+    projects = _differing(before.projects, after.projects, ["account", "project_id"])
+    tasks = _differing(before.tasks, after.tasks, ["account", "task_id"])
+    rest = stored.join(changed, list(RF.LANDED_KEY), "left_anti")
+    renamed = (
+        rest.join(projects.withColumn("p", F.lit(True)), ["account", "project_id"], "left")
+        .join(tasks.withColumn("t", F.lit(True)), ["account", "task_id"], "left")
+        .where("p OR t")
     )
+    old = stored.join(changed, list(RF.LANDED_KEY), "left_semi").unionByName(renamed.select(*stored.columns))
+    entries = [*TIMESHEET_KEY, "entry_id", "project_id", "task_id", "hours", "notes"]
+    new = after.add_to(positioned_entries(documents).select(*entries).unionByName(renamed.select(*entries)))
+
+    values = F.struct(*TIMESHEET_VALUES)
+    both = old.select(*TIMESHEET_KEY, values.alias("old")).join(new.select(*TIMESHEET_KEY, values.alias("new")), TIMESHEET_KEY, "full")
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(*TIMESHEET_KEY, change.alias("change"), "new.*")
 
 
 def closing_runs(runs: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def read_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def assign_users(files: DataFrame) -> DataFrame:
-    """Add user_id: the file's only one or, if it has none, the only one of its slots; else null."""
+def with_slot_users(files: DataFrame) -> DataFrame:
+    """Add only_id: the only user whom the readable files of the same slots name, or null."""
     only = (
         files.select("folder", "block", F.explode("user_ids").alias("id"))
         .groupBy("folder", "block")
@@ -57,9 +57,14 @@ def assign_users(files: DataFrame) -> DataFrame:
         .where(F.col("only_id") == F.col("last_id"))
         .drop("last_id")
     )
+    return files.join(only, ["folder", "block"], "left")
+
+
+def assign_users(files: DataFrame) -> DataFrame:
+    """Add user_id: the file's only one or, if it has none, the only one of its slots; else null."""
     n = F.size("user_ids")
     user = F.when(n == 1, F.get("user_ids", F.lit(0))).when(n == 0, F.col("only_id"))
-    return files.join(only, ["folder", "block"], "left").withColumn("user_id", F.when(F.col("account").isNotNull(), user))
+    return with_slot_users(files).withColumn("user_id", F.when(F.col("account").isNotNull(), user))
 
 
 def resolve_files(assigned: DataFrame, listing: DataFrame) -> DataFrame:

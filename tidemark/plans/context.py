@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
+from tidemark.operators import billing as B
 from tidemark.operators import catalog as C
 from tidemark.operators import refresh as RF
 from tidemark.operators import roster as RO
@@ -15,6 +16,20 @@ from tidemark.session import use_utc
 from tidemark.sources.tables import Tables
 
 
+def catalog_records(docs: DataFrame) -> DataFrame:
+    """Latest records of every catalog in ``docs`` with the fields reports use."""
+    inner = F.col("inner")
+    return C.latest_records(docs).select(
+        "account",
+        "entity",
+        "record_id",
+        J.json_string(J.field(inner, "name")).alias("name"),
+        J.json_bool(J.field(inner, "active")).alias("active"),
+        J.json_int(J.field(inner, "client_id")).alias("client_id"),
+        J.json_bool(J.field(inner, "billable")).alias("billable"),
+    )
+
+
 class Extract:
     """The extract's tables in one folder plus the derived inputs most jobs share."""
 
@@ -66,15 +81,11 @@ class Extract:
         """Landed (account, user_id, work_date) keys and winning run_id, without bodies."""
         return RF.landed_keys(self.responses, self.runs)
 
+    @cached_property
+    def names(self) -> B.Names:
+        """What names the parts of time entries."""
+        return B.Names.of(self.people, catalog_records(self.docs))
+
     def catalog(self, entity: str) -> DataFrame:
         """Latest records of one catalog entity with the fields reports use."""
-        recs = C.latest_records(self.docs.where(F.col("entity") == entity))
-        inner = F.col("inner")
-        return recs.select(
-            "account",
-            "record_id",
-            J.json_string(J.field(inner, "name")).alias("name"),
-            J.json_bool(J.field(inner, "active")).alias("active"),
-            J.json_int(J.field(inner, "client_id")).alias("client_id"),
-            J.json_bool(J.field(inner, "billable")).alias("billable"),
-        )
+        return catalog_records(self.docs.where(F.col("entity") == entity)).drop("entity")

@@ -19,6 +19,8 @@ from tidemark.operators import audit as A
 from tidemark.operators import billing as B
 from tidemark.operators import catalog as C
 from tidemark.operators import entries as E
+from tidemark.operators import erasure as ER
+from tidemark.operators import forecast as FC
 from tidemark.operators import grid as G
 from tidemark.operators import history as H
 from tidemark.operators import legacy as L
@@ -28,11 +30,19 @@ from tidemark.operators import responses as RS
 from tidemark.operators import retry as RT
 from tidemark.operators import roster as RO
 from tidemark.operators.fetch import partitioned_fetch
-from tidemark.plans.context import Extract
+from tidemark.plans.context import Extract, catalog_records
 from tidemark.session import new_work_dir, unique_table_name
 from tidemark.sinks.archive import BodyArchive
 from tidemark.sinks.log import append_answers, next_response_id
-from tidemark.sinks.tables import CatalogLandedTable, LandedTable, VersionedTable, path_exists, publish_table, write_table
+from tidemark.sinks.tables import (
+    CatalogLandedTable,
+    LandedTable,
+    TimesheetTable,
+    VersionedTable,
+    path_exists,
+    publish_table,
+    write_table,
+)
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -224,7 +234,72 @@ def publish_landed_entries(spark: SparkSession, tables_dir: str, table_name: str
 def load_timesheet_table(spark: SparkSession, tables_dir: str, table_name: str = "tidemark_timesheet") -> DataFrame:
     """Replace the reporting table of all current time entries, with everything in them named."""
     x = Extract(spark, tables_dir)
-    return publish_table(B.timesheet(x.landed, x.people, x.catalog("projects"), x.catalog("clients"), x.catalog("tasks")), table_name)
+    return publish_table(B.timesheet(x.landed, x.names), table_name)
+
+
+def update_timesheet_table(
+    spark: SparkSession, tables_dir: str, table_name: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Bring the reporting table up to date after each tenant's latest run; returns what changed.
+
+    A new table first gets the entries of all earlier runs.  The changes are
+    stored before they are carried out, and only dates that have one are rewritten.
+    """
+    x = Extract(spark, tables_dir)
+    latest = G.latest_runs(x.runs).select("run_id")
+
+    def earlier(rows: DataFrame) -> DataFrame:
+        return rows.join(latest, "run_id", "left_anti")
+
+    table = TimesheetTable(spark, table_name or unique_table_name("tidemark_timesheet_current"))
+    out = _out(spark, "timesheet-update", out_dir)
+    before, after = (
+        B.Names.of(x.people, write_table(catalog_records(docs), f"{out}/{name}"))
+        for name, docs in {"records_before": earlier(x.docs), "records": x.docs}.items()
+    )
+    if table.read().isEmpty():
+        table.load(B.timesheet(RF.keyed_refresh(earlier(x.responses), earlier(x.runs)), before))
+    documents = write_table(B.changed_documents(x.responses, x.runs, latest), f"{out}/documents")
+    changes = write_table(B.timesheet_changes(table.entries(), documents, before, after), f"{out}/changes")
+    table.apply(changes)
+    return changes
+
+
+#: The last date whose runs the forecast knows.
+FORECAST_DATE = dt.date(2024, 2, 11)
+
+
+def late_hours_forecast(
+    spark: SparkSession, tables_dir: str, last_date: dt.date = FORECAST_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Hours of recent days as known on ``last_date`` and as expected once everyone has logged their time."""
+    x = Extract(spark, tables_dir)
+    runs = x.runs.where(F.col("as_of") <= F.lit(last_date))
+    changes = write_table(FC.hour_changes(x.responses, runs), f"{_out(spark, 'late-hours', out_dir)}/changes")
+    return FC.late_hours_forecast(changes, runs)
+
+
+def erase_people(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Erase everyone who is inactive from all stores and return what was erased.
+
+    The remaining people, day_responses and entry_files are written under their
+    names, otherwise unchanged, with the landed documents of those who remain.
+    The job fails if anything of the erased is left there.
+    """
+    x = Extract(spark, tables_dir)
+    out = _out(spark, "erase-people", out_dir)
+    gone = write_table(ER.inactive_people(x.people, x.responses), f"{out}/erased_people")
+    erased = write_table(ER.stored_items(x.people, x.responses, x.entry_files, gone), f"{out}/erased")
+    people = ER.roster_people(x.people).join(gone, ER.PERSON, "left_anti").select(*x.people.columns)
+    people = write_table(people, f"{out}/people.parquet")
+    log = write_table(x.responses.join(gone, ER.PERSON, "left_anti").select(*x.responses.columns), f"{out}/day_responses.parquet")
+    paths = erased.where("store = 'entry_files'").select(F.col("item").alias("path"))
+    files = write_table(x.entry_files.join(paths, "path", "left_anti").select(*x.entry_files.columns), f"{out}/entry_files.parquet")
+    landed = write_table(RF.keyed_refresh(log, x.runs), f"{out}/landed", ("work_date",))
+    left = ER.stored_items(people, log, files, gone).count() + landed.join(gone, ER.PERSON, "left_semi").count()
+    if left:
+        raise RuntimeError(f"{left} items of erased people are left")
+    return erased
 
 
 # Legacy folders ------------------------------------------------------------

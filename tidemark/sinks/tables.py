@@ -187,21 +187,13 @@ def publish_table(df: DataFrame, name: str, location: str | None = None) -> Data
     return spark.table(name)
 
 
-class CatalogLandedTable:
-    """The landed table as a managed catalog table partitioned by work_date.
+class DatedTable:
+    """A managed catalog table partitioned by work_date, of which whole dates are replaced (see Replacements).
 
-    Upserts rewrite only the touched date partitions (dynamic partition
-    overwrite of a staged merge, see Replacements).  Retention rewrites only the dates that lose
-    rows and drops, through the catalog, the dates that lose all of them, so
-    expiring old days never rewrites the rest of the table.
+    ``DDL`` names the columns; work_date comes last.
     """
 
-    KEY = ("account", "user_id", "work_date")
-    DATA_COLS = ("account", "user_id", "run_id", "attempt", "response_id", "as_of", "body")
-    DDL = (
-        "account STRING, user_id BIGINT, run_id BIGINT, attempt INT, response_id BIGINT, as_of DATE, body BINARY, "
-        "work_date DATE"
-    )
+    DDL: str
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
@@ -218,10 +210,25 @@ class CatalogLandedTable:
         previous = self.spark.conf.get(key, None)
         self.spark.conf.set(key, "dynamic")
         try:
-            rows.select(*self.DATA_COLS, "work_date").write.insertInto(self.name, overwrite=True)
+            rows.select(*self.read().columns).write.insertInto(self.name, overwrite=True)
         finally:
             self.spark.conf.set(key, previous or "static")
 
+
+class CatalogLandedTable(DatedTable):
+    """The landed table as a catalog table.
+
+    Retention rewrites only the dates that lose rows and drops, through the
+    catalog, the dates that lose all of them, so expiring old days never
+    rewrites the rest of the table.
+    """
+
+    KEY = ("account", "user_id", "work_date")
+    DDL = (
+        "account STRING, user_id BIGINT, run_id BIGINT, attempt INT, response_id BIGINT, as_of DATE, body BINARY, "
+        "work_date DATE"
+    )
+
     def upsert(self, new_winners: DataFrame, merge) -> None:
         touched = new_winners.select("work_date").distinct()
         stored = self.read().join(touched, "work_date", "left_semi")
@@ -247,12 +254,38 @@ class CatalogLandedTable:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
 
-def publish_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Replace a table in an external SQL database over JDBC.
+class TimesheetTable(DatedTable):
+    """The reporting table of time entries, updated date by date.
 
-    ``truncate`` keeps the target's definition and grants while replacing its
-    rows; ``numPartitions`` bounds concurrent connections to the database.
+    SQL users see it under ``view``.  The table below it holds one more row for
+    each date ever written, without an entry, so that a date that loses all
+    its entries can be replaced like any other.
     """
-    opts = {"truncate": "true", "numPartitions": "8"}
-    opts.update(properties or {})
-    df.write.mode("overwrite").options(**opts).jdbc(url, table)
+
+    KEY = ["account", "user_id", "work_date", "entry_pos"]
+    DDL = (
+        "account STRING, user_id BIGINT, entry_pos INT, entry_id BIGINT, person STRING, project_id BIGINT, project_name STRING, "
+        "client_id BIGINT, client_name STRING, task_id BIGINT, task_name STRING, billable BOOLEAN, hours DOUBLE, notes STRING, "
+        "work_date DATE"
+    )
+
+    def __init__(self, spark: SparkSession, view: str):
+        super().__init__(spark, f"{view}_rows")
+        self.view = view
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {self.name} WHERE entry_pos IS NOT NULL")
+
+    def entries(self) -> DataFrame:
+        return self.spark.table(self.view)
+
+    def load(self, entries: DataFrame) -> None:
+        """Put ``entries`` in place of those of the same dates."""
+        dates = entries.select("work_date").distinct()
+        self.replacements.replace(entries.unionByName(dates, allowMissingColumns=True))
+
+    def apply(self, changes: DataFrame) -> None:
+        """Carry out stored ``changes``: key, change (insert, update or delete) and new values."""
+        dates = changes.select("work_date").distinct()
+        kept = self.read().join(dates, "work_date", "left_semi").join(changes.select(*self.KEY), self.KEY, "left_anti")
+        new = changes.where("change <> 'delete'").drop("change")
+        marks = dates.join(kept.where("entry_pos IS NULL").select("work_date"), "work_date", "left_anti")
+        self.replacements.replace(kept.unionByName(new).unionByName(marks, allowMissingColumns=True))
