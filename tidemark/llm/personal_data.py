@@ -3,9 +3,10 @@
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 Mentions that no pattern takes, such as a phone number repeated without its
 country code, are found by the field.  Its nodes are the words with a digit or
-an ``@``.  Neighbouring nodes share a potential, and so do distant ones that
-repeat the same digits or mailbox; loopy message passing makes their labels
-agree across the document.  The weights are learned from the patterns' own
+an ``@``.  Neighbouring nodes share a potential.  All mentions of the same digits
+or mailbox hang on one shared node, however far apart they are, and loopy
+message passing gives them one label across the document: that of the patterns
+if these found any of them.  The weights are learned from the patterns' own
 finds by pseudo-likelihood.
 """
 
@@ -24,7 +25,8 @@ from tidemark.llm.logistic import fit_logistic
 KINDS = ("email", "ip", "card", "phone", "other")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 MAILBOX = re.compile(r"[A-Za-z0-9._%+-]+\Z")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Starts only where a run of digits does, so a long run is read once.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NODE = re.compile(r"[0-9@]")
@@ -33,6 +35,8 @@ CUES = re.compile(r"(?i)(mail|phone|tel|call|fax|card|visa|account|contact|addre
 SPACE = " \t\n\r\x0b\x0c"
 #: About as many documents as the field's weights are learned from.
 TRAINING_DOCUMENTS = 5_000
+#: Log odds by which a mention and the shared node of its key agree.
+SAME = 12.0
 #: A node outside the patterns' finds needs this probability.
 SURE = 0.9
 
@@ -126,23 +130,46 @@ def graph(text: str, base: list[Span]):
     return places, np.array([f for f, _ in described]), np.array(taken, bool), chain, skip
 
 
-def marginals(unary: np.ndarray, edges: np.ndarray, weight: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Probability of label 1 for nodes with log odds ``unary``; ``weight`` rewards equal labels on an edge."""
+def marginals(unary: np.ndarray, edges: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Probability of label 1 for nodes with log odds ``unary``; ``weight`` rewards equal labels on an edge.
+
+    Messages go round until they stay the same.  Their steps shrink slowly, so
+    that this ends on graphs where they would swing for ever.
+    """
     if not len(edges):
-        return 1 / (1 + np.exp(-unary))
+        return 1 / (1 + np.exp(-np.clip(unary, -30, 30)))
     source, target = np.concatenate([edges, edges[:, ::-1]]).T
     strength = np.tanh(np.concatenate([weight, weight]) / 2)
     back = np.concatenate([np.arange(len(edges)) + len(edges), np.arange(len(edges))])
-    sent = np.zeros(len(source))
-    for _ in range(rounds):
+    sent, step, change = np.zeros(len(source)), 0.5, 1.0
+    while change > 1e-4:
         total = unary + np.bincount(target, sent, len(unary))
         new = 2 * np.arctanh(strength * np.tanh(np.clip(total[source] - sent[back], -30, 30) / 2) * 0.999999)
-        if np.abs(new - sent).max() < 1e-3:
-            break
-        sent = (sent + new) / 2
+        change = step * np.abs(new - sent).max()
+        sent += step * (new - sent)
+        step *= 0.995
     return 1 / (1 + np.exp(-np.clip(unary + np.bincount(target, sent, len(unary)), -30, 30)))
 
 
+def shared_nodes(skip: list[tuple[int, int]], taken: np.ndarray) -> tuple[list[tuple[int, int]], list[float]]:
+    """Edges from all mentions of a key to its shared node, and the log odds of the shared nodes.
+
+    ``skip`` links each mention to the next one.  A key that a pattern found is certain.
+    """
+    hub: dict[int, int] = {}
+    edges, odds = [], []
+    for a, b in skip:
+        if a not in hub:
+            hub[a] = len(odds)
+            odds.append(np.inf if taken[a] else 0.0)
+            edges.append((a, len(taken) + hub[a]))
+        hub[b] = hub[a]
+        edges.append((b, len(taken) + hub[b]))
+        if taken[b]:
+            odds[hub[b]] = np.inf
+    return edges, odds
+
+
 def all_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
     """The patterns' spans and those the field adds between them."""
     if not NODE.search(text):
@@ -150,10 +177,11 @@ def all_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
     places, features, taken, chain, skip = graph(text, base)
     if taken.all():
         return base
-    unary = np.where(taken, 12.0, features @ weights[:-3] + weights[-1])
-    edges = np.array(chain + skip, np.int64).reshape(-1, 2)
-    strength = np.repeat(np.maximum(weights[-3:-1], 0), [len(chain), len(skip)])
-    sure = (marginals(unary, edges, strength) > SURE) & ~taken
+    same, odds = shared_nodes(skip, taken)
+    unary = np.append(np.where(taken, np.inf, features @ weights[:-3] + weights[-1]), odds)
+    edges = np.array(chain + same, np.int64).reshape(-1, 2)
+    strength = np.repeat([max(weights[-3], 0.0), SAME], [len(chain), len(same)])
+    sure = (marginals(unary, edges, strength)[: len(taken)] > SURE) & ~taken
     added: list[Span] = []
     for start, end in (places[i] for i in np.flatnonzero(sure)):
         if added and start - added[-1][2] <= 1:  # one mention of several words
@@ -199,7 +227,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """doc_id, the number of pattern spans of each kind, and the spans as text.
 
     ``base`` lists the patterns' spans and ``spans`` also the field's, each as
-    ``kind:start:end`` in code points.  A null text counts as empty.
+    ``kind:start:end`` in code points.  A null text counts as empty, and each
+    repeated row has its own result.
     """
     weights = learn_weights(docs)
 
