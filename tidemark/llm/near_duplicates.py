@@ -104,7 +104,9 @@ def _join_sets(sets: DataFrame, *by: str) -> DataFrame:
         least = pd.Series(node).groupby(labels).transform("min").to_numpy()
         return pd.DataFrame({"a": node, "b": least})
 
-    return sets.select(*by, "node", "known", "open", "shingles").groupBy(*by).applyInPandas(join, "a long, b long")
+    # Rows that a join has dealt by cluster alone would otherwise keep all blocks of one in one task.
+    dealt = sets.select(*by, "node", "known", "open", "shingles").repartition(*by)
+    return dealt.groupBy(*by).applyInPandas(join, "a long, b long")
 
 
 def _link(sets: DataFrame, block_shingles: int) -> DataFrame:
