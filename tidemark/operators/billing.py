@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import dates as D
+from tidemark.functions import requests as R
 from tidemark.operators import refresh as RF
 from tidemark.operators.entries import positioned_entries
 from tidemark.operators.roster import full_name
@@ -72,7 +73,7 @@ def changed_documents(responses: DataFrame, runs: DataFrame, new_runs: DataFrame
         .where(~F.col("now.digest").eqNullSafe(F.col("before.digest")))
         .select(F.col("now.response_id").alias("response_id"))
     )
-    return responses.join(winners, "response_id").dropDuplicates(["response_id"]).select(*RF.LANDED_KEY, "body")
+    return responses.where(R.ok_filter(F.col("status"))).join(winners, "response_id").dropDuplicates(["response_id"]).select(*RF.LANDED_KEY, "body")
 
 
 def _differing(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
@@ -141,7 +142,8 @@ def month_close_changes(responses: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("response_id").eqNullSafe(F.col("close_id")).alias("at_close"),
     )
     documents = (
-        responses.select("response_id", "account", "user_id", "work_date", "body")
+        responses.where(R.ok_filter(F.col("status")))
+        .select("response_id", "account", "user_id", "work_date", "body")
         .join(chosen, "response_id")
         .dropDuplicates(["response_id"])
     )
