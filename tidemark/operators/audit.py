@@ -1,11 +1,11 @@
 """Run audits: planned requests against what the response log holds.
 
 Counting outcomes does not need the request grid.  A run plans
-``n_users * num_days`` requests; the log is reduced to one row per delivered
-request key (an aggregate that combines map-side), kept only where the key is
-planned (date inside the run's window, user valid for the run's tenant), and
-the rest of the plan is "missing" by subtraction.  Only operators that emit
-one row per planned request generate the grid.
+``n_users * num_days`` requests; the log is reduced to bitmaps of the days
+delivered per run and user (an aggregate that combines map-side), kept only
+where the run planned them (date inside the run's window, user valid for the
+run's tenant), and the rest of the plan is "missing" by subtraction.  Only
+operators that emit one row per planned request generate the grid.
 """
 
 from __future__ import annotations
@@ -15,25 +15,44 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import dates as D
 from tidemark.functions import requests as R
+from tidemark.operators import day_bits as DB
 from tidemark.operators import grid as G
-from tidemark.operators.responses import REQUEST_KEY, request_flags
+from tidemark.operators.responses import REQUEST_KEY
 
 OUTCOMES = ("ok", "http_error", "no_response")
 
 
 def planned_flags(responses: DataFrame, runs: DataFrame, users: DataFrame) -> DataFrame:
-    """Outcome flags of delivered keys that the run planned, with run columns attached."""
+    """Which planned days of each run and user were delivered, as bitmaps by outcome.
+
+    A day is ok if any delivery was, else http_error if any had a status.
+    """
     # Only the runs asked for are grouped, not the whole history.
-    flags = request_flags(responses.join(runs.select("run_id"), "run_id", "left_semi"))
-    return (
-        flags.join(runs.select("run_id", "account", "as_of", "num_days"), "run_id")
-        .where(D.in_window(F.col("work_date"), F.col("as_of"), F.col("num_days")))
-        .join(users.select("account", "user_id"), ["account", "user_id"], "left_semi")
+    asked = responses.join(runs.select("run_id"), "run_id", "left_semi")
+    day = DB.bit_of(F.col("work_date"))
+    status = F.col("status")
+    days = DB.merged_days(
+        asked,
+        ["run_id", "user_id"],
+        _ok=F.when(R.is_ok(status), day),
+        _answered=F.when(status.isNotNull(), day),
+        _sent=day,
+    )
+    planned = days.join(DB.window_words(runs, "run_id", "account"), ["run_id", "word"]).join(
+        users.select("account", "user_id"), ["account", "user_id"], "left_semi"
+    )
+    outcomes = {
+        "ok": F.col("_ok"),
+        "http_error": F.col("_answered").bitwiseAND(F.bitwise_not("_ok")),
+        "no_response": F.col("_sent").bitwiseAND(F.bitwise_not("_answered")),
+    }
+    return planned.select(
+        "run_id", "account", "user_id", *[bits.bitwiseAND(F.col("planned")).alias(o) for o, bits in outcomes.items()]
     )
 
 
 def _outcome_counts(flags: DataFrame, keys) -> DataFrame:
-    return flags.groupBy(*keys).agg(*[F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in OUTCOMES])
+    return flags.groupBy(*keys).agg(*[F.sum(F.bit_count(o)).alias(f"n_{o}") for o in OUTCOMES])
 
 
 def run_audit(runs: DataFrame, users: DataFrame, user_counts: DataFrame, responses: DataFrame) -> DataFrame:
@@ -122,11 +141,8 @@ def failure_streaks(runs: DataFrame, users: DataFrame, responses: DataFrame) ->
     window has days.  Windows are per user over that user's runs only.
     """
     ordered = G.run_order(runs)
-    ok_counts = (
-        planned_flags(responses, runs, users)
-        .where(F.col("outcome") == "ok")
-        .groupBy("run_id", "user_id")
-        .agg(F.count(F.lit(1)).alias("_ok"))
+    ok_counts = _outcome_counts(planned_flags(responses, runs, users), ["run_id", "user_id"]).select(
+        "run_id", "user_id", F.col("n_ok").alias("_ok")
     )
     pairs = ordered.select("run_id", "account", "as_of", "num_days", "run_seq").join(
         users.select("account", "user_id"), "account"
@@ -207,9 +223,12 @@ def retry_rounds(runs: DataFrame, users: DataFrame, responses: DataFrame, rounds
 def resume_requests(runs: DataFrame, users: DataFrame, responses: DataFrame) -> DataFrame:
     """Planned requests of stopped runs (no finished_at) that have no delivery at all."""
     stopped = runs.where(F.col("finished_at").isNull())
-    grid = G.user_day_grid(stopped, users, G.RUN_COLS + ("base_url",))
-    answered = responses.select(*REQUEST_KEY)
-    todo = grid.join(answered, list(REQUEST_KEY), "left_anti")
+    sent = responses.join(stopped.select("run_id"), "run_id", "left_semi")
+    planned = DB.window_words(stopped, "run_id", "account", "base_url").join(users.select("account", "user_id"), "account")
+    unanswered = DB.missing_days(
+        planned, DB.merged_days(sent, ["run_id", "user_id"], arrived=DB.bit_of(F.col("work_date"))), ["run_id", "user_id"]
+    )
+    todo = unanswered.withColumn("_at", F.explode(DB.positions(F.col("missing")))).withColumn("work_date", DB.day_at(F.col("_at")))
     year = F.year("work_date")
     doy = F.dayofyear("work_date")
     return todo.select(

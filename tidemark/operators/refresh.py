@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import dates as D
 from tidemark.functions import json as J
 from tidemark.functions import requests as R
+from tidemark.operators import day_bits as DB
 from tidemark.operators import grid as G
 from tidemark.operators.entries import entries_array
 
@@ -203,23 +204,14 @@ def coverage_by_date(runs: DataFrame, people: DataFrame, landed: DataFrame) -> D
 
 
 def window_gaps(runs: DataFrame, users: DataFrame, landed: DataFrame) -> DataFrame:
-    """Maximal date ranges in the latest run's window with no landed document, per user."""
-    latest = G.latest_runs(runs)
-    grid = G.user_day_grid(latest, users).select("account", "user_id", "work_date")
-    missing = grid.join(landed.select(*LANDED_KEY), list(LANDED_KEY), "left_anti")
-    island = F.date_sub(
-        F.col("work_date"), F.row_number().over(Window.partitionBy("account", "user_id").orderBy("work_date"))
-    )
-    return (
-        missing.withColumn("_island", island)
-        .groupBy("account", "user_id", "_island")
-        .agg(
-            F.min("work_date").alias("gap_start"),
-            F.max("work_date").alias("gap_end"),
-            F.count(F.lit(1)).cast("int").alias("n_days"),
-        )
-        .drop("_island")
-    )
+    """Maximal date ranges in the latest run's window with no landed document, per user.
+
+    ``landed`` holds the keys of landed documents, once or repeatedly.
+    """
+    user = ["account", "user_id"]
+    planned = DB.window_words(G.latest_runs(runs), "account").join(users.select(*user), "account")
+    arrived = DB.merged_days(landed, user, arrived=DB.bit_of(F.col("work_date")))
+    return DB.day_ranges(DB.missing_days(planned, arrived, user), user, "missing")
 
 
 def orphan_landed_documents(landed: DataFrame, people: DataFrame) -> DataFrame:

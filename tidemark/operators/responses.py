@@ -52,21 +52,6 @@ def response_dedup(responses: DataFrame) -> DataFrame:
     )
 
 
-def request_flags(responses: DataFrame, keys=REQUEST_KEY) -> DataFrame:
-    """Per delivered request key: any ok delivery, any answered, and the outcome.
-
-    Uses every delivery; the flags are idempotent, so copies need no dedup.
-    """
-    return (
-        responses.groupBy(*keys)
-        .agg(
-            F.bool_or(R.is_ok(F.col("status"))).alias("any_ok"),
-            F.bool_or(F.col("status").isNotNull()).alias("any_status"),
-        )
-        .withColumn("outcome", R.outcome_from_flags(F.col("any_ok"), F.col("any_status"), F.lit(True)))
-    )
-
-
 def status_breakdown(responses: DataFrame) -> DataFrame:
     """Counts per (run, attempt, status), null status as its own group.
 

@@ -219,7 +219,7 @@ def coverage_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     x = Extract(spark, tables_dir)
-    return RF.window_gaps(x.runs, x.user_ids, x.landed_keys)
+    return RF.window_gaps(x.runs, x.user_ids, RF.candidates(x.responses, x.runs))
 
 
 def orphan_landed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
