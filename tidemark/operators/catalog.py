@@ -95,27 +95,38 @@ def snapshot_dimensions(docs: DataFrame) -> DataFrame:
     )
 
 
-def records(docs: DataFrame) -> DataFrame:
-    """One row per array element of passing array documents.
-
-    Adds pos, kind (the single wrapper key), inner (the wrapped object),
-    record_id (its integer 'id') and e (the element).
-    """
+def elements(docs: DataFrame) -> DataFrame:
+    """One row per array element (e) of passing array documents, with its place (pos)."""
     arr = passing_docs(docs, require_array=True)
-    exploded = arr.select(
+    return arr.select(
         "doc_id", "run_id", "account", "entity", "fetched_at", F.posexplode(J.as_array(F.col("v"))).alias("pos", "e")
     )
+
+
+def unwrapped(elements: DataFrame) -> DataFrame:
+    """Elements with kind (the single wrapper key), inner (the wrapped object) and
+    record_id (its integer 'id')."""
     wrapper = J.as_object(F.col("e"))
     single = F.size(wrapper) == F.lit(1)
-    with_kind = exploded.withColumn("kind", F.when(single, F.map_keys(wrapper)[0])).withColumn(
+    with_kind = elements.withColumn("kind", F.when(single, F.map_keys(wrapper)[0])).withColumn(
         "inner", F.when(single, F.map_values(wrapper)[0])
     )
     return with_kind.withColumn("record_id", J.json_int(J.field(F.col("inner"), "id")))
 
 
+def records(docs: DataFrame) -> DataFrame:
+    """One row per array element of passing array documents, see ``unwrapped``."""
+    return unwrapped(elements(docs))
+
+
 def dimension_scan(docs: DataFrame) -> DataFrame:
     """Every record of every passing catalog document, as JSON text with all fields."""
-    return records(docs).select(
+    return scanned_elements(elements(docs))
+
+
+def scanned_elements(elements: DataFrame) -> DataFrame:
+    """The same for elements that were read one by one, as large documents are."""
+    return unwrapped(elements).select(
         "doc_id",
         F.col("pos").cast("int").alias("pos"),
         "run_id",

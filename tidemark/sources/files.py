@@ -1,10 +1,8 @@
 """Readers for files as the service delivers them: roster and catalog JSON documents.
 
 A roster arrives as one JSON array of ``{"user": {...}}`` elements, and a
-catalog as one JSON array of wrapped records.  Whole-file reads keep the
-element order, which roster positions depend on; one file is one task, so
-very large rosters are better delivered as JSON Lines with an explicit
-position column.
+catalog as one JSON array of wrapped records.  Large arrays are read by several
+tasks; elements keep their order, which roster positions depend on.
 """
 
 from __future__ import annotations
@@ -13,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions import json as J
+from tidemark.sources.arrays import read_json_array
 from tidemark.sources.tables import USER_STRUCT
 
 ROSTER_ELEMENT = T.ArrayType(T.StructType([T.StructField("user", USER_STRUCT)]))
@@ -21,11 +21,13 @@ ROSTER_ELEMENT = T.ArrayType(T.StructType([T.StructField("user", USER_STRUCT)]))
 def read_roster_json(spark: SparkSession, path: str, account: str) -> DataFrame:
     """Roster elements of one JSON array file, in order, with nothing filtered out.
 
-    Returns the people table's columns: roster_pos, account, user.
+    Returns the people table's columns: roster_pos, account, user.  An element
+    that isn't an object has a null user; a file that isn't a whole array stops the job.
     """
-    whole = spark.read.text(path, wholetext=True)
-    return whole.select(F.posexplode(F.from_json("value", ROSTER_ELEMENT)).alias("roster_pos", "el")).select(
-        F.col("roster_pos").cast("long").alias("roster_pos"), F.lit(account).alias("account"), F.col("el.user").alias("user")
+    return read_json_array(spark, path).select(
+        F.col("pos").alias("roster_pos"),
+        F.lit(account).alias("account"),
+        F.from_json("element", ROSTER_ELEMENT.elementType)["user"].alias("user"),
     )
 
 
@@ -53,3 +55,20 @@ def read_catalog_files(spark: SparkSession, path: str, account: str, entity: str
         F.col("content").cast("string").alias("body"),
         F.col("modificationTime").alias("fetched_at"),
     )
+
+
+def read_catalog_elements(spark: SparkSession, path: str, account: str, entity: str) -> DataFrame:
+    """The records of stored catalog documents, one row each, for documents too large for one task.
+
+    Columns are those of ``operators.catalog.elements``; see read_catalog_files for their values.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", F.col("modificationTime").alias("fetched_at"))
+    return read_json_array(spark, path).join(files, "path").select(
+        F.xxhash64("path").alias("doc_id"),
+        F.lit(None).cast("long").alias("run_id"),
+        F.lit(account).alias("account"),
+        F.lit(entity).alias("entity"),
+        "fetched_at",
+        F.col("pos").cast("int").alias("pos"),
+        J.parse_text(F.col("element")).alias("e"),
+    )
