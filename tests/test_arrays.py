@@ -79,7 +79,7 @@ def test_large_roster_keeps_positions(spark, tmp_path, small_ranges):
     roster[50], roster[51]["user"]["id"] = None, None
     path = tmp_path / "userData.json"
     path.write_text(json.dumps(roster))
-    rows = read_roster_json(spark, str(path), "acme").orderBy("roster_pos").collect()
+    rows = read_roster_json(spark, str(path), "acme", large=True).orderBy("roster_pos").collect()
     assert [r.roster_pos for r in rows] == list(range(200))
     assert rows[50].user is None
     assert [(r.user.id, r.user.first_name) for r in rows if r.user] == [

@@ -19,14 +19,20 @@ from tidemark.functions import json as J
 RANGE = ("path", "range_start")
 
 
-def _count(text: Column, chars: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, chars, ""))
+def _count(text: Column, char: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(char), F.lit("")))
 
 
-def _nesting(text: Column) -> Column:
-    """Brackets opened less brackets closed, for text without escapes that starts outside strings."""
-    plain = F.regexp_replace(text, r'"[^"]*("|$)', "")
-    return _count(plain, "[{") - _count(plain, "]}")
+def _outside_strings(text: Column) -> Column:
+    """What lies outside strings, for text without escapes that starts outside; null without brackets."""
+    brackets = text.contains("{") | text.contains("}") | text.contains("[") | text.contains("]")
+    return F.when(brackets, F.regexp_replace(text, r'"[^"]*("|$)', ""))
+
+
+def _nesting(plain: Column) -> Column:
+    """Brackets opened less brackets closed."""
+    deeper = _count(plain, "[") + _count(plain, "{") - _count(plain, "]") - _count(plain, "}")
+    return F.coalesce(deeper, F.lit(0))
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -43,11 +49,15 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("piece"),
     )
     # A backslash and what it escapes always lie in one piece: no comma is ever escaped.
-    text = F.regexp_replace("piece", r"(?s)\\.", "")
+    piece, text = F.col("piece"), F.col("_text")
     so_far = Window.partitionBy(*RANGE).orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
-    quotes = pieces.withColumns(
-        {"_q": _count(text, '"'), "_out": _nesting(text), "_in": _nesting(F.concat(F.lit('"'), text))}
-    ).withColumn("odd", F.sum("_q").over(so_far) % 2 == 1)
+    # One step per column, so that Spark works out each pattern once per piece.
+    quotes = (
+        pieces.withColumn("_text", F.when(piece.contains("\\"), F.regexp_replace(piece, r"(?s)\\.", "")).otherwise(piece))
+        .withColumns({"_a": _outside_strings(text), "_b": _outside_strings(F.concat(F.lit('"'), text))})
+        .withColumns({"_q": _count(text, '"'), "_out": _nesting(F.col("_a")), "_in": _nesting(F.col("_b"))})
+        .withColumn("odd", F.sum("_q").over(so_far) % 2 == 1)
+    )
     turned = F.col("odd") != (F.col("_q") % 2 == 1)  # a string was open before this piece
     return quotes.select(
         *RANGE,

@@ -1,8 +1,8 @@
 """Readers for files as the service delivers them: roster and catalog JSON documents.
 
 A roster arrives as one JSON array of ``{"user": {...}}`` elements, and a
-catalog as one JSON array of wrapped records.  Large arrays are read by several
-tasks; elements keep their order, which roster positions depend on.
+catalog as one JSON array of wrapped records.  Elements keep their order, which
+roster positions depend on.  Arrays too large for one task can be read by several.
 """
 
 from __future__ import annotations
@@ -18,16 +18,23 @@ from tidemark.sources.tables import USER_STRUCT
 ROSTER_ELEMENT = T.ArrayType(T.StructType([T.StructField("user", USER_STRUCT)]))
 
 
-def read_roster_json(spark: SparkSession, path: str, account: str) -> DataFrame:
+def read_roster_json(spark: SparkSession, path: str, account: str, large: bool = False) -> DataFrame:
     """Roster elements of one JSON array file, in order, with nothing filtered out.
 
-    Returns the people table's columns: roster_pos, account, user.  An element
-    that isn't an object has a null user; a file that isn't a whole array stops the job.
+    Returns the people table's columns: roster_pos, account, user.  One task reads
+    the file, unless ``large`` deals it out to several: that costs more work in
+    all, but no task holds the whole roster, and a file that isn't one whole array
+    stops the job.
     """
-    return read_json_array(spark, path).select(
-        F.col("pos").alias("roster_pos"),
-        F.lit(account).alias("account"),
-        F.from_json("element", ROSTER_ELEMENT.elementType)["user"].alias("user"),
+    if large:
+        elements = read_json_array(spark, path).select(
+            F.col("pos").alias("roster_pos"), F.from_json("element", ROSTER_ELEMENT.elementType).alias("el")
+        )
+    else:
+        whole = spark.read.text(path, wholetext=True)
+        elements = whole.select(F.posexplode(F.from_json("value", ROSTER_ELEMENT)).alias("roster_pos", "el"))
+    return elements.select(
+        F.col("roster_pos").cast("long").alias("roster_pos"), F.lit(account).alias("account"), F.col("el.user").alias("user")
     )
 
 
