@@ -1,8 +1,10 @@
 """The archive of day documents: additions, repeats and restoring."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from rows import d, response
+from tidemark.sinks import archive as A
 from tidemark.sinks.archive import BodyArchive
 from tidemark.sources.tables import DAY_RESPONSES
 
@@ -54,3 +56,15 @@ def test_lost_and_altered_bodies_are_found(spark, tmp_path):
     bodies = archive.bodies.where("n_bytes > 0").withColumn("body", F.encode(F.lit("sAme"), "utf-8"))
     bodies.write.parquet(f"{damaged.path}/bodies")
     assert sorted(r.response_id for r in damaged.differences(log).collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("most_bits, most_kept", [(A.MOST_BITS, 7_000), (A.BITMAP, 9_000)])
+def test_bodies_that_nobody_needs_are_left_out_where_they_are_read(spark, monkeypatch, most_bits, most_kept):
+    monkeypatch.setattr(A, "MOST_BITS", most_bits)
+    rows = spark.range(-20_000, 20_000).withColumnRenamed("id", "response_id")
+    ids = rows.where("response_id % 10 = 0")
+    kept = A.likely_among(rows, ids, "response_id")
+    assert ids.join(kept, "response_id", "left_anti").isEmpty()
+    assert 4_000 <= kept.count() < most_kept
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -108,7 +108,8 @@ def body_archive(spark: SparkSession, tables_dir: str, archive_path: str | None
     """
     log = Extract(spark, tables_dir).responses
     archive = BodyArchive(spark, _out(spark, "body-archive", archive_path))
-    latest = log.groupBy("account").agg(F.max("run_id").alias("run_id"))
+    # One row per tenant goes to the log, so that no body moves to find its run.
+    latest = F.broadcast(log.groupBy("account").agg(F.max("run_id").alias("run_id")))
     archive.add(log.join(latest, ["account", "run_id"], "left_anti"))
     archive.add(log.join(latest, ["account", "run_id"], "left_semi"))
     lost = archive.differences(log).count()

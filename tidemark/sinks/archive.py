@@ -19,6 +19,26 @@ def digest(body: str = "body") -> F.Column:
     return F.sha2(F.col(body), 256)
 
 
+#: Bits of a bitmap as Spark builds them, and the most bits for all ids together (32 MB).
+BITMAP, MOST_BITS = 8 * 4096, 1 << 28
+
+
+def likely_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` stands in ``ids``, and a few others, without moving any row.
+
+    Every id sets one bit, found by its hash; sixteen bits an id let about one
+    other row in sixteen through.  Past ``MOST_BITS`` more get through, but the
+    bitmaps that every task receives grow no further.
+    """
+    bits = min(MOST_BITS, max(BITMAP, 16 * ids.count()))
+    bit = F.pmod(F.xxhash64(F.col(key)), F.lit(bits))
+    group, at = F.floor(bit / BITMAP), bit % BITMAP
+    bitmaps = ids.groupBy(group.alias("bit_group")).agg(F.bitmap_construct_agg(at).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    return rows.join(F.broadcast(bitmaps), (group == F.col("bit_group")) & is_set, "left_semi")
+
+
 class BodyArchive:
     """Folders ``bodies`` (digest, n_bytes, body) and ``references`` (response_id, digest) below ``path``.
 
@@ -55,14 +75,16 @@ class BodyArchive:
         """Archive what isn't there yet; known responses and repeated deliveries change nothing.
 
         Responses are compared by digest, and only one of those that share a
-        new body hands it over, so no body travels twice.
+        new body hands it over.  The others' bodies are left out where they are
+        read, so what travels grows with the new bodies, not with the responses.
         """
         bodies = self.covered(responses).select("response_id", "body")
         new = bodies.select("response_id", digest().alias("digest")).distinct()
         new = new.join(self.references, "response_id", "left_anti")
         new = write_table(new, new_work_dir(self.spark, "archive-references"))
         givers = new.groupBy("digest").agg(F.min("response_id").alias("response_id")).join(self.bodies, "digest", "left_anti")
-        given = bodies.join(givers, "response_id").dropDuplicates(["response_id"])
+        givers = write_table(givers, new_work_dir(self.spark, "archive-givers"))
+        given = likely_among(bodies, givers, "response_id").join(givers, "response_id").dropDuplicates(["response_id"])
         given.select("digest", F.length("body").cast("long").alias("n_bytes"), "body").write.mode("append").parquet(f"{self.path}/bodies")
         new.write.mode("append").parquet(f"{self.path}/references")
 
