@@ -67,6 +67,29 @@ def test_words_without_tokens(tokenizers_dir, monkeypatch, cached):
         assert found == [words.library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_of_random_texts(tokenizers_dir):
+    with open(f"{tokenizers_dir}/word_bpe_49k.json", encoding="utf-8") as f:
+        words = token_files.WordTokenizer(f.read())
+
+    @settings(max_examples=1_000, deadline=None)
+    @given(st.lists(st.text(alphabet="aethsTEéÉß×ÿ  \n\t.,'!%1漢\u0301\x1c\x85", max_size=40) | st.text(max_size=20), max_size=5))
+    def check(texts):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode([t.encode() for t in texts])]
+        assert found == [words.library.encode(t, add_special_tokens=False).ids for t in texts]
+
+    check()
+
+
+def test_new_words_of_letters_are_encoded_together(tokenizers_dir, monkeypatch):
+    with open(f"{tokenizers_dir}/word_bpe_49k.json", encoding="utf-8") as f:
+        words = token_files.WordTokenizer(f.read())
+    alone, library = [], words._library
+    monkeypatch.setattr(words, "_library", lambda texts: alone.extend(texts) or library(texts))
+    text = "Seldom, été (seen) words!! mañana. R2D2"
+    assert np.frombuffer(words.encode([text.encode()])[0], "<u4").tolist() == words.library.encode(text, add_special_tokens=False).ids
+    assert sorted(alone) == [b"!!", b"(seen", b")", b",", b".", b"r2d2"]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=30))
 def test_signature_tree_finds_every_link(sets):

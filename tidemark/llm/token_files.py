@@ -18,6 +18,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -25,8 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tidemark.llm.bpe import shared_text
+from tidemark.llm.bpe import byte_symbols, shared_text
 from tidemark.llm.corpus import map_chunks, shuffle_partitions, stored, texts_as_bytes
 from tidemark.session import new_work_dir
 
@@ -34,7 +37,11 @@ SKIPPABLE, SEEKABLE, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 ENTRY, FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
 END_TOKEN = 1
 CACHED_WORDS = 900_000
-MARKS = {b".": ".", b",": ","}
+#: Small Latin letters, none of which is made of others or changes in lower case.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PLAIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+#: Punctuation between a letter and white space is a word of its own. An apostrophe may not be.
+MARKS = rf"([{LETTERS}])([!-&(-/:-@\[-`{{-~]+\s)"
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -109,7 +116,9 @@ class WordTokenizer:
 
     For tokenizers that lower-case, drop white space and split there: a word's
     ids then don't depend on its neighbours.  Texts that may hold a special
-    token go to the library whole.
+    token go to the library whole.  Words of nothing but small Latin letters are
+    what the normalizer and the split leave alone, so the library's model gets
+    them directly, many at a time.
     """
 
     def __init__(self, spec: str):
@@ -118,40 +127,59 @@ class WordTokenizer:
         self.library.no_truncation()
         self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
-        self.marks = {mark: self._library([mark])[0] for mark in MARKS}
+        self.model = Tokenizer(self.library.model)
+        self.model.pre_tokenizer = WhitespaceSplit()
+        self.symbols = {byte: symbol for symbol, byte in byte_symbols().items() if byte != 0x20}
+        suffix = getattr(self.library.model, "end_of_word_suffix", None)
+        vocab = self.library.get_vocab()
+        self.last = np.zeros(max(vocab.values(), default=0) + 1, bool)  # ids that end a word
+        self.last[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
+        # A tokenizer that does more to letters, such as dropping accents, shows it here.
+        tried = [f"{a}{b}".encode() for a in LETTERS for b in LETTERS]
+        self.direct = self._model(tried) == self._library(tried)
 
     def _library(self, texts: list[bytes]) -> list[bytes]:
         found = self.library.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _model(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words of small Latin letters."""
+        text = b" ".join(words).decode("latin-1").translate(self.symbols)
+        ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [None if any(s in t for s in self.special) else t.lower().split() for t in texts]
-        whole = iter(self._library([t for t, w in zip(texts, words) if w is None]))
-        found = [None if w is None else list(map(self.known.get, w)) for w in words]
-        missing: dict[bytes, bytes] = {}
-        for w, ids in zip(words, found):
-            at = -1
-            for _ in range(ids.count(None) if ids else 0):
-                at = ids.index(None, at + 1)
-                missing[self._stem(w[at])] = b""
-        new = [w for w in missing if w not in self.known]
-        missing = dict(zip(new, self._library(new)))
+        whole = [any(s in t for s in self.special) for t in texts]
+        by_library = iter(self._library([t for t, w in zip(texts, whole) if w]))
+        others = pa.array([b"" if w else t for t, w in zip(texts, whole)], pa.large_binary()).cast(pa.large_string())
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(others), MARKS, r"\1 \2"))
+        words = split.values.dictionary_encode()
+        ids = pa.array(self._words(_listed(words.dictionary)), pa.large_binary()).take(words.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [next(by_library) if w else bytes(data[a:b]) for w, a, b in zip(whole, ends, ends[1:])]
+
+    def _words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of different words."""
+        found = list(map(self.known.get, words))
+        new = [w for w, ids in zip(words, found) if ids is None]
+        plain = [w for w in new if PLAIN.fullmatch(w)] if self.direct else []
+        missing = dict(zip(plain, self._model(plain)))
+        other = [w for w in new if w not in missing]
+        missing |= zip(other, self._library(other))
         if len(self.known) < CACHED_WORDS:
             self.known |= {w: ids for w, ids in missing.items() if len(w) <= 32}
-        for w, ids in zip(words, found):
-            at = -1
-            for _ in range(ids.count(None) if ids else 0):
-                at = ids.index(None, at + 1)
-                stem = self._stem(w[at])
-                ids[at] = missing[stem] if stem in missing else self.known[stem]
-                if stem is not w[at]:
-                    ids[at] += self.marks[w[at][-1:]]
-        return [next(whole) if ids is None else b"".join(ids) for ids in found]
-
-    @staticmethod
-    def _stem(word: bytes) -> bytes:
-        """The word without a full stop or comma after an ASCII letter: those are words of their own."""
-        return word[:-1] if word[-1:] in MARKS and word[-2:-1].isalpha() else word
+        return [missing[w] if ids is None else ids for w, ids in zip(words, found)]
+
+
+def _listed(words: pa.LargeStringArray) -> list[bytes]:
+    """Words without spaces as Python values, which one split makes faster than one call for each."""
+    empty, space = (pa.scalar(s, pa.large_string()) for s in ("", " "))
+    joined = pc.binary_join_element_wise(words, empty, space).buffers()[2]
+    return joined.to_pybytes().split(b" ")[: len(words)]
 
 
 _LOADED: dict[str, WordTokenizer] = {}
