@@ -7,7 +7,10 @@ import pytest
 from rows import T0, d, doc, person, response, run
 from test_brute_force import expected, folders, rows
 from test_history_and_billing import load_timesheet_table
+from tidemark.operators import billing as B
+from tidemark.operators import grid as G
 from tidemark.plans import jobs
+from tidemark.plans.context import Extract
 from tidemark.session import unique_table_name
 from tidemark.sinks.tables import TimesheetTable
 
@@ -108,3 +111,45 @@ def test_a_stopped_update_is_finished(spark, folder, monkeypatch):
     assert entries(spark, name) != AFTER
     assert jobs.update_timesheet_table(spark, folder, name).isEmpty()
     assert entries(spark, name) == AFTER
+
+
+def test_repeated_deliveries_missing_bodies_and_users_without_id(spark, tables):
+    """Entries without a user's id match no stored ones: renaming their project removes and adds them."""
+    day, later = d("2024-01-10"), d("2024-01-11")
+    entry = body((1, 5, 1.0))
+    log = [
+        response(1, 1, "acme", 7, day, body=entry), response(2, 1, "acme", None, day, body=entry), response(3, 1, "acme", 8, day, body=entry),
+        response(4, 2, "acme", 7, day, body=None), response(5, 2, "acme", 8, day, body=body((1, 5, 2.0))),
+        response(6, 2, "acme", 8, day, status=500, body=body()), response(7, 2, "acme", 8, later, body=body()),
+    ]
+    names = [json.dumps([{"project": {"id": 5, "name": n}}]) for n in ("b", "B")]
+    folder = tables(
+        people=[person(1, "acme", 7), person(2, "acme", 8)],
+        fetch_runs=[run(1, "acme", day), run(2, "acme", later)],
+        day_responses=log * 2,
+        snapshot_docs=[doc(r, r, "acme", "projects", n, fetched=T0.replace(day=r)) for r, n in enumerate(names, 1)],
+    )
+    changes = jobs.update_timesheet_table(spark, folder)
+    found = sorted((r.user_id or 0, r.change, r.hours, r.project_name) for r in changes.collect())
+    assert found == [(0, "delete", None, None), (0, "insert", 1.0, "B"), (7, "delete", None, None), (8, "update", 2.0, "B")]
+
+
+def sources(df, column):
+    """How often a plan reads a table that has ``column``."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return sum("Relation" in line and f"{column}#" in line for line in plan.splitlines())
+
+
+def test_log_and_stored_entries_are_read_once(spark, folder, monkeypatch):
+    x = Extract(spark, folder)
+    documents = B.changed_documents(x.responses, x.runs, G.latest_runs(x.runs).select("run_id"))
+    assert sources(documents, "response_id") == 1
+    assert sorted(str(r.work_date) for r in documents.collect()) == ["2024-01-10", "2024-01-11", "2024-01-13", "2024-01-14"]
+
+    table = TimesheetTable(spark, unique_table_name("updated"))
+    replaced = []
+    monkeypatch.setattr(table.replacements, "replace", replaced.append)
+    table.load(B.timesheet(x.landed, x.names))
+    table.apply(spark.createDataFrame([], f"{table.DDL}, change string"))
+    assert [sources(rows, column) for rows, column in zip(replaced, ("response_id", "entry_pos"))] == [1, 1]
+    assert sources(B.touched_entries(table.entries(), documents, x.names, x.names), "entry_pos") == 1

Updating the timesheet table reads the log and the stored entries once

Symptom: update_timesheet_table worked out all earlier entries twice, read the response log twice to find changed documents and the stored entries three times to compare them.
Evidence: over 0.09 GB it read 4628673 rows, wrote 629 MB and read 704 MB of shuffle data, and took 727 CPU seconds a GB.
Fix: only a new run's response can change a document, so its body travels with the digests and no second pass fetches it. Stored entries that may change are written once and used from there. Dates get their extra row when they are updated, not on the first load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1048 -> 835 s, shuffle 5.68 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.14 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 572 -> 572 MB; at 6 GB of input CPU 3810 -> 2523 s, shuffle 44.78 -> 25.56 GB, spill 0.00 -> 0.00 GB, read 19.20 -> 13.14 GB, longest task 50 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1158 -> 799 s, shuffle 5.79 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.19 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 539 -> 539 MB.

@@ -62,47 +62,57 @@ def timesheet(landed: DataFrame, names: Names) -> DataFrame:
 def changed_documents(responses: DataFrame, runs: DataFrame, new_runs: DataFrame) -> DataFrame:
     """The landed documents that ``new_runs`` (run_id) changed, with their bodies.
 
-    Old and new winners are compared by digest; only bodies that differ are fetched.
+    Old and new winners are compared by digest.  Only a response of a new run
+    can change a document, so no other body travels.
     """
-    state = F.struct(*RF.ORDER, "digest")
-    known = RF.candidates(responses, runs).select(*RF.LANDED_KEY, *RF.ORDER, F.sha2("body", 256).alias("digest"))
-    winners = (
-        known.join(new_runs.select("run_id", F.lit(True).alias("new")), "run_id", "left")
+    state = [*RF.ORDER, "digest"]
+    # One row per tenant goes to the log, so that no body moves to find its run.
+    new = F.broadcast(new_runs.select("run_id", F.lit(True).alias("new")))
+    known = RF.candidates(responses, runs).join(new, "run_id", "left")
+    return (
+        known.select(*RF.LANDED_KEY, *RF.ORDER, "new", F.sha2("body", 256).alias("digest"), F.when(F.col("new"), F.col("body")).alias("body"))
         .groupBy(*RF.LANDED_KEY)
-        .agg(F.max(state).alias("now"), F.max(F.when(F.col("new").isNull(), state)).alias("before"))
+        .agg(F.max(F.struct(*state, "body")).alias("now"), F.max(F.when(F.col("new").isNull(), F.struct(*state))).alias("before"))
         .where(~F.col("now.digest").eqNullSafe(F.col("before.digest")))
-        .select(F.col("now.response_id").alias("response_id"))
+        .select(*RF.LANDED_KEY, "now.body")
     )
-    return responses.where(R.ok_filter(F.col("status"))).join(winners, "response_id").dropDuplicates(["response_id"]).select(*RF.LANDED_KEY, "body")
 
 
 def _differing(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
     """Keys whose rows aren't the same in both tables."""
-    after = after.select(*before.columns)
-    return before.subtract(after).union(after.subtract(before)).select(*key).distinct()
+    both = before.withColumn("later", F.lit(False)).unionByName(after.withColumn("later", F.lit(True)))
+    found = both.groupBy(*before.columns).agg(F.bool_and("later").alias("only_later"), F.bool_or("later").alias("any_later"))
+    return found.where("only_later OR NOT any_later").select(*key).distinct()
 
 
-def timesheet_changes(stored: DataFrame, documents: DataFrame, before: Names, after: Names) -> DataFrame:
-    """What changed documents and names change in the timesheet ``stored``: its key, the change and the new values.
+def touched_entries(stored: DataFrame, documents: DataFrame, before: Names, after: Names) -> DataFrame:
+    """The entries of the timesheet ``stored`` that changed documents or names may alter.
 
-    Only entries of ``documents`` and of renamed projects, clients or tasks are
-    looked at; the roster is taken to be the same.
+    Entries of ``documents`` are marked ``refetched``; the others belong to renamed
+    projects, clients or tasks.  The roster is taken to be the same.
     """
-    changed = documents.select(*RF.LANDED_KEY)
     projects = _differing(before.projects, after.projects, ["account", "project_id"])
     tasks = _differing(before.tasks, after.tasks, ["account", "task_id"])
-    rest = stored.join(changed, list(RF.LANDED_KEY), "left_anti")
-    renamed = (
-        rest.join(projects.withColumn("p", F.lit(True)), ["account", "project_id"], "left")
+    return (
+        stored.join(documents.select(*RF.LANDED_KEY, F.lit(True).alias("refetched")), list(RF.LANDED_KEY), "left")
+        .join(projects.withColumn("p", F.lit(True)), ["account", "project_id"], "left")
         .join(tasks.withColumn("t", F.lit(True)), ["account", "task_id"], "left")
-        .where("p OR t")
+        .where("refetched OR p OR t")
+        .select(*stored.columns, "refetched")
     )
-    old = stored.join(changed, list(RF.LANDED_KEY), "left_semi").unionByName(renamed.select(*stored.columns))
+
+
+def timesheet_changes(touched: DataFrame, documents: DataFrame, names: Names) -> DataFrame:
+    """What changed ``documents`` and new ``names`` change in the timesheet: its key, the change and the new values.
+
+    ``touched`` holds the stored entries to look at, see ``touched_entries``.
+    """
     entries = [*TIMESHEET_KEY, "entry_id", "project_id", "task_id", "hours", "notes"]
-    new = after.add_to(positioned_entries(documents).select(*entries).unionByName(renamed.select(*entries)))
+    renamed = touched.where("refetched IS NULL")
+    new = names.add_to(positioned_entries(documents).select(*entries).unionByName(renamed.select(*entries)))
 
     values = F.struct(*TIMESHEET_VALUES)
-    both = old.select(*TIMESHEET_KEY, values.alias("old")).join(new.select(*TIMESHEET_KEY, values.alias("new")), TIMESHEET_KEY, "full")
+    both = touched.select(*TIMESHEET_KEY, values.alias("old")).join(new.select(*TIMESHEET_KEY, values.alias("new")), TIMESHEET_KEY, "full")
     change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(*TIMESHEET_KEY, change.alias("change"), "new.*")
 

@@ -261,7 +261,8 @@ def update_timesheet_table(
     if table.read().isEmpty():
         table.load(B.timesheet(RF.keyed_refresh(earlier(x.responses), earlier(x.runs)), before))
     documents = write_table(B.changed_documents(x.responses, x.runs, latest), f"{out}/documents")
-    changes = write_table(B.timesheet_changes(table.entries(), documents, before, after), f"{out}/changes")
+    touched = write_table(B.touched_entries(table.entries(), documents, before, after), f"{out}/touched")
+    changes = write_table(B.timesheet_changes(touched, documents, after), f"{out}/changes")
     table.apply(changes)
     return changes
 

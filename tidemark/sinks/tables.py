@@ -258,8 +258,8 @@ class TimesheetTable(DatedTable):
     """The reporting table of time entries, updated date by date.
 
     SQL users see it under ``view``.  The table below it holds one more row for
-    each date ever written, without an entry, so that a date that loses all
-    its entries can be replaced like any other.
+    each updated date, without an entry, so that a date that loses all its
+    entries can be replaced like any other.
     """
 
     KEY = ["account", "user_id", "work_date", "entry_pos"]
@@ -279,13 +279,11 @@ class TimesheetTable(DatedTable):
 
     def load(self, entries: DataFrame) -> None:
         """Put ``entries`` in place of those of the same dates."""
-        dates = entries.select("work_date").distinct()
-        self.replacements.replace(entries.unionByName(dates, allowMissingColumns=True))
+        self.replacements.replace(entries)
 
     def apply(self, changes: DataFrame) -> None:
         """Carry out stored ``changes``: key, change (insert, update or delete) and new values."""
         dates = changes.select("work_date").distinct()
-        kept = self.read().join(dates, "work_date", "left_semi").join(changes.select(*self.KEY), self.KEY, "left_anti")
+        kept = self.entries().join(dates, "work_date", "left_semi").join(changes.select(*self.KEY), self.KEY, "left_anti")
         new = changes.where("change <> 'delete'").drop("change")
-        marks = dates.join(kept.where("entry_pos IS NULL").select("work_date"), "work_date", "left_anti")
-        self.replacements.replace(kept.unionByName(new).unionByName(marks, allowMissingColumns=True))
+        self.replacements.replace(kept.unionByName(new).unionByName(dates, allowMissingColumns=True))
