@@ -153,3 +153,16 @@ def test_log_and_stored_entries_are_read_once(spark, folder, monkeypatch):
     table.apply(spark.createDataFrame([], f"{table.DDL}, change string"))
     assert [sources(rows, column) for rows, column in zip(replaced, ("response_id", "entry_pos"))] == [1, 1]
     assert sources(B.touched_entries(table.entries(), documents, x.names, x.names), "entry_pos") == 1
+
+
+def test_dates_outside_new_windows_are_not_compared(spark, tables):
+    """Made-up log in which the second run looks back two days only."""
+    days = [d(f"2024-01-{n:02}") for n in range(10, 15)]
+    log = [response(n, 1, "acme", 7, day, body=body((n, 4, 1.0))) for n, day in enumerate(days)]
+    log += [response(10 + n, 2, "acme", 7, day, body=body((n, 4, 2.0))) for n, day in enumerate(days)]
+    x = Extract(spark, tables(fetch_runs=[run(1, "acme", days[-1]), run(2, "acme", days[-1], num_days=2)], day_responses=log))
+    documents = B.changed_documents(x.responses, x.runs, x.runs.where("run_id = 2").select("run_id"))
+    assert sorted(r.work_date for r in documents.collect()) == days[-2:]
+    plan = documents._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("sha2") < plan.index("LeftSemi, (work_date")
+    assert B.changed_documents(x.responses, x.runs, x.runs.where("run_id = 3").select("run_id")).isEmpty()

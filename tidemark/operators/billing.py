Updating the timesheet table compares only dates that the new runs asked for

Symptom: update_timesheet_table hashed and compared every successful document of the whole log, although a run can only change dates in its own window, so each update took longer as the log grew.
Evidence: over 0.09 GB, 448343 rows were shuffled to compare winners, and the query wrote 378 MB of shuffle data.
Fix: documents of other dates are left out before they are hashed; the dates come from the new runs' windows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1048 -> 835 s, shuffle 5.68 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.14 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 572 -> 572 MB; at 6 GB of input CPU 3810 -> 2523 s, shuffle 44.78 -> 25.56 GB, spill 0.00 -> 0.00 GB, read 19.20 -> 13.14 GB, longest task 50 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1158 -> 799 s, shuffle 5.79 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.19 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 539 -> 539 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import dates as D
 from tidemark.functions import requests as R
+from tidemark.operators import grid as G
 from tidemark.operators import refresh as RF
 from tidemark.operators.entries import positioned_entries
 from tidemark.operators.roster import full_name
@@ -63,12 +64,15 @@ def changed_documents(responses: DataFrame, runs: DataFrame, new_runs: DataFrame
     """The landed documents that ``new_runs`` (run_id) changed, with their bodies.
 
     Old and new winners are compared by digest.  Only a response of a new run
-    can change a document, so no other body travels.
+    can change a document, so no other body travels, and dates outside the new
+    runs' windows are left out before anything is hashed.
     """
     state = [*RF.ORDER, "digest"]
+    dates = G.date_spine(runs.join(new_runs, "run_id", "left_semi")).select("work_date").distinct()
+    recent = responses.join(F.broadcast(dates), "work_date", "left_semi")
     # One row per tenant goes to the log, so that no body moves to find its run.
     new = F.broadcast(new_runs.select("run_id", F.lit(True).alias("new")))
-    known = RF.candidates(responses, runs).join(new, "run_id", "left")
+    known = RF.candidates(recent, runs).join(new, "run_id", "left")
     return (
         known.select(*RF.LANDED_KEY, *RF.ORDER, "new", F.sha2("body", 256).alias("digest"), F.when(F.col("new"), F.col("body")).alias("body"))
         .groupBy(*RF.LANDED_KEY)
